@@ -49,7 +49,7 @@ def gap_runs(days: DataFrame, entity: str, day: str) -> DataFrame:
     ``days`` holds (entity, day) with ``day`` a date; repeats are allowed. Returns
     (entity, gap_start, gap_end, missing_days).
     """
-    distinct_days = days.groupBy(entity, day).agg()
+    distinct_days = days.select(entity, day).distinct()
     w = Window.partitionBy(entity).orderBy(day)
     prev = F.lag(F.col(day)).over(w)
     return (

@@ -59,8 +59,9 @@ def cast_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
         raise ValueError(
             f"query has {len(df.columns)} columns, table declares {len(schema.fields)}"
         )
-    return df.select(
-        *[F.col(src).cast(f.dataType).alias(f.name) for src, f in zip(df.columns, schema.fields)]
+    positional = df.toDF(*[f"_{i}" for i in range(len(df.columns))])
+    return positional.select(
+        *[F.col(f"_{i}").cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
     )
 
 
