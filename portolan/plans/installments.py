@@ -286,7 +286,11 @@ def _bucket_counts_and_debts() -> list[Column]:
 def portfolio_aging(plans: DataFrame, payments: DataFrame, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Loan book at ``as_of`` by contract status and debt status: amounts, debt and the
     five arrears buckets (counts and debts)."""
-    book = arrears(plans, payments, as_of)
+    return aging_from_book(arrears(plans, payments, as_of))
+
+
+def aging_from_book(book: DataFrame) -> DataFrame:
+    """The status-pair roll-up of a per-contract arrears table (see :func:`arrears`)."""
     return book.groupBy("contract_status", "debt_status").agg(
         F.sum("total").cast("long").alias("installment_amount"),
         F.sum("due_amount").cast("long").alias("amount_due"),
@@ -301,7 +305,10 @@ def portfolio_aging(plans: DataFrame, payments: DataFrame, as_of: _dt.date = DEF
 def merchant_aging(plans: DataFrame, payments: DataFrame, merchants: DataFrame,
                    as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Aging by merchant, contract status and debt status."""
-    book = arrears(plans, payments, as_of)
+    return merchant_aging_from_book(arrears(plans, payments, as_of), merchants)
+
+
+def merchant_aging_from_book(book: DataFrame, merchants: DataFrame) -> DataFrame:
     agg = book.groupBy("merchant_id", "contract_status", "debt_status").agg(
         F.count(F.lit(1)).alias("contracts"),
         F.sum("total").cast("long").alias("installment_amount"),
