@@ -4,6 +4,8 @@ inside whole-stage code generation; none runs Python per row."""
 from portolan.functions.dates import (
     add_months_clamped,
     as_date_literal,
+    drifted_date,
+    drifted_day,
     format_day,
     month_diff,
     month_ends,
@@ -31,6 +33,8 @@ __all__ = [
     "after_first",
     "as_date_literal",
     "before_first",
+    "drifted_date",
+    "drifted_day",
     "city_key",
     "dotted_parts",
     "ends_with_ignore_case",

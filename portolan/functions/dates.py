@@ -62,3 +62,42 @@ def month_ends(first: _dt.date | str, last: _dt.date | str) -> Column:
     first_c, last_c = as_date_literal(first), as_date_literal(last)
     starts = F.sequence(F.trunc(first_c, "month"), F.trunc(last_c, "month"), F.expr("interval 1 month"))
     return F.transform(starts, lambda d: F.last_day(d))
+
+
+def _months_until(month: Column, targets: tuple[int, ...]) -> Column:
+    """Smallest ``j >= 1`` such that ``month + j`` (mod 12) is one of ``targets``."""
+    steps = [F.pmod(F.lit(t) - month - 1, F.lit(12)) + 1 for t in targets]
+    return steps[0] if len(steps) == 1 else F.least(*steps)
+
+
+def drifted_day(start: ColumnOrName, k: ColumnOrName) -> Column:
+    """Day of month of the ``k``-th date when each date is the previous one plus one
+    calendar month, clamped to month end (31 January, 29 February, 29 March, ...).
+
+    The day is the start day capped by the shortest month passed so far. Only Februaries
+    (28 or 29 days) and the 30-day months can lower it, so the cap is: 31 until the first
+    30-day month, then 30 until the first February, then that February's length, and 28
+    from the February after a leap February. This is O(1) per row instead of a running
+    minimum over all earlier months.
+    """
+    start, k = _col(start), _col(k)
+    first_month = F.trunc(start, "month")
+    m = F.month(start)
+    to_feb = _months_until(m, (2,))
+    to_30 = _months_until(m, (4, 6, 9, 11))
+    feb_year = F.year(F.add_months(first_month, to_feb))
+    feb_len = F.dayofmonth(F.last_day(F.make_date(feb_year, F.lit(2), F.lit(1))))
+    cap = (
+        F.when((k >= to_feb + 12) & (feb_len == 29), F.lit(28))
+        .when(k >= to_feb, feb_len)
+        .when(k >= to_30, F.lit(30))
+        .otherwise(F.lit(31))
+    )
+    return F.least(F.dayofmonth(start), cap)
+
+
+def drifted_date(start: ColumnOrName, k: ColumnOrName) -> Column:
+    """The ``k``-th date of a month-by-month series from ``start`` with month-end drift."""
+    start, k = _col(start), _col(k)
+    month_k = F.add_months(F.trunc(start, "month"), k)
+    return F.make_date(F.year(month_k), F.month(month_k), drifted_day(start, k))

@@ -34,7 +34,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from portolan.functions import as_date_literal, format_day, month_diff, month_start
+from portolan.functions import as_date_literal, drifted_date, format_day, month_diff, month_start
 from portolan.operators import distinct_plans, unique_payments
 from portolan.plans.common import broadcast_bounded
 from portolan.sources import load
@@ -182,8 +182,9 @@ def schedule(plans: DataFrame, payments: DataFrame) -> DataFrame:
 
     Each next date is the previous one plus a calendar month, clamped to that month's
     end, so a day 31 drifts to 29 after a leap February and stays there: the day of month
-    is the running minimum of the month lengths passed. The dates are generated per
-    contract as one array (``sequence`` + ``transform``), never in a driver loop.
+    is the start day capped by the shortest month passed (see
+    :func:`portolan.functions.dates.drifted_day`). Month offsets are generated per
+    contract with ``sequence`` and exploded, never in a driver loop.
     """
     last_pay = payments.groupBy(*KEY).agg(F.max("date_payment").alias("__last_payment"))
     d0, n = F.col("date_purch"), F.col("qu_inst")
@@ -194,19 +195,10 @@ def schedule(plans: DataFrame, payments: DataFrame) -> DataFrame:
         .withColumn("__months", month_diff(d0, F.col("__end")))
         .filter(d0.isNotNull() & n.isNotNull() & (F.col("__end") >= d0))
     )
-    m0 = F.trunc(d0, "month")
     ks = F.sequence(F.lit(0), F.col("__months"))
-    month_len = F.transform(ks, lambda k: F.dayofmonth(F.last_day(F.add_months(m0, k))))
-    dates = F.transform(
-        ks,
-        lambda k: F.make_date(
-            F.year(F.add_months(m0, k)),
-            F.month(F.add_months(m0, k)),
-            F.least(F.dayofmonth(d0), F.array_min(F.slice(month_len, 2, k))),
-        ),
-    )
     return (
-        base.select(*KEY, "inst", "__last_due", "__end", F.explode(dates).alias("date_range"))
+        base.select(*KEY, "date_purch", "inst", "__last_due", "__end", F.explode(ks).alias("__k"))
+        .withColumn("date_range", drifted_date(F.col("date_purch"), F.col("__k")))
         .filter(F.col("date_range") <= F.col("__end"))
         .select(
             *KEY, "date_range",

@@ -162,3 +162,25 @@ def test_deduplicate_keeps_lowest_id_with_null_keys(spark):
     once = sales.deduplicate(df)
     assert sorted(r.unique_id for r in once.collect()) == [3, 4]
     assert sorted(r.unique_id for r in sales.deduplicate(once).collect()) == [3, 4]
+
+
+def test_drifted_dates_match_month_by_month_iteration(spark):
+    from calendar import monthrange
+
+    from portolan.functions import drifted_date
+
+    def step(d):
+        y, m = (d.year + 1, 1) if d.month == 12 else (d.year, d.month + 1)
+        return D(y, m, min(d.day, monthrange(y, m)[1]))
+
+    starts = [D(2019, 1, 1) + dt.timedelta(days=i) for i in range(0, 3 * 366)]
+    horizon = 60
+    expected = []
+    for s in starts:
+        d = s
+        for k in range(horizon):
+            expected.append((s, k, d))
+            d = step(d)
+    df = spark.createDataFrame([(s, k) for s, k, _ in expected], "start date, k int")
+    got = df.select("start", "k", drifted_date(F.col("start"), F.col("k")).alias("d")).collect()
+    assert sorted((r.start, r.k, r.d) for r in got) == sorted(expected)
