@@ -208,6 +208,17 @@ def schedule(plans: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def horizon(plans: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per contract: first installment day, ``last_due``, and the schedule's end date,
+    the later of ``last_due`` and the latest payment (NULL payment dates ignored)."""
+    last_pay = payments.groupBy(*KEY).agg(F.max("date_payment").alias("__last_payment"))
+    out = plans.join(last_pay, on=KEY, how="left").withColumn("last_due", last_due(F.col("date_purch"), F.col("qu_inst")))
+    return out.select(
+        *KEY, F.col("date_purch").alias("start_date"), "last_due",
+        F.greatest(F.col("last_due"), F.col("__last_payment")).alias("end_date"),
+    )
+
+
 def ledger(plans: DataFrame, payments: DataFrame) -> DataFrame:
     """Schedule months set against payments made in the same calendar month.
 
@@ -725,6 +736,10 @@ def contract_balance_report(spark: SparkSession, data_dir: str, as_of: _dt.date
     return balance(*_sources(spark, data_dir, merchant_id, contract_number), as_of)
 
 
+def loan_horizon_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return horizon(*_sources(spark, data_dir))
+
+
 def loan_schedule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule(*_sources(spark, data_dir))
 
@@ -968,6 +983,14 @@ sched AS (
   SELECT merchant_id, contract_number, inst, last_due, end_date, make_date(year(mk), month(mk), dd) AS date_range FROM days)
 """
 
+HORIZON_SQL = """WITH plans AS (SELECT DISTINCT * FROM installment_plan),
+lp AS (SELECT merchant_id, contract_number, MAX(date_payment) AS last_payment FROM payments GROUP BY ALL)
+SELECT p.merchant_id, p.contract_number, p.date_purch AS start_date,
+  CAST(p.date_purch + to_months(p.qu_inst - 1) AS DATE) AS last_due,
+  greatest(CAST(p.date_purch + to_months(p.qu_inst - 1) AS DATE),
+           COALESCE(lp.last_payment, CAST(p.date_purch + to_months(p.qu_inst - 1) AS DATE))) AS end_date
+FROM plans p LEFT JOIN lp ON p.merchant_id = lp.merchant_id AND p.contract_number = lp.contract_number"""
+
 SCHEDULE_SQL = _SCHEDULE_SQL + """
 SELECT merchant_id, contract_number, date_range,
   CAST(CASE WHEN date_range <= last_due THEN inst ELSE 0 END AS INTEGER) AS m_payment

@@ -211,6 +211,27 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "property_sales")
 
 
+def clean_standardize_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return standardize_date(_sales(spark, data_dir)).select("unique_id", "sale_date", "sale_date_converted")
+
+
+def clean_split_property(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split_property_address(_sales(spark, data_dir)).select(
+        "unique_id", "property_address", "property_split_address", "property_split_city"
+    )
+
+
+def clean_split_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split_owner_address(_sales(spark, data_dir)).select(
+        "unique_id", "owner_address", "owner_split_address", "owner_split_city", "owner_split_state"
+    )
+
+
+def clean_recode(spark: SparkSession, data_dir: str) -> DataFrame:
+    sales = _sales(spark, data_dir)
+    return sales.select("unique_id", "sold_as_vacant", recode("sold_as_vacant", VACANCY_CODES).alias("sold_as_vacant_recoded"))
+
+
 def housing_cleanup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the raw sale records, clean them, write the result to a new location and
     return it read back."""
@@ -361,3 +382,16 @@ BUYER_DUPLICATES_SQL = """WITH n AS (SELECT client_id, lower(regexp_replace(trim
   FROM buyers WHERE birth_date IS NOT NULL)
 SELECT a.client_id, b.client_id AS other_client_id, a.nm AS normalized_name, a.birth_date
 FROM n a JOIN n b ON a.nm = b.nm AND a.birth_date = b.birth_date AND a.client_id < b.client_id"""
+
+STANDARDIZE_DATE_SQL = "SELECT unique_id, sale_date, CAST(sale_date AS DATE) AS sale_date_converted FROM property_sales"
+
+SPLIT_PROPERTY_SQL = f"""SELECT unique_id, property_address, {_street_sql('property_address')} AS property_split_address,
+  {_city_sql('property_address')} AS property_split_city FROM property_sales"""
+
+SPLIT_OWNER_SQL = f"""SELECT unique_id, owner_address, {_owner_part_sql(3)} AS owner_split_address,
+  {_owner_part_sql(2)} AS owner_split_city, {_owner_part_sql(1)} AS owner_split_state FROM property_sales"""
+
+RECODE_SQL = """SELECT unique_id, sold_as_vacant,
+  CASE WHEN lower(rtrim(sold_as_vacant)) = 'y' THEN 'Yes' WHEN lower(rtrim(sold_as_vacant)) = 'n' THEN 'No'
+       ELSE sold_as_vacant END AS sold_as_vacant_recoded
+FROM property_sales"""

@@ -199,10 +199,12 @@ def coverage_snapshot(vaccinations: DataFrame, cases: DataFrame) -> DataFrame:
     return peaks.select("continent", "location", "population", *pct)
 
 
-def delta_selected(vaccinations: DataFrame, locations: Sequence[str] = DEFAULT_LOCATIONS) -> DataFrame:
-    """Each counter's increments per reported day for the listed locations, one row per
-    (counter, location, date)."""
-    rows = detail(current(vaccinations.filter(in_list_ignore_case("location", locations))))
+def delta_selected(vaccinations: DataFrame, locations: Sequence[str] | None = DEFAULT_LOCATIONS) -> DataFrame:
+    """Each counter's increments per reported day for the listed locations (every detail
+    location when ``locations`` is None), one row per (counter, location, date)."""
+    if locations is not None:
+        vaccinations = vaccinations.filter(in_list_ignore_case("location", locations))
+    rows = detail(current(vaccinations))
     stacked = rows.select(
         "continent", "location", "date",
         F.explode(F.array(*[
@@ -475,6 +477,11 @@ def ts_delta_selected(spark: SparkSession, data_dir: str) -> DataFrame:
     return delta_selected(load(spark, data_dir, "vaccination_reports"))
 
 
+def ts_cumulative_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Increments of every counter for every current detail location, long form."""
+    return delta_selected(load(spark, data_dir, "vaccination_reports"), None)
+
+
 def ts_rolling_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_average(load(spark, data_dir, "case_reports"))
 
@@ -614,6 +621,8 @@ SELECT counter, continent, location, date, value,
   value - COALESCE(lag(value) OVER (PARTITION BY counter, location ORDER BY date), 0) AS increment
 FROM s WHERE value IS NOT NULL"""
 
+CUMULATIVE_DELTA_SQL = DELTA_SELECTED_SQL.replace(f"AND lower(rtrim(location)) IN ({_LOCS_SQL})", "")
+
 VACCINATION_INCREMENTS_SQL = f"""WITH {_CUR},
 d AS (SELECT continent, location, date, {_int_sql('people_vaccinated')} AS pv,
   {_int_sql('people_fully_vaccinated')} AS pf, {_int_sql('total_boosters')} AS tb FROM vcur WHERE continent IS NOT NULL),

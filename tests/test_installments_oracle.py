@@ -24,6 +24,7 @@ CASES = [
     (inst.loan_collection_forecast_report, inst.COLLECTION_FORECAST_SQL),
     (inst.loan_brand_summary_report, inst.BRAND_SUMMARY_SQL),
     (inst.loan_schedule_report, inst.SCHEDULE_SQL),
+    (inst.loan_horizon_report, inst.HORIZON_SQL),
     (inst.contract_ledger_report, inst.LEDGER_SQL),
     (inst.loan_aging_history_report, inst.AGING_HISTORY_SQL),
     (inst.loan_roll_rates_report, inst.ROLL_RATES_SQL),

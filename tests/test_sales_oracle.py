@@ -20,6 +20,10 @@ CASES = [
     (sales.sales_vacant_share, sales.VACANT_SHARE_SQL),
     (sales.sales_address_parts, sales.ADDRESS_PARTS_SQL),
     (sales.housing_cleanup_job, sales.HOUSING_CLEANUP_SQL),
+    (sales.clean_standardize_date, sales.STANDARDIZE_DATE_SQL),
+    (sales.clean_split_property, sales.SPLIT_PROPERTY_SQL),
+    (sales.clean_split_owner, sales.SPLIT_OWNER_SQL),
+    (sales.clean_recode, sales.RECODE_SQL),
     (sales.buyer_duplicate_candidates, sales.BUYER_DUPLICATES_SQL),
 ]
 

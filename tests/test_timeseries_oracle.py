@@ -20,6 +20,7 @@ CASES = [
     (ts.ts_coverage, ts.COVERAGE_SQL),
     (ts.coverage_snapshot_job, ts.COVERAGE_SNAPSHOT_SQL),
     (ts.ts_delta_selected, ts.DELTA_SELECTED_SQL),
+    (ts.ts_cumulative_delta, ts.CUMULATIVE_DELTA_SQL),
     (ts.vaccination_dynamics_job, ts.VACCINATION_INCREMENTS_SQL),
     (ts.ts_rolling_average, ts.ROLLING_AVERAGE_SQL),
     (ts.ts_weekly_totals, ts.WEEKLY_TOTALS_SQL),
