@@ -115,27 +115,42 @@ def payment_months(plans: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def with_payments(plans: DataFrame, payments: DataFrame) -> DataFrame:
+    """Every plan row with its payment figures: ``payments`` (rows), ``paid`` (non-NULL
+    sum), ``paid_months`` (distinct payment months up to ``last_due``'s month) and
+    ``last_payment_date``; all NULL for a contract without payments.
+
+    Payments are first rolled up per contract and month (partial aggregation on the map
+    side), then joined once to the plans; the final per-plan aggregate reuses the join's
+    partitioning on the contract key, so the plans are read and shuffled once.
+    """
+    per_month = payments.groupBy(*KEY, month_start("date_payment").alias("__month")).agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.sum("payment").alias("__paid"),
+        F.max("date_payment").alias("__last"),
+    )
+    joined = plans.join(per_month, KEY, "left")
+    counted = (F.col("__month") <= month_start(last_due(F.col("date_purch"), F.col("qu_inst")))).cast("int")
+    return joined.groupBy(*plans.columns).agg(
+        F.sum("__n").alias("payments"),
+        F.sum("__paid").cast("long").alias("paid"),
+        F.nullif(F.sum(counted), F.lit(0)).cast("int").alias("paid_months"),
+        F.max("__last").alias("last_payment_date"),
+    )
+
+
 def payment_summary(plans: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per contract with payment rows: ``payments``, ``paid``, ``paid_months``
     (NULL when no month is counted) and ``last_payment_date``."""
-    return (
-        payment_months(plans, payments)
-        .groupBy(*KEY)
-        .agg(
-            F.sum("payments").alias("payments"),
-            F.sum("paid").cast("long").alias("paid"),
-            F.nullif(F.sum("counted"), F.lit(0)).cast("int").alias("paid_months"),
-            F.max("last_payment").alias("last_payment_date"),
-        )
+    return with_payments(plans, payments).filter(F.col("payments").isNotNull()).select(
+        *KEY, "payments", "paid", "paid_months", "last_payment_date"
     )
 
 
 def arrears(plans: DataFrame, payments: DataFrame, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Every arrears term per contract, with bucket '0'..'3', '4+' (NULL when ``missed`` is
     NULL or negative)."""
-    terms = contract_terms(plans, as_of)
-    summary = payment_summary(plans, payments).select(*KEY, "paid", "paid_months")
-    book = terms.join(summary, on=KEY, how="left")
+    book = contract_terms(with_payments(plans, payments), as_of)
     paid, due = F.col("paid"), F.col("due_amount")
     missed = (F.col("due_count") - F.col("paid_months")).cast("int")
     book = book.withColumns({
@@ -248,9 +263,7 @@ def ledger(plans: DataFrame, payments: DataFrame) -> DataFrame:
 
 def balance(plans: DataFrame, payments: DataFrame, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Plan amount, paid, remaining balance and unclamped debt against what was due."""
-    terms = contract_terms(plans, as_of)
-    summary = payment_summary(plans, payments).select(*KEY, "paid")
-    out = terms.join(summary, on=KEY, how="left")
+    out = contract_terms(with_payments(plans, payments), as_of)
     return out.select(
         *KEY, "total", "paid",
         (F.col("total") - F.col("paid")).alias("balance_total"),
@@ -328,9 +341,7 @@ def merchant_aging_from_book(book: DataFrame, merchants: DataFrame) -> DataFrame
 
 def _debt_paid_zero(plans: DataFrame, payments: DataFrame, as_of: _dt.date) -> DataFrame:
     """Terms with ``paid`` 0 when a contract has no payment, and debt clamped at 0."""
-    terms = contract_terms(plans, as_of)
-    summary = payment_summary(plans, payments).select(*KEY, "paid")
-    out = terms.join(summary, on=KEY, how="left").withColumn(
+    out = contract_terms(with_payments(plans, payments), as_of).withColumn(
         "paid", F.coalesce(F.col("paid"), F.lit(0).cast("long"))
     )
     return out.withColumn("debt", F.greatest(F.col("due_amount") - F.col("paid"), F.lit(0).cast("long")))
@@ -413,11 +424,9 @@ def orphan_payments(plans: DataFrame, payments: DataFrame) -> DataFrame:
 
 def overpayments(plans: DataFrame, payments: DataFrame) -> DataFrame:
     """Contracts whose payments exceed the full amount financed."""
-    summary = payment_summary(plans, payments).select(*KEY, "paid")
-    totals = plans.select(*KEY, (F.col("qu_inst").cast("long") * F.col("inst")).alias("total"))
+    totals = with_payments(plans, payments).withColumn("total", F.col("qu_inst").cast("long") * F.col("inst"))
     return (
-        totals.join(summary, KEY, "inner")
-        .filter(F.col("paid") > F.col("total"))
+        totals.filter(F.col("paid") > F.col("total"))
         .select(*KEY, "total", "paid", (F.col("paid") - F.col("total")).alias("overpaid"))
     )
 
