@@ -431,33 +431,54 @@ def overpayments(plans: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
-def _running_paid(plans: DataFrame, payments: DataFrame, positive_only: bool) -> DataFrame:
-    """Payments of planned contracts with a running total in date, then id, order."""
+def _payments_of_plans(plans: DataFrame, payments: DataFrame, positive_only: bool) -> DataFrame:
     pays = payments.filter(F.col("payment").isNotNull())
     if positive_only:
         pays = pays.filter(F.col("payment") > 0)
-    pays = pays.join(plans.select(*KEY), KEY, "left_semi")
+    return pays.join(plans.select(*KEY), KEY, "left_semi")
+
+
+def _running_by_day(daily: DataFrame) -> DataFrame:
+    """Running total over a contract's payment days (``day_paid`` per day). One row per
+    contract and day, so the window is bounded by the calendar, not by payment count."""
     w = (
         Window.partitionBy(*KEY)
-        .orderBy("date_payment", "payment_id")
+        .orderBy("date_payment")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return pays.withColumn("running", F.sum(F.col("payment").cast("long")).over(w))
+    return daily.withColumn("running", F.sum("day_paid").over(w))
 
 
 def early_payoff(plans: DataFrame, payments: DataFrame) -> DataFrame:
-    """Contracts paid in full before the month of their last installment."""
-    running = _running_paid(plans, payments, positive_only=False)
+    """Contracts paid in full before the month of their last installment.
+
+    The running total in date-then-id order first reaches the amount financed on the day
+    where (total of earlier days + the highest running total within the day) reaches it.
+    Payments are reduced to one row per contract and day (the day's sum and its intraday
+    peak, from a window over one contract-day), then a window over days finds the day.
+    """
+    pays = _payments_of_plans(plans, payments, positive_only=False)
+    w_day = (
+        Window.partitionBy(*KEY, "date_payment")
+        .orderBy("payment_id")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    daily = (
+        pays.withColumn("__prefix", F.sum(F.col("payment").cast("long")).over(w_day))
+        .groupBy(*KEY, "date_payment")
+        .agg(F.sum(F.col("payment").cast("long")).alias("day_paid"), F.max("__prefix").alias("day_peak"))
+    )
+    running = _running_by_day(daily)
     totals = plans.select(
         *KEY, (F.col("qu_inst").cast("long") * F.col("inst")).alias("total"),
         last_due(F.col("date_purch"), F.col("qu_inst")).alias("last_due"),
     )
+    before = F.col("running") - F.col("day_paid")
     crossed = (
         running.join(totals, KEY, "inner")
-        .filter(F.col("running") >= F.col("total"))
+        .filter(before + F.col("day_peak") >= F.col("total"))
         .groupBy(*KEY)
-        .agg(F.min(F.struct("date_payment", "payment_id")).alias("__first"))
-        .select(*KEY, F.col("__first.date_payment").alias("payoff_date"))
+        .agg(F.min("date_payment").alias("payoff_date"))
     )
     return (
         crossed.join(totals, KEY, "inner")
@@ -472,27 +493,31 @@ def early_payoff(plans: DataFrame, payments: DataFrame) -> DataFrame:
 def installment_allocation(plans: DataFrame, payments: DataFrame) -> DataFrame:
     """Allocate payments to installments oldest first.
 
-    With installment ``k`` covering the amount range ``[k * inst, (k + 1) * inst)`` and
-    each payment covering ``(running - payment, running]`` of the contract's running
-    total, a payment completes exactly the installments whose upper bound falls in its
-    range. Those are generated per payment and equi-joined to the installments, so no
-    range join or per-contract loop is needed.
+    With installment ``k`` covering the amount range ``[k * inst, (k + 1) * inst)`` and a
+    payment day covering ``(running - day_paid, running]`` of the contract's running
+    total, that day completes exactly the installments whose upper bound falls in its
+    range; their paid date is that day. All allocated payments are positive, so payments
+    of one day can be summed first (partial aggregation, a calendar-bounded window), and
+    the completions are generated per day and equi-joined to the installments: no range
+    join, no per-contract loop.
     """
-    running = _running_paid(plans, payments, positive_only=True)
+    pays = _payments_of_plans(plans, payments, positive_only=True)
+    daily = pays.groupBy(*KEY, "date_payment").agg(F.sum(F.col("payment").cast("long")).alias("day_paid"))
+    running = _running_by_day(daily)
     terms = plans.select(*KEY, "date_purch", "qu_inst", F.col("inst").cast("long").alias("inst"))
-    pays = running.join(terms, KEY, "inner")
-    before = F.col("running") - F.col("payment")
+    days = running.join(terms, KEY, "inner")
+    before = F.col("running") - F.col("day_paid")
     first_k = F.floor(before / F.col("inst")).cast("int")
     last_k = F.least(F.floor(F.col("running") / F.col("inst")).cast("int") - 1, F.col("qu_inst") - 1)
     completes = (
-        pays.select(
+        days.select(
             *KEY, "date_payment",
             F.when(first_k <= last_k, F.sequence(first_k, last_k))
             .otherwise(F.array().cast("array<int>")).alias("__ks"),
         )
         .select(*KEY, F.explode("__ks").alias("k"), F.col("date_payment").alias("paid_date"))
     )
-    totals = running.groupBy(*KEY).agg(F.sum(F.col("payment").cast("long")).alias("__paid"))
+    totals = daily.groupBy(*KEY).agg(F.sum("day_paid").alias("__paid"))
     inst_rows = (
         terms.join(totals, KEY, "left")
         .select(*KEY, "date_purch", "inst", "__paid",

@@ -184,3 +184,35 @@ def test_drifted_dates_match_month_by_month_iteration(spark):
     df = spark.createDataFrame([(s, k) for s, k, _ in expected], "start date, k int")
     got = df.select("start", "k", drifted_date(F.col("start"), F.col("k")).alias("d")).collect()
     assert sorted((r.start, r.k, r.d) for r in got) == sorted(expected)
+
+
+def test_early_payoff_reversal_within_the_crossing_day(spark):
+    plans = spark.createDataFrame([(11, 5, 1, 1, 1, D(2020, 1, 10), 6, 100)], PLAN_SCHEMA)
+    t = dt.datetime(2020, 3, 1)
+    pays = spark.createDataFrame(
+        [
+            (1, 11, 5, D(2020, 1, 10), 300, "card", t),
+            (2, 11, 5, D(2020, 2, 10), 400, "card", t),  # running 700 >= 600: paid off here
+            (3, 11, 5, D(2020, 2, 10), -200, "card", t),  # reversal the same day
+            (4, 11, 5, D(2020, 3, 1), 50, "card", t),
+        ],
+        PAY_SCHEMA,
+    )
+    row = book.early_payoff(plans, pays).first()
+    assert (row.payoff_date, row.last_due, row.months_early) == (D(2020, 2, 10), D(2020, 6, 10), 4)
+
+
+def test_installment_allocation_day_totals(spark):
+    plans = spark.createDataFrame([(11, 6, 1, 1, 1, D(2020, 1, 10), 3, 100)], PLAN_SCHEMA)
+    t = dt.datetime(2020, 5, 1)
+    pays = spark.createDataFrame(
+        [
+            (1, 11, 6, D(2020, 1, 12), 60, "card", t),
+            (2, 11, 6, D(2020, 1, 12), 60, "card", t),
+            (3, 11, 6, D(2020, 3, 15), 150, "card", t),
+            (4, 11, 6, D(2020, 3, 16), -40, "card", t),
+        ],
+        PAY_SCHEMA,
+    )
+    got = [(r.k, r.paid_amount, r.paid_date, r.days_late) for r in book.installment_allocation(plans, pays).orderBy("k").collect()]
+    assert got == [(0, 100, D(2020, 1, 12), 2), (1, 100, D(2020, 3, 15), 34), (2, 70, None, None)]
