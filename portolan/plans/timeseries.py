@@ -34,7 +34,7 @@ from portolan.functions import (
     whole_days,
 )
 from portolan.operators import gap_runs, increments, isotonic_fit, latest_per_key, previous_reported, trailing_days
-from portolan.sources import load, publish_view, replace_table, run_dir, unique_name
+from portolan.sources import insert_into, load, publish_view, replace_table, run_dir, stage, unique_name
 
 COUNTERS = ["people_vaccinated", "people_fully_vaccinated", "total_boosters"]
 INCREMENT_NAMES = ["new_vacc", "new_full_vacc", "new_boost_vacc"]
@@ -412,10 +412,11 @@ INCREMENT_TABLE_SCHEMAS = {
 
 
 def coverage_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the coverage snapshot as a typed table and return it read back."""
+    """Stage the coverage snapshot as a typed table and return it read back through its
+    session view."""
     snapshot = coverage_snapshot(load(spark, data_dir, "vaccination_reports"), load(spark, data_dir, "case_reports"))
     path = run_dir(spark, "coverage_snapshot")
-    return replace_table(snapshot, path, COVERAGE_SNAPSHOT_SCHEMA)
+    return stage(snapshot, path, unique_name("percent_population_vaccinated"), COVERAGE_SNAPSHOT_SCHEMA)
 
 
 def vaccination_dynamics_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -432,7 +433,7 @@ def vaccination_dynamics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     wide = replace_table(wide, f"{base}/increments")
     for counter, name in zip(COUNTERS, INCREMENT_NAMES):
         table = wide.filter(F.col(counter).isNotNull()).select("continent", "location", "date", counter, name)
-        replace_table(table, f"{base}/{name}", INCREMENT_TABLE_SCHEMAS[counter])
+        insert_into(table, f"{base}/{name}", INCREMENT_TABLE_SCHEMAS[counter])
     view = publish_view(wide.select("continent", "location", "date", *INCREMENT_NAMES), unique_name("vaccinations_dynamic"))
     return view
 

@@ -85,12 +85,12 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
-def stage(df: DataFrame, path: str, name: str) -> DataFrame:
-    """Session-scoped staging table: write once, then serve reads from the written copy
-    under a temporary view ``name``."""
-    staged = replace_table(df, path)
+def stage(df: DataFrame, path: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Session-scoped staging table: write once (typed by ``schema`` when given), then
+    serve reads from the written copy under a temporary view ``name``."""
+    staged = replace_table(df, path, schema)
     staged.createOrReplaceTempView(name)
-    return staged
+    return df.sparkSession.table(name)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
