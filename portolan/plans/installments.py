@@ -674,10 +674,15 @@ def vintage_curves(plans: DataFrame, payments: DataFrame,
 def approx_distinct_buyers(plans: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Distinct buyers per merchant and purchase month by HyperLogLog++ (``rsd`` relative
     standard deviation), with the exact contract count."""
-    return plans.groupBy("merchant_id", month_start("date_purch").alias("month")).agg(
-        F.approx_count_distinct("client_id", rsd).alias("buyers"),
-        F.count_distinct("contract_number").alias("contracts"),
+    keys = ["merchant_id", "month"]
+    dated = plans.withColumn("month", month_start("date_purch"))
+    buyers = dated.groupBy(*keys).agg(F.approx_count_distinct("client_id", rsd).alias("buyers"))
+    # Counted apart from the sketch: mixed with a distinct aggregate, the sketch would be
+    # kept per contract before merging.
+    contracts = dated.select(*keys, "contract_number").distinct().groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("contracts")
     )
+    return buyers.join(contracts, keys)
 
 
 def approx_payment_quantiles(payments: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -21,11 +21,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from portolan.operators import latest_per_key
 from portolan.plans.ingest import DEATH_COUNTS, type_columns, validate_payments
@@ -212,60 +210,46 @@ _DAILY = T.StructType([
     T.StructField("payments", T.LongType()), T.StructField("collected", T.LongType()),
 ])
 
-
-def _close_day(key, batches, state):
-    """State per (merchant, day): running count and sum. Emits the day once the event-time
-    clock (arrival time) passes its closing time, then forgets it."""
-    merchant_id, day, close_ms = key
-    if state.hasTimedOut:
-        count, total, has_amount = state.get
-        state.remove()
-        yield pd.DataFrame({
-            "merchant_id": [merchant_id], "date_payment": [day], "payments": [count],
-            "collected": [total if has_amount else None],
-        })
-        return
-    count, total, has_amount = state.get if state.exists else (0, 0, False)
-    for pdf in batches:
-        amounts = pdf["payment"].dropna()
-        count += len(pdf)
-        total += int(amounts.sum())
-        has_amount = has_amount or len(amounts) > 0
-    state.update((count, total, has_amount))
-    state.setTimeoutTimestamp(int(close_ms))
+_DAILY_STATE = T.StructType(_DAILY.fields + [
+    T.StructField("last_arrival", T.TimestampNTZType()),
+])
 
 
 def daily_payment_totals_stream(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     """Collected amounts per merchant and payment day. A payment counts only if it
-    arrived within a week after its day ended; each day is emitted once, when the
-    arrival clock passes that point, and later arrivals are ignored.
-
-    The event time is the arrival time. Re-delivered copies are dropped by id within the
-    watermark (a copy carries its original's arrival time, so a copy arriving after the
-    watermark is already late and dropped too).
+    arrived before the day's closing time (midnight starting the eighth day after it);
+    later arrivals are ignored. A day is published once the stream's arrival clock has
+    passed its closing time.
+
+    Each ``payment_id`` counts once (exact streaming de-duplication). The state store keeps
+    one running total per merchant and day; every micro-batch logs the days it changed with
+    the latest arrival it has seen, and :func:`closed_days_table` shows the days whose
+    closing time is behind the clock. No Python runs per key.
     """
-    deadline = F.date_add("date_payment", CLOSE_AFTER_DAYS)
-    counted = (
-        stream.withColumn("event_time", F.col("received_at").cast("timestamp"))
-        .withWatermark("event_time", "0 seconds")
-        .dropDuplicatesWithinWatermark(["payment_id"])
-        .filter(F.col("received_at") < deadline.cast("timestamp_ntz"))
-        .withColumn("close_ms", F.unix_millis(deadline.cast("timestamp")))
-        .select("merchant_id", "date_payment", "close_ms", "payment", "event_time")
-    )
-    closed = counted.groupBy("merchant_id", "date_payment", "close_ms").applyInPandasWithState(
-        _close_day, _DAILY, "payments long, collected long, has_amount boolean", "append",
-        GroupStateTimeout.EventTimeTimeout,
+    deadline = F.date_add("date_payment", CLOSE_AFTER_DAYS).cast("timestamp_ntz")
+    on_time = F.col("received_at") < deadline
+    totals = (
+        stream.dropDuplicates(["payment_id"])
+        .groupBy("merchant_id", "date_payment")
+        .agg(
+            F.count(F.when(on_time, F.lit(1))).alias("payments"),
+            F.sum(F.when(on_time, F.col("payment"))).cast("long").alias("collected"),
+            F.max("received_at").alias("last_arrival"),
+        )
     )
-    run_until_caught_up(closed, "append", _batch_writer(f"{root}/days"), f"{root}/_checkpoint")
+    run_until_caught_up(totals, "update", _batch_writer(f"{root}/days"), f"{root}/_checkpoint")
     return closed_days_table(spark, root)
 
 
 def closed_days_table(spark: SparkSession, root: str) -> DataFrame:
-    logged = read_all(spark, f"{root}/days", T.StructType(_DAILY.fields + [T.StructField(BATCH, T.LongType())]))
-    if logged is None:
+    """Days with at least one counted payment whose closing time the arrival clock (the
+    latest arrival seen in the stream) has passed, with their final totals."""
+    latest = latest_from_log(spark, f"{root}/days", _DAILY_STATE, ["merchant_id", "date_payment"])
+    clock = latest.agg(F.max("last_arrival")).first()[0]
+    if clock is None:
         return spark.createDataFrame([], _DAILY)
-    return logged.select(*_DAILY.fieldNames())
+    deadline = F.date_add("date_payment", CLOSE_AFTER_DAYS).cast("timestamp_ntz")
+    return latest.filter((F.col("payments") > 0) & (deadline <= F.lit(clock))).select(*_DAILY.fieldNames())
 
 
 # --------------------------------------------------------------------------- entry points
