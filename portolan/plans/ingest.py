@@ -133,7 +133,7 @@ def ingest_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
                            run_dir(spark, "payments"))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- equivalent SQL
 
 def _int_sql(x: str) -> str:
     return f"(CASE WHEN regexp_full_match(trim({x}), '-?[0-9]+') THEN TRY_CAST(trim({x}) AS BIGINT) END)"

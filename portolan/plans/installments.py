@@ -860,7 +860,7 @@ def contract_audit_sample_report(spark: SparkSession, data_dir: str, seed: int =
 
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- equivalent SQL
 # DuckDB statements over the raw tables (registered as views under their own names) that
 # state what the reports above return; the test suite compares both.
 

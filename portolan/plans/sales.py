@@ -287,7 +287,7 @@ def buyer_duplicate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return buyer_duplicates(load(spark, data_dir, "buyers"))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- equivalent SQL
 # DuckDB statements over the raw tables that state what the jobs above return.
 
 _SALES_COLS = (

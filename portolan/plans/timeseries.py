@@ -15,7 +15,6 @@ partitions stay small however many locations arrive.
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -535,7 +534,7 @@ def ts_monotone_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return monotone_counters(load(spark, data_dir, "case_reports"))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- equivalent SQL
 # DuckDB statements over the raw tables that state what the reports above return.
 
 

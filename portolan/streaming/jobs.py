@@ -286,7 +286,7 @@ def batches_written(spark: SparkSession, folder: str) -> list[int]:
     return committed_versions(spark, folder)
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- equivalent SQL
 
 CONTRACT_PAID_SQL = """WITH plans AS (SELECT DISTINCT merchant_id, contract_number FROM installment_plan),
 pays AS (SELECT * FROM payments QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY received_at) = 1)

@@ -1,5 +1,5 @@
 """Shared fixtures: one local Spark session, data folders, and a DuckDB connection over
-the same tables for reference results."""
+the same tables for equivalent results."""
 
 from __future__ import annotations
 

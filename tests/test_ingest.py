@@ -1,4 +1,4 @@
-"""Batch ingest: reference SQL, multi-run merges and re-run idempotency."""
+"""Batch ingest: equivalent SQL, multi-run merges and re-run idempotency."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 @pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, query, sql):
+def test_matches_equivalent_sql(spark, request, which, query, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(query(spark, data_dir), duck_for(data_dir), sql)
 

@@ -1,4 +1,4 @@
-"""Property-sale cleaning and sale reports against reference SQL."""
+"""Property-sale cleaning and sale reports against equivalent SQL."""
 
 from __future__ import annotations
 
@@ -30,6 +30,6 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 @pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, query, sql):
+def test_matches_equivalent_sql(spark, request, which, query, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(query(spark, data_dir), duck_for(data_dir), sql)
