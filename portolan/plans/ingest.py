@@ -5,6 +5,9 @@ tables.
   latest ``loaded_at`` wins, so re-running the same or older rows changes nothing and a
   late revision replaces the stored row.
 - Contracts upsert by ``(merchant_id, contract_number)`` after validation.
+
+Merges are merge-on-read change logs (:mod:`portolan.sources.versioned`): a run appends
+only the rows that change the table, so its cost follows the delivery, not the table.
 - Payments append only ``payment_id`` values the table has not seen.
 
 Tables live under a caller-given root in the shared work folder; each merge writes a new
@@ -16,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from portolan.functions import parse_int
 from portolan.operators import latest_per_key
@@ -26,7 +30,7 @@ from portolan.sources.schemas import (
     INSTALLMENT_PLAN,
     PAYMENTS,
 )
-from portolan.sources.versioned import commit, read_all, read_latest
+from portolan.sources.versioned import SEQUENCE, append_changes, commit, compact, read_all, read_log
 
 REPORT_KEY = ["location", "date"]
 CONTRACT_KEY = ["merchant_id", "contract_number"]
@@ -46,13 +50,46 @@ def merge_latest(current: DataFrame | None, incoming: DataFrame, keys: list[str]
     return latest_per_key(rows, keys, version)
 
 
+def current_reports(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
+    """The current report table: newest ``loaded_at`` per key over the live change log."""
+    logged = read_log(spark, root, schema)
+    if logged is None:
+        return None
+    return latest_per_key(logged, REPORT_KEY, "loaded_at").select(*schema.fieldNames())
+
+
 def ingest_reports(spark: SparkSession, incoming: DataFrame, root: str, counters: list[str],
-                   schema) -> DataFrame:
+                   schema: T.StructType) -> DataFrame:
     """Type the counters of ``incoming`` and merge them into the current table at
-    ``root``; returns the new current version."""
-    typed = type_columns(incoming, counters).select(*schema.fieldNames())
-    merged = merge_latest(read_latest(spark, root, schema), typed)
-    return commit(merged, root)
+    ``root``; returns the current table.
+
+    Merge on read: only incoming rows newer than the stored row of their key are
+    appended as a delta (re-running old or equal rows appends nothing). The stored
+    table is scanned once and only its rows for incoming keys are shuffled; nothing is
+    rewritten. :func:`compact_reports` folds the deltas into a new base.
+    """
+    newest = latest_per_key(type_columns(incoming, counters).select(*schema.fieldNames()), REPORT_KEY, "loaded_at")
+    stored = current_reports(spark, root, schema)
+    if stored is not None:
+        stored_at = stored.join(newest.select(*REPORT_KEY), REPORT_KEY, "left_semi").select(
+            *REPORT_KEY, F.col("loaded_at").alias("__stored_at")
+        )
+        newest = (
+            newest.join(stored_at, REPORT_KEY, "left")
+            .filter(F.col("__stored_at").isNull() | (F.col("loaded_at") > F.col("__stored_at")))
+            .drop("__stored_at")
+        )
+    append_changes(newest, root)
+    return current_reports(spark, root, schema)
+
+
+def compact_reports(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
+    """Rewrite the current report table as a new base so readers skip older deltas."""
+    current = current_reports(spark, root, schema)
+    if current is None:
+        return None
+    compact(current, root)
+    return current_reports(spark, root, schema)
 
 
 def _contract_problem(plans: DataFrame) -> Column:
@@ -79,14 +116,28 @@ def validate_contracts(plans: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, checked.filter(F.col("reason").isNotNull())
 
 
+def current_contracts(spark: SparkSession, root: str) -> DataFrame | None:
+    """The contracts table: per key, the row of the latest run that upserted it."""
+    logged = read_log(spark, f"{root}/table", INSTALLMENT_PLAN)
+    if logged is None:
+        return None
+    return latest_per_key(logged, CONTRACT_KEY, SEQUENCE).select(*INSTALLMENT_PLAN.fieldNames())
+
+
 def ingest_contracts(spark: SparkSession, incoming: DataFrame, root: str) -> DataFrame:
-    """Validate plans, quarantine rejects and upsert the rest by contract key."""
+    """Validate plans, quarantine rejects and upsert the rest by contract key.
+
+    Upserts are appended as a delta; the table reads the latest delta per key, so a run
+    costs its own size plus one scan of the keys already stored (to skip unchanged rows).
+    """
     valid, rejected = validate_contracts(incoming)
-    current = read_latest(spark, f"{root}/table", INSTALLMENT_PLAN)
-    upserted = valid if current is None else current.join(valid.select(*CONTRACT_KEY), CONTRACT_KEY, "left_anti").unionByName(valid)
-    table = commit(upserted.select(*INSTALLMENT_PLAN.fieldNames()), f"{root}/table")
+    valid = valid.select(*INSTALLMENT_PLAN.fieldNames())
+    stored = current_contracts(spark, root)
+    if stored is not None:
+        valid = valid.join(stored, INSTALLMENT_PLAN.fieldNames(), "left_anti")
+    append_changes(valid, f"{root}/table")
     commit(rejected, f"{root}/quarantine")
-    return table
+    return current_contracts(spark, root)
 
 
 def validate_payments(payments: DataFrame, plans: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _VERSION_DIR = re.compile(r"^v=(\d+)$")
@@ -75,3 +76,58 @@ def read_all(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame
     if not versions:
         return None
     return spark.read.schema(schema).parquet(*[version_path(root, v) for v in versions])
+
+
+# --------------------------------------------------------------------------- change logs
+# A change log keeps a table as a compacted base version plus later delta versions. A
+# merge appends only the rows that change the table; readers take the newest row per key
+# among the base and the deltas written after it. ``compact`` writes the current table as
+# a new base, after which older versions are no longer read.
+
+_BASE_MARKER = "_BASE"
+SEQUENCE = "_version"
+
+
+def _mark_base(spark: SparkSession, root: str, version: int) -> None:
+    jvm, fs, _ = _fs_and_path(spark, root)
+    fs.create(jvm.org.apache.hadoop.fs.Path(version_path(root, version), _BASE_MARKER), True).close()
+
+
+def _latest_base(spark: SparkSession, root: str, versions: list[int]) -> int | None:
+    jvm, fs, _ = _fs_and_path(spark, root)
+    for v in reversed(versions):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(version_path(root, v), _BASE_MARKER)):
+            return v
+    return None
+
+
+def next_version(spark: SparkSession, root: str) -> int:
+    versions = committed_versions(spark, root)
+    return (versions[-1] + 1) if versions else 0
+
+
+def read_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
+    """The live part of a change log (latest base and later deltas) with its ``_version``
+    column; ``schema`` is the table schema without it."""
+    versions = committed_versions(spark, root)
+    if not versions:
+        return None
+    base = _latest_base(spark, root, versions)
+    live = [v for v in versions if base is None or v >= base]
+    logged = T.StructType(schema.fields + [T.StructField(SEQUENCE, T.LongType())])
+    return spark.read.schema(logged).parquet(*[version_path(root, v) for v in live])
+
+
+def append_changes(df: DataFrame, root: str, version: int | None = None) -> int:
+    """Write ``df`` (table columns only) as the next delta version; returns its number."""
+    spark = df.sparkSession
+    version = next_version(spark, root) if version is None else version
+    df.withColumn(SEQUENCE, F.lit(version).cast("long")).write.mode("overwrite").parquet(version_path(root, version))
+    return version
+
+
+def compact(current: DataFrame, root: str) -> int:
+    """Write ``current`` (the table's current rows) as a new base version."""
+    version = append_changes(current, root)
+    _mark_base(current.sparkSession, root, version)
+    return version

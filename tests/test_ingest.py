@@ -67,3 +67,37 @@ def test_contracts_quarantine_reasons(spark):
         (2, "qu_inst missing or below 1"),
         (3, "conflicting rows for contract"),
     }
+
+
+def test_compaction_keeps_the_table_and_drops_old_deltas_from_reads(spark, small_dir):
+    from portolan.sources.versioned import committed_versions, read_log
+
+    raw = load(spark, small_dir, "case_reports")
+    root = run_dir(spark, "t_compact")
+    cut = F.lit("2021-06-01").cast("timestamp_ntz")
+    ingest.ingest_reports(spark, raw.filter(F.col("loaded_at") < cut), root, ingest.DEATH_COUNTS, CURRENT_CASES)
+    before = ingest.ingest_reports(spark, raw.filter(F.col("loaded_at") >= cut), root, ingest.DEATH_COUNTS, CURRENT_CASES)
+    expected = spark_rows(before)
+    after = ingest.compact_reports(spark, root, CURRENT_CASES)
+    assert spark_rows(after) == expected
+    base = committed_versions(spark, root)[-1]
+    assert read_log(spark, root, CURRENT_CASES).select("_version").distinct().collect()[0][0] == base
+    rerun = ingest.ingest_reports(spark, raw, root, ingest.DEATH_COUNTS, CURRENT_CASES)
+    assert spark_rows(rerun) == expected
+    assert read_log(spark, root, CURRENT_CASES).filter(F.col("_version") > base).count() == 0
+
+
+def test_contract_upsert_replaces_changed_rows(spark):
+    # Invented plans: run 1 stores two contracts, run 2 changes the amount of one.
+    schema = "merchant_id int, contract_number long, client_id long, phone_id long, color_id int, date_purch date, qu_inst int, inst int"
+    import datetime as dt
+
+    day = dt.date(2020, 1, 15)
+    first = spark.createDataFrame([(10, 1, 5, 7, 1, day, 6, 100), (10, 2, 5, 7, 1, day, 6, 100)], schema)
+    second = spark.createDataFrame([(10, 2, 5, 7, 1, day, 6, 150)], schema)
+    root = run_dir(spark, "t_upsert")
+    ingest.ingest_contracts(spark, first, root)
+    table = ingest.ingest_contracts(spark, second, root)
+    assert sorted((r.contract_number, r.inst) for r in table.collect()) == [(1, 100), (2, 150)]
+    again = ingest.ingest_contracts(spark, second, root)
+    assert sorted((r.contract_number, r.inst) for r in again.collect()) == [(1, 100), (2, 150)]
