@@ -10,6 +10,7 @@ from portolan.functions.dates import (
     month_diff,
     month_ends,
     month_start,
+    parse_day,
     week_start,
     whole_days,
 )
@@ -18,6 +19,7 @@ from portolan.functions.text import (
     after_first,
     before_first,
     city_key,
+    concat_text,
     dotted_parts,
     ends_with_ignore_case,
     fold,
@@ -26,6 +28,7 @@ from portolan.functions.text import (
     owner_parts,
     part_from_right,
     recode,
+    trimmed_length,
 )
 
 __all__ = [
@@ -36,6 +39,7 @@ __all__ = [
     "drifted_date",
     "drifted_day",
     "city_key",
+    "concat_text",
     "dotted_parts",
     "ends_with_ignore_case",
     "fold",
@@ -46,12 +50,14 @@ __all__ = [
     "month_start",
     "normalize_name",
     "owner_parts",
+    "parse_day",
     "parse_int",
     "part_from_right",
     "percent",
     "percent_of_ratio",
     "recode",
     "safe_ratio",
+    "trimmed_length",
     "week_start",
     "whole_days",
 ]

@@ -101,3 +101,12 @@ def drifted_date(start: ColumnOrName, k: ColumnOrName) -> Column:
     start, k = _col(start), _col(k)
     month_k = F.add_months(F.trunc(start, "month"), k)
     return F.make_date(F.year(month_k), F.month(month_k), drifted_day(start, k))
+
+
+# Month-first text form of a report date, as entered by users (e.g. 04.30.2020).
+MONTH_FIRST_FORMAT = "MM.dd.yyyy"
+
+
+def parse_day(c: ColumnOrName, fmt: str = MONTH_FIRST_FORMAT) -> Column:
+    """Date from text in ``fmt``; NULL when the text does not match."""
+    return F.try_to_timestamp(_col(c), F.lit(fmt)).cast("date")

@@ -94,3 +94,13 @@ def normalize_name(c: ColumnOrName) -> Column:
 def city_key(c: ColumnOrName) -> Column:
     """Upper-cased, trimmed city for grouping."""
     return F.upper(F.trim(_col(c)))
+
+
+def concat_text(*cols: ColumnOrName) -> Column:
+    """Join values as text; NULL contributes an empty string (never a NULL result)."""
+    return F.concat_ws("", *[_col(c).cast("string") for c in cols])
+
+
+def trimmed_length(c: ColumnOrName) -> Column:
+    """Length in characters, ignoring trailing spaces."""
+    return F.length(F.rtrim(_col(c)))

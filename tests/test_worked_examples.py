@@ -216,3 +216,20 @@ def test_installment_allocation_day_totals(spark):
     )
     got = [(r.k, r.paid_amount, r.paid_date, r.days_late) for r in book.installment_allocation(plans, pays).orderBy("k").collect()]
     assert got == [(0, 100, D(2020, 1, 12), 2), (1, 100, D(2020, 3, 15), 34), (2, 70, None, None)]
+
+
+def test_text_and_date_helpers(spark):
+    from portolan.functions import concat_text, format_day, month_diff, parse_day, parse_int, percent, trimmed_length
+
+    df = spark.createDataFrame(
+        [("2020", None, "ab  ", "04.30.2020", " -12 ", 1.005, 100.0), ("2021", "1", "", "2020-04-30", "1.5", 1.0, 0.0)],
+        "y string, m string, t string, d string, n string, a double, b double",
+    )
+    rows = df.select(
+        concat_text("y", "m").alias("c"), trimmed_length("t").alias("l"), parse_day("d").alias("p"),
+        parse_int("n").alias("i"), percent("a", "b").alias("pct"),
+    ).collect()
+    assert [tuple(r) for r in rows] == [("2020", 2, D(2020, 4, 30), -12, 1.01), ("20211", 0, None, None, None)]
+    edge = spark.createDataFrame([(D(2020, 1, 31), D(2020, 2, 1))], "a date, b date")
+    r = edge.select(month_diff("a", "b").alias("md"), format_day("a").alias("f")).first()
+    assert (r.md, r.f) == (1, "31.01.2020")
