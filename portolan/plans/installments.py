@@ -415,6 +415,25 @@ def merchant_collections(plans: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def channel_mix(plans: DataFrame, payments: DataFrame, late_after_days: int = 7) -> DataFrame:
+    """Per merchant, month and payment channel: payments, amount collected, the channel's
+    share of the merchant's month, and payments that arrived more than ``late_after_days``
+    after their date (payments of planned contracts, once per id)."""
+    pays = payments.join(plans.select(*KEY), KEY, "left_semi").withColumn("month", month_start("date_payment"))
+    late = F.col("received_at") > F.date_add("date_payment", late_after_days + 1).cast("timestamp_ntz")
+    per_channel = pays.groupBy("merchant_id", "month", "channel").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.sum("payment").cast("long").alias("collected"),
+        F.sum(F.when(late, 1).otherwise(0)).cast("long").alias("late_arrivals"),
+    )
+    per_month = per_channel.groupBy("merchant_id", "month").agg(F.sum("collected").alias("__month_total"))
+    return per_channel.join(per_month, ["merchant_id", "month"]).select(
+        "merchant_id", "month", "channel", "payments", "collected",
+        F.try_divide(F.col("collected").cast("double"), F.col("__month_total").cast("double")).alias("collected_share"),
+        "late_arrivals",
+    )
+
+
 def orphan_payments(plans: DataFrame, payments: DataFrame) -> DataFrame:
     """Payments naming a contract with no plan row."""
     return payments.join(plans.select(*KEY), on=KEY, how="left_anti").select(
@@ -839,6 +858,10 @@ def loan_overpayments_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return overpayments(*_sources(spark, data_dir))
 
 
+def loan_payment_channel_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return channel_mix(*_sources(spark, data_dir))
+
+
 def loan_orphan_payments_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphan_payments(*_sources(spark, data_dir))
 
@@ -1144,3 +1167,16 @@ SELECT merchant_id, CAST(date_trunc('month', date_purch) AS DATE) AS month,
   COUNT(DISTINCT client_id) AS buyers, COUNT(DISTINCT contract_number) AS contracts
 FROM plans GROUP BY ALL
 """
+
+CHANNEL_MIX_SQL = """WITH plans AS (SELECT DISTINCT merchant_id, contract_number FROM installment_plan),
+pays AS (SELECT p.* FROM payments p WHERE EXISTS (SELECT 1 FROM plans i WHERE i.merchant_id = p.merchant_id
+         AND i.contract_number = p.contract_number)
+         QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY received_at) = 1),
+c AS (SELECT merchant_id, CAST(date_trunc('month', date_payment) AS DATE) AS month, channel, COUNT(*) AS payments,
+  CAST(SUM(payment) AS BIGINT) AS collected,
+  CAST(SUM(CASE WHEN received_at > CAST(date_payment + INTERVAL 8 DAY AS TIMESTAMP) THEN 1 ELSE 0 END) AS BIGINT) AS late_arrivals
+  FROM pays GROUP BY ALL)
+SELECT merchant_id, month, channel, payments, collected,
+  CAST(collected AS DOUBLE) / NULLIF(CAST(SUM(collected) OVER (PARTITION BY merchant_id, month) AS DOUBLE), 0) AS collected_share,
+  late_arrivals
+FROM c"""

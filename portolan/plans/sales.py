@@ -191,6 +191,19 @@ def approx_price_quantiles(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
     ).select("city", "sale_year", "sales", F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p90"))
 
 
+def price_per_acre(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Median sale price per acre by land use, property city and sale year, over distinct
+    priced sales with a positive acreage (mergeable quantile sketch)."""
+    sales = _property_city(deduplicate(df)).filter(
+        F.col("sale_price").isNotNull() & (F.col("acreage") > 0)
+    )
+    per_acre = F.col("sale_price") / F.col("acreage")
+    return sales.groupBy("land_use", "city", F.year("sale_date").alias("sale_year")).agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.percentile_approx(per_acre, 0.5, accuracy).alias("median_price_per_acre"),
+    )
+
+
 def buyer_duplicates(buyers: DataFrame) -> DataFrame:
     """Pairs of buyer records with the same normalised name and birth date."""
     rows = buyers.filter(F.col("birth_date").isNotNull()).select(
@@ -283,6 +296,10 @@ def approx_price_quantiles_report(spark: SparkSession, data_dir: str) -> DataFra
     return approx_price_quantiles(_sales(spark, data_dir))
 
 
+def sales_price_per_acre(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_per_acre(_sales(spark, data_dir))
+
+
 def buyer_duplicate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return buyer_duplicates(load(spark, data_dir, "buyers"))
 

@@ -110,3 +110,17 @@ def test_monotone_counters_properties(spark, odd_dir):
     for r in sums.collect():
         assert abs(r.a - r.b) <= 1e-6 * max(1.0, abs(r.a))
         assert abs(r.n - r.m) <= 1e-6 * max(1.0, abs(r.m))
+
+
+def test_price_per_acre_within_rank_bound(spark, mid_dir):
+    out = sales.sales_price_per_acre(spark, mid_dir).collect()
+    groups = {(r.land_use, r.city, r.sale_year): (r.sales, [r.median_price_per_acre]) for r in out}
+    con = duck_for(mid_dir)
+    con.execute("""CREATE TEMP TABLE pa AS WITH reps AS (SELECT * FROM property_sales QUALIFY row_number() OVER (
+        PARTITION BY parcel_id, property_address, sale_price, sale_date, legal_reference ORDER BY unique_id) = 1)
+      SELECT land_use, upper(trim(substr(property_address, instr(property_address, ',') + 1))) AS city,
+        year(sale_date) AS y, sale_price / acreage AS v FROM reps
+      WHERE instr(property_address, ',') > 0 AND sale_price IS NOT NULL AND acreage > 0""")
+    counts = {(a, b, c): n for a, b, c, n in con.execute("SELECT land_use, city, y, COUNT(*) FROM pa GROUP BY ALL").fetchall()}
+    assert {k: v[0] for k, v in groups.items()} == counts
+    _rank_ok(con, "SELECT v FROM pa WHERE land_use = ? AND city = ? AND y = ?", groups, [0.5])

@@ -19,6 +19,7 @@ CASES = [
     (inst.loan_top_debtors_report, inst.TOP_DEBTORS_SQL),
     (inst.loan_overpayments_report, inst.OVERPAYMENTS_SQL),
     (inst.loan_orphan_payments_report, inst.ORPHAN_PAYMENTS_SQL),
+    (inst.loan_payment_channel_mix_report, inst.CHANNEL_MIX_SQL),
     (inst.loan_payment_months_report, inst.PAYMENT_MONTHS_SQL),
     (inst.loan_merchant_collections_report, inst.MERCHANT_COLLECTIONS_SQL),
     (inst.loan_collection_forecast_report, inst.COLLECTION_FORECAST_SQL),
