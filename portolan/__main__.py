@@ -2,6 +2,7 @@
 
     spark-submit -m portolan installments.arrears_aging_report /data/latest --output /out/aging
     python -m portolan timeseries.ts_coverage /data/latest --show 20
+    python -m portolan installments.contract_balance_report /data/latest --as-of 2020-04-30
 
 The job is ``<module>.<function>`` from ``portolan.plans`` (or ``streaming.jobs.<function>``
 for the streams); it receives the session and the data folder. With ``--output`` the
@@ -11,7 +12,9 @@ result is written as Parquet (replacing that folder); otherwise ``--show`` rows
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import importlib
+import inspect
 
 from pyspark.sql import SparkSession
 
@@ -34,11 +37,17 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", help="folder holding one Parquet dataset per table")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    parser.add_argument("--as-of", type=dt.date.fromisoformat, help="report date (yyyy-mm-dd) for jobs that take one")
     args = parser.parse_args(argv)
 
     job = resolve(args.job)
+    options = {}
+    if args.as_of is not None:
+        if "as_of" not in inspect.signature(job).parameters:
+            raise SystemExit(f"{args.job} takes no report date")
+        options["as_of"] = args.as_of
     spark = SparkSession.builder.appName(f"portolan {args.job}").getOrCreate()
-    result = job(spark, args.data_dir)
+    result = job(spark, args.data_dir, **options)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

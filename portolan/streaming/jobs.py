@@ -41,8 +41,13 @@ CLOSE_AFTER_DAYS = 8
 
 # --------------------------------------------------------------------------- plumbing
 
+# Files read per micro-batch: large enough to amortise a batch's fixed cost on a busy
+# feed, small enough to keep a batch's shuffle and state update modest.
+FILES_PER_TRIGGER = 64
+
+
 def table_stream(spark: SparkSession, folder: str, table: str, name_filter: str | None = None,
-                 files_per_trigger: int = 1) -> DataFrame:
+                 files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Stream the Parquet files of ``table`` found under ``folder`` (recursively), oldest
     first. ``name_filter`` restricts the file names (e.g. ``payments.parquet``)."""
     reader = (

@@ -38,10 +38,10 @@ def run_in_two_legs(spark, table: str, data_dir: str, start):
     feed = tempfile.mkdtemp(prefix=f"feed-{table}-")
     root = run_dir(spark, f"test_stream_{table}")
     os.rename(folders[0], os.path.join(feed, os.path.basename(folders[0])))
-    start(jobs.table_stream(spark, feed, table), root)
+    start(jobs.table_stream(spark, feed, table, files_per_trigger=1), root)
     for f in folders[1:]:
         os.rename(f, os.path.join(feed, os.path.basename(f)))
-    return start(jobs.table_stream(spark, feed, table), root)
+    return start(jobs.table_stream(spark, feed, table, files_per_trigger=1), root)
 
 
 @pytest.fixture(scope="module")
