@@ -9,6 +9,7 @@ from portolan.operators.series import (
     trailing_days,
 )
 from portolan.operators.versions import (
+    delete_where,
     distinct_plans,
     first_per_key,
     latest_per_key,
@@ -17,6 +18,7 @@ from portolan.operators.versions import (
 )
 
 __all__ = [
+    "delete_where",
     "distinct_plans",
     "fill_from_peers",
     "fill_from_peers_window",

@@ -44,3 +44,9 @@ def distinct_plans(plans: DataFrame) -> DataFrame:
 def unique_payments(payments: DataFrame) -> DataFrame:
     """Payments counted once per ``payment_id`` (re-delivered rows are exact copies)."""
     return payments.dropDuplicates(["payment_id"])
+
+
+def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
+    """Remove the rows where ``predicate`` is true; a NULL predicate keeps the row (as a
+    ``DELETE ... WHERE`` does)."""
+    return df.filter(~F.coalesce(predicate, F.lit(False)))

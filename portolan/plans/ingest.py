@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from portolan.functions import parse_int
-from portolan.operators import latest_per_key
+from portolan.operators import delete_where, latest_per_key
 from portolan.sources import load, run_dir
 from portolan.sources.schemas import (
     CURRENT_CASES,
@@ -112,7 +112,7 @@ def validate_contracts(plans: DataFrame) -> tuple[DataFrame, DataFrame]:
         "reason",
         F.coalesce(_contract_problem(rows), F.when(F.col("__rows") > 1, F.lit("conflicting rows for contract"))),
     ).drop("__rows")
-    valid = checked.filter(F.col("reason").isNull()).drop("reason")
+    valid = delete_where(checked, F.col("reason").isNotNull()).drop("reason")
     return valid, checked.filter(F.col("reason").isNotNull())
 
 
@@ -150,7 +150,7 @@ def validate_payments(payments: DataFrame, plans: DataFrame) -> tuple[DataFrame,
         F.when(F.col("__known").isNull(), F.lit("no plan for contract"))
         .when(F.col("payment").isNull(), F.lit("missing amount")),
     ).drop("__known")
-    valid = checked.filter(F.col("reason").isNull()).drop("reason").select(*PAYMENTS.fieldNames())
+    valid = delete_where(checked, F.col("reason").isNotNull()).drop("reason").select(*PAYMENTS.fieldNames())
     return valid, checked.filter(F.col("reason").isNotNull())
 
 

@@ -233,3 +233,10 @@ def test_text_and_date_helpers(spark):
     edge = spark.createDataFrame([(D(2020, 1, 31), D(2020, 2, 1))], "a date, b date")
     r = edge.select(month_diff("a", "b").alias("md"), format_day("a").alias("f")).first()
     assert (r.md, r.f) == (1, "31.01.2020")
+
+
+def test_delete_where_keeps_null_predicates(spark):
+    from portolan.operators import delete_where
+
+    df = spark.createDataFrame([(1,), (2,), (None,)], "n int")
+    assert sorted((r.n for r in delete_where(df, F.col("n") > 1).collect()), key=lambda v: (v is None, v)) == [1, None]
