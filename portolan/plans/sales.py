@@ -50,9 +50,11 @@ def fill_candidates(df: DataFrame, key: str = "parcel_id", id_col: str = "unique
     a = df.filter(F.col(key).isNotNull() & F.col(col).isNull()).select(
         F.col(key).alias("__k"), F.col(id_col).alias(id_col), F.col(col).alias("__own")
     )
+    # Only parcels with a missing value can produce pairs, so only their rows are
+    # shuffled into the pair join (a semi-join on the few keys that need filling).
     b = df.filter(F.col(key).isNotNull()).select(
         F.col(key).alias("__k"), F.col(id_col).alias("peer_" + id_col), F.col(col).alias("peer_address")
-    )
+    ).join(a.select("__k").distinct(), "__k", "left_semi")
     pairs = a.join(b, "__k").filter(F.col(id_col) != F.col("peer_" + id_col))
     return pairs.select(
         F.col("__k").alias(key), id_col, "peer_" + id_col, "peer_address",
@@ -209,6 +211,10 @@ def buyer_duplicates(buyers: DataFrame) -> DataFrame:
     rows = buyers.filter(F.col("birth_date").isNotNull()).select(
         "client_id", normalize_name("client_name").alias("normalized_name"), "birth_date"
     ).filter(F.col("normalized_name").isNotNull())
+    # Keep only (name, birth date) groups with two or more records (a partially
+    # aggregated count), so single records never reach the pair join.
+    repeated = rows.groupBy("normalized_name", "birth_date").agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > 1)
+    rows = rows.join(repeated.select("normalized_name", "birth_date"), ["normalized_name", "birth_date"], "left_semi")
     other = rows.select(
         F.col("client_id").alias("other_client_id"), F.col("normalized_name").alias("__n"), F.col("birth_date").alias("__b")
     )

@@ -27,14 +27,18 @@ def work_dir(spark: SparkSession) -> str:
     warehouse and register it as the checkpoint folder, so later ``checkpoint()`` calls
     share it.
     """
-    sc = spark.sparkContext
-    base = sc.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    base = sc.getCheckpointDir() if sc is not None else None
     if not base:
         base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         base = warehouse.rstrip("/") + "/_checkpoints"
-        sc.setCheckpointDir(base)
+        if sc is not None:
+            sc.setCheckpointDir(base)
     return base.rstrip("/") + "/" + _WORK_SUBDIR
 
 
