@@ -118,14 +118,44 @@ def _property_city(df: DataFrame) -> DataFrame:
 
 
 def parcel_history(df: DataFrame) -> DataFrame:
-    """Per parcel: order of each distinct sale, previous price and days since it."""
-    sales = deduplicate(df).filter(F.col("parcel_id").isNotNull())
-    w = Window.partitionBy("parcel_id").orderBy("sale_date", "unique_id")
-    prev_date = F.lag("sale_date").over(w)
-    return sales.select(
+    """Per parcel: order of each distinct sale, previous price and days since it.
+
+    Two levels, so one busy parcel never sits in a single task: sales are numbered and
+    paired with their predecessor within (parcel, sale month); a small per-month table
+    (sales count and last sale of each month) gives each month its starting number and
+    the sale before its first one, through a window of at most one row per month.
+    """
+    order = [F.col("sale_date"), F.col("unique_id")]
+    sales = (
+        deduplicate(df)
+        .filter(F.col("parcel_id").isNotNull())
+        .select("unique_id", "parcel_id", "sale_date", "sale_price")
+        .withColumn("__bucket", F.trunc(F.col("sale_date").cast("date"), "month"))
+    )
+    inner = Window.partitionBy("parcel_id", "__bucket").orderBy(*order)
+    local = sales.select(
+        "*",
+        F.row_number().over(inner).alias("__seq"),
+        F.lag("sale_price").over(inner).alias("__prev_price"),
+        F.lag("sale_date").over(inner).alias("__prev_date"),
+    )
+    buckets = sales.groupBy("parcel_id", "__bucket").agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.max_by(F.struct("sale_price", "sale_date"), F.struct("sale_date", "unique_id")).alias("__last"),
+    )
+    across = Window.partitionBy("parcel_id").orderBy("__bucket")
+    carried = buckets.select(
+        "parcel_id", "__bucket",
+        F.coalesce(F.sum("__n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__offset"),
+        F.lag("__last").over(across).alias("__before"),
+    )
+    first_in_bucket = F.col("__seq") == 1
+    prev_price = F.when(first_in_bucket, F.col("__before.sale_price")).otherwise(F.col("__prev_price"))
+    prev_date = F.when(first_in_bucket, F.col("__before.sale_date")).otherwise(F.col("__prev_date"))
+    return local.join(carried, ["parcel_id", "__bucket"]).select(
         "unique_id", "parcel_id", "sale_date", "sale_price",
-        F.row_number().over(w).alias("sale_seq"),
-        F.lag("sale_price").over(w).alias("previous_price"),
+        (F.col("__offset") + F.col("__seq")).cast("int").alias("sale_seq"),
+        prev_price.alias("previous_price"),
         F.datediff(F.col("sale_date").cast("date"), prev_date.cast("date")).alias("days_since_previous"),
     )
 

@@ -240,3 +240,26 @@ def test_delete_where_keeps_null_predicates(spark):
 
     df = spark.createDataFrame([(1,), (2,), (None,)], "n int")
     assert sorted((r.n for r in delete_where(df, F.col("n") > 1).collect()), key=lambda v: (v is None, v)) == [1, None]
+
+
+def test_parcel_history_busy_parcel_matches_brute_force(spark):
+    import random
+
+    rng = random.Random(5)
+    # Invented sales: one busy parcel over many months (several per day, some without a
+    # price) and a quiet parcel.
+    rows = []
+    for i in range(400):
+        day = dt.datetime(2015, 1, 1) + dt.timedelta(days=rng.randrange(0, 900))
+        rows.append((i + 1, "HOT", day, None if i % 17 == 0 else rng.randrange(1000, 9000), f"L{i}"))
+    rows += [(1001, "Q", dt.datetime(2016, 5, 1), 500, "Q1"), (1002, "Q", dt.datetime(2017, 5, 1), 700, "Q2")]
+    df = spark.createDataFrame(rows, "unique_id long, parcel_id string, sale_date timestamp_ntz, sale_price long, legal_reference string")
+    df = df.withColumn("property_address", F.lit("1 MAIN ST, TOWN"))
+    got = {r.unique_id: (r.sale_seq, r.previous_price, r.days_since_previous) for r in sales.parcel_history(df).collect()}
+    expected = {}
+    for parcel in ("HOT", "Q"):
+        ordered = sorted((r for r in rows if r[1] == parcel), key=lambda r: (r[2], r[0]))
+        for seq, r in enumerate(ordered, start=1):
+            prev = ordered[seq - 2] if seq > 1 else None
+            expected[r[0]] = (seq, prev[3] if prev else None, (r[2].date() - prev[2].date()).days if prev else None)
+    assert got == expected
