@@ -280,6 +280,30 @@ def rollup_consistency(cases: DataFrame) -> DataFrame:
     )
 
 
+def vaccination_rollup_consistency(vaccinations: DataFrame) -> DataFrame:
+    """World and continent roll-up rows of the vaccination counters against the sum of the
+    detail locations they cover on the same day (reported values only), with the number
+    of detail locations reporting first doses that day."""
+    cur = typed_vaccinations(current(vaccinations))
+    det = detail(cur)
+    sums = [F.sum(c).alias(f"detail_{c}") for c in COUNTERS]
+    reporting = F.count("people_vaccinated").alias("reporting_locations")
+    per_continent = det.groupBy(F.col("continent").alias("location"), "date").agg(*sums, reporting)
+    world = det.groupBy("date").agg(*sums, reporting).withColumn("location", F.lit("World"))
+    names = det.select(F.col("continent").alias("location")).distinct().union(
+        det.sparkSession.createDataFrame([("World",)], "location string")
+    )
+    ups = rollups(cur).join(names, "location", "left_semi").select(
+        "location", "date", *[F.col(c).alias(f"rollup_{c}") for c in COUNTERS]
+    )
+    out = ups.join(per_continent.unionByName(world), ["location", "date"], "left")
+    return out.select(
+        "location", "date",
+        *[F.col(f"{p}_{c}") for c in COUNTERS for p in ("rollup", "detail")],
+        F.coalesce(F.col("reporting_locations"), F.lit(0)).alias("reporting_locations"),
+    )
+
+
 def counter_regressions(cases: DataFrame) -> DataFrame:
     """Days where a location's cumulative case count falls below its previous report."""
     rows = current(cases).filter(F.col("total_cases").isNotNull())
@@ -498,6 +522,10 @@ def ts_rollup_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup_consistency(load(spark, data_dir, "case_reports"))
 
 
+def ts_vaccination_rollup_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vaccination_rollup_consistency(load(spark, data_dir, "vaccination_reports"))
+
+
 def ts_counter_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return counter_regressions(load(spark, data_dir, "case_reports"))
 
@@ -715,3 +743,19 @@ PEAK_DAY_SQL = f"""WITH {_CUR}
 SELECT location, date AS peak_date, new_cases AS peak_new_cases FROM cur
 WHERE continent IS NOT NULL AND new_cases IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY location ORDER BY new_cases DESC, date) = 1"""
+
+VACCINATION_ROLLUP_CONSISTENCY_SQL = f"""WITH {_CUR},
+t AS (SELECT continent, location, date, {_int_sql('people_vaccinated')} AS pv, {_int_sql('people_fully_vaccinated')} AS pf,
+  {_int_sql('total_boosters')} AS tb FROM vcur),
+det AS (SELECT * FROM t WHERE continent IS NOT NULL),
+names AS (SELECT DISTINCT continent AS location FROM det UNION SELECT 'World'),
+sums AS (SELECT continent AS location, date, CAST(SUM(pv) AS BIGINT) AS spv, CAST(SUM(pf) AS BIGINT) AS spf,
+           CAST(SUM(tb) AS BIGINT) AS stb, COUNT(pv) AS n FROM det GROUP BY ALL
+         UNION ALL
+         SELECT 'World', date, CAST(SUM(pv) AS BIGINT), CAST(SUM(pf) AS BIGINT), CAST(SUM(tb) AS BIGINT), COUNT(pv)
+         FROM det GROUP BY ALL)
+SELECT u.location, u.date, u.pv AS rollup_people_vaccinated, s.spv AS detail_people_vaccinated,
+  u.pf AS rollup_people_fully_vaccinated, s.spf AS detail_people_fully_vaccinated,
+  u.tb AS rollup_total_boosters, s.stb AS detail_total_boosters, COALESCE(s.n, 0) AS reporting_locations
+FROM t u LEFT JOIN sums s ON u.location = s.location AND u.date = s.date
+WHERE u.continent IS NULL AND u.location IN (SELECT location FROM names)"""

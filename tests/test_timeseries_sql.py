@@ -26,6 +26,7 @@ CASES = [
     (ts.ts_weekly_totals, ts.WEEKLY_TOTALS_SQL),
     (ts.ts_continent_daily, ts.CONTINENT_DAILY_SQL),
     (ts.ts_rollup_consistency, ts.ROLLUP_CONSISTENCY_SQL),
+    (ts.ts_vaccination_rollup_consistency, ts.VACCINATION_ROLLUP_CONSISTENCY_SQL),
     (ts.ts_counter_regressions, ts.COUNTER_REGRESSIONS_SQL),
     (ts.ts_reporting_gaps, ts.REPORTING_GAPS_SQL),
     (ts.ts_late_reports, ts.LATE_REPORTS_SQL),
