@@ -31,9 +31,12 @@ from portolan.plans.timeseries import COUNTERS, INCREMENT_NAMES, detail
 from portolan.operators.series import increments
 from portolan.sources import load, run_dir
 from portolan.sources.schemas import CURRENT_CASES, PAYMENTS, SCHEMAS
-from portolan.sources.versioned import commit, committed_versions, read_all
+from portolan.sources.versioned import commit, committed_versions, read_all, version_path
 
 BATCH = "_batch"
+LOCATION_BUCKET = "_location_bucket"
+# Hash buckets of the location in the vaccination current-row log (folders per bucket).
+LOCATION_BUCKETS = 64
 CONTRACT_KEY = ["merchant_id", "contract_number"]
 # A day's payment total closes this many days after the payment date.
 CLOSE_AFTER_DAYS = 8
@@ -67,6 +70,10 @@ def _batch_writer(folder: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def _location_bucket():
+    return F.pmod(F.xxhash64(F.col("location")), F.lit(LOCATION_BUCKETS)).cast("int")
+
+
 def run_until_caught_up(stream: DataFrame, mode: str, sink: Callable[[DataFrame, int], None],
                         checkpoint: str) -> None:
     """Process everything available now, then stop (a restart resumes from the
@@ -133,15 +140,29 @@ def vaccination_increment_stream(spark: SparkSession, stream: DataFrame, root: s
     The state store keeps the newest report per location and day. Each micro-batch logs
     the changed reports, then recomputes the increments of the locations it touched
     (a late report also changes the next reported day) from their current rows, and logs
-    those series. A location's series is bounded by the calendar.
+    those series. A location's series is bounded by the calendar. The current-row log is
+    written in folders by a hash bucket of the location, so a batch reads back only the
+    buckets of the locations it touched (partition pruning), not the whole log.
     """
     others = ["continent", *COUNTERS]
     newest = stream.groupBy("location", "date").agg(F.max(F.struct("loaded_at", *others)).alias("__r"))
     flat = type_columns(newest.select("location", "date", "__r.*"), COUNTERS).select(*_VACC_CURRENT.fieldNames())
+    logged = T.StructType(_VACC_CURRENT.fields + [
+        T.StructField(BATCH, T.LongType()), T.StructField(LOCATION_BUCKET, T.IntegerType()),
+    ])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        commit(batch.withColumn(BATCH, F.lit(batch_id)), f"{root}/current", version=batch_id)
-        current = latest_from_log(spark, f"{root}/current", _VACC_CURRENT, ["location", "date"])
+        changed = batch.withColumn(BATCH, F.lit(batch_id)).withColumn(LOCATION_BUCKET, _location_bucket())
+        changed.write.mode("overwrite").partitionBy(LOCATION_BUCKET).parquet(version_path(f"{root}/current", batch_id))
+        buckets = [r[0] for r in changed.select(LOCATION_BUCKET).distinct().collect()]
+        versions = committed_versions(spark, f"{root}/current")
+        log = (
+            spark.read.schema(logged)
+            .option("basePath", f"{root}/current")
+            .parquet(*[version_path(f"{root}/current", v) for v in versions])
+        )
+        nearby = log.filter(F.col(LOCATION_BUCKET).isin(buckets))
+        current = latest_per_key(nearby, ["location", "date"], BATCH).select(*_VACC_CURRENT.fieldNames())
         touched = batch.select("location").distinct()
         rows = detail(current.join(touched, "location", "left_semi"))
         series = increments(rows, COUNTERS, ["location"], "date", INCREMENT_NAMES).select(*_INCREMENTS.fieldNames())
