@@ -9,13 +9,15 @@ The run writes into one fresh folder:
   aging, merchant aging, top debtors, buyer exposure and collection forecast.
 
 The per-contract arrears table is written once and the aging reports roll it up, so the
-payment summary behind them is computed a single time. The run returns a manifest with
-one row per written report.
+payment summary behind them is computed a single time. Independent ingests and reports
+are submitted from a small thread pool so their Spark jobs share the cluster. The run
+returns a manifest with one row per written report.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,35 +28,48 @@ from portolan.sources.schemas import CURRENT_CASES, CURRENT_VACCINATIONS
 
 
 def month_end_run(spark: SparkSession, data_dir: str, as_of: _dt.date = book.DEFAULT_AS_OF,
-                  root: str | None = None) -> DataFrame:
+                  root: str | None = None, parallel_reports: int = 4) -> DataFrame:
     root = root or run_dir(spark, "month_end")
-    ingest.ingest_reports(spark, load(spark, data_dir, "case_reports"), f"{root}/tables/cases",
-                          ingest.DEATH_COUNTS, CURRENT_CASES)
-    ingest.ingest_reports(spark, load(spark, data_dir, "vaccination_reports"), f"{root}/tables/vaccinations",
-                          ingest.VACCINATION_COUNTERS, CURRENT_VACCINATIONS)
     plans_raw = load(spark, data_dir, "installment_plan")
-    plans = ingest.ingest_contracts(spark, plans_raw, f"{root}/tables/contracts")
-    payments = ingest.ingest_payments(spark, load(spark, data_dir, "payments"), plans_raw, f"{root}/tables/payments")
+    # The four ingests are independent; they run side by side.
+    steps = {
+        "cases": lambda: ingest.ingest_reports(spark, load(spark, data_dir, "case_reports"), f"{root}/tables/cases",
+                                               ingest.DEATH_COUNTS, CURRENT_CASES),
+        "vaccinations": lambda: ingest.ingest_reports(spark, load(spark, data_dir, "vaccination_reports"),
+                                                      f"{root}/tables/vaccinations", ingest.VACCINATION_COUNTERS,
+                                                      CURRENT_VACCINATIONS),
+        "contracts": lambda: ingest.ingest_contracts(spark, plans_raw, f"{root}/tables/contracts"),
+        "payments": lambda: ingest.ingest_payments(spark, load(spark, data_dir, "payments"), plans_raw,
+                                                   f"{root}/tables/payments"),
+    }
+    with ThreadPoolExecutor(max_workers=parallel_reports) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+        tables = {name: f.result() for name, f in futures.items()}
+    plans, payments = tables["contracts"], tables["payments"]
     merchants, buyers = load(spark, data_dir, "merchants"), load(spark, data_dir, "buyers")
     phones, brands, colors = (load(spark, data_dir, t) for t in ("phones", "brands", "colors"))
 
-    written: list[tuple[str, str]] = []
-
-    def write(name: str, df: DataFrame) -> DataFrame:
+    def write(name: str, df: DataFrame) -> tuple[str, str]:
         path = f"{root}/reports/{name}"
-        out = replace_table(df, path)
-        written.append((name, path))
-        return out
+        replace_table(df, path)
+        return name, path
 
-    arrears = write("contract_arrears", book.arrears(plans, payments, as_of))
-    write("portfolio_aging", book.aging_from_book(arrears))
-    write("merchant_aging", book.merchant_aging_from_book(arrears, merchants))
-    write("contract_card", book.contract_card(plans, merchants, buyers, phones, brands, colors, as_of))
-    write("contract_ledger", book.ledger(plans, payments))
-    write("contract_balance", book.balance(plans, payments, as_of))
-    write("top_debtors", book.top_debtors(plans, payments, as_of))
-    write("buyer_exposure", book.buyer_exposure(plans, payments, buyers, as_of))
-    write("collection_forecast", book.collection_forecast(plans, as_of))
+    # The arrears table feeds two roll-ups, so it is written first; the other reports are
+    # independent and are submitted together so their stages share the cluster.
+    written = [write("contract_arrears", book.arrears(plans, payments, as_of))]
+    arrears = read_table(spark, written[0][1])
+    reports = {
+        "portfolio_aging": book.aging_from_book(arrears),
+        "merchant_aging": book.merchant_aging_from_book(arrears, merchants),
+        "contract_card": book.contract_card(plans, merchants, buyers, phones, brands, colors, as_of),
+        "contract_ledger": book.ledger(plans, payments),
+        "contract_balance": book.balance(plans, payments, as_of),
+        "top_debtors": book.top_debtors(plans, payments, as_of),
+        "buyer_exposure": book.buyer_exposure(plans, payments, buyers, as_of),
+        "collection_forecast": book.collection_forecast(plans, as_of),
+    }
+    with ThreadPoolExecutor(max_workers=parallel_reports) as pool:
+        written += list(pool.map(lambda item: write(*item), reports.items()))
 
     manifest = [(name, read_table(spark, path).count(), path, as_of) for name, path in written]
     return spark.createDataFrame(manifest, "report string, rows long, path string, as_of date")
