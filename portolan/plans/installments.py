@@ -19,12 +19,14 @@ Contract terms at a report date ``as_of`` (``n = qu_inst``):
 - ``contract_status``: ``Finished`` once ``elapsed >= n``, else ``Actual``;
   ``debt_status``: ``Have a debt`` when ``paid < due_amount``, else ``No debt``.
 
-Plan shape: payments are de-duplicated by id, pre-aggregated per contract and calendar
-month (partial aggregation collapses a hot contract on the map side), joined to the plan
-keys, and rolled up per contract; the plan side joins that summary once. Catalog tables of
-fixed size (merchants, phones, brands, colors) are broadcast after a bounded size check;
-tables that grow with the data (plans, payments, buyers) are shuffled, and adaptive
-execution splits skewed partitions such as the largest merchant's.
+Plan shape: payments are de-duplicated by id and pre-aggregated per contract and calendar
+month (partial aggregation collapses a hot contract on the map side); that small table
+is joined to the plans once and rolled up per plan row on the join's partitioning
+(:func:`with_payments`). Running totals go over one row per contract and day, the
+loan-book history over one row per contract and month. Catalog tables of fixed size
+(merchants, phones, brands, colors) are broadcast after a bounded size check; tables that
+grow with the data (plans, payments, buyers) are shuffled, and adaptive execution splits
+skewed partitions such as the largest merchant's.
 """
 
 from __future__ import annotations
