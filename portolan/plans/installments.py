@@ -436,6 +436,37 @@ def channel_mix(plans: DataFrame, payments: DataFrame, late_after_days: int = 7)
     )
 
 
+def cohort_collection_rate(plans: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per merchant, purchase cohort (month of purchase) and calendar month: the amount
+    of installments falling due that month, the payments made that month by the cohort's
+    contracts, and their ratio. Both sides are pre-aggregated to this grain before the
+    join, so the join touches one row per cohort month and side."""
+    cohort = plans.select(*KEY, "date_purch", "qu_inst", "inst", F.trunc("date_purch", "month").alias("cohort"))
+    due = (
+        cohort.select("merchant_id", "cohort", "inst",
+                      F.explode(F.sequence(F.lit(0), F.col("qu_inst") - 1)).alias("k"), "date_purch")
+        .filter(F.col("k") >= 0)
+        .groupBy("merchant_id", "cohort", F.trunc(F.add_months("date_purch", F.col("k")), "month").alias("month"))
+        .agg(F.sum("inst").cast("long").alias("amount_due"))
+    )
+    paid = (
+        payments.groupBy(*KEY, month_start("date_payment").alias("month"))
+        .agg(F.sum("payment").alias("__paid"))
+        .join(cohort.select(*KEY, "cohort"), KEY, "inner")
+        .groupBy("merchant_id", "cohort", "month")
+        .agg(F.sum("__paid").cast("long").alias("collected"))
+    )
+    return (
+        due.join(paid, ["merchant_id", "cohort", "month"], "full")
+        .select(
+            "merchant_id", "cohort", "month",
+            F.coalesce("amount_due", F.lit(0).cast("long")).alias("amount_due"),
+            F.coalesce("collected", F.lit(0).cast("long")).alias("collected"),
+        )
+        .withColumn("collection_rate", F.try_divide(F.col("collected").cast("double"), F.col("amount_due").cast("double")))
+    )
+
+
 def orphan_payments(plans: DataFrame, payments: DataFrame) -> DataFrame:
     """Payments naming a contract with no plan row."""
     return payments.join(plans.select(*KEY), on=KEY, how="left_anti").select(
@@ -864,6 +895,10 @@ def loan_payment_channel_mix_report(spark: SparkSession, data_dir: str) -> DataF
     return channel_mix(*_sources(spark, data_dir))
 
 
+def loan_cohort_collection_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohort_collection_rate(*_sources(spark, data_dir))
+
+
 def loan_orphan_payments_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphan_payments(*_sources(spark, data_dir))
 
@@ -1182,3 +1217,16 @@ SELECT merchant_id, month, channel, payments, collected,
   CAST(collected AS DOUBLE) / NULLIF(CAST(SUM(collected) OVER (PARTITION BY merchant_id, month) AS DOUBLE), 0) AS collected_share,
   late_arrivals
 FROM c"""
+
+COHORT_COLLECTION_RATE_SQL = """WITH plans AS (SELECT DISTINCT * FROM installment_plan),
+pays AS (SELECT * FROM payments QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY received_at) = 1),
+due AS (SELECT merchant_id, CAST(date_trunc('month', date_purch) AS DATE) AS cohort,
+          CAST(date_trunc('month', date_purch + to_months(k)) AS DATE) AS month, CAST(SUM(inst) AS BIGINT) AS amount_due
+        FROM plans, range(0, 1000) r(k) WHERE k < qu_inst GROUP BY ALL),
+paid AS (SELECT p.merchant_id, CAST(date_trunc('month', i.date_purch) AS DATE) AS cohort,
+          CAST(date_trunc('month', p.date_payment) AS DATE) AS month, CAST(SUM(p.payment) AS BIGINT) AS collected
+        FROM pays p JOIN plans i ON p.merchant_id = i.merchant_id AND p.contract_number = i.contract_number GROUP BY ALL)
+SELECT COALESCE(d.merchant_id, p.merchant_id) AS merchant_id, COALESCE(d.cohort, p.cohort) AS cohort,
+  COALESCE(d.month, p.month) AS month, COALESCE(d.amount_due, 0) AS amount_due, COALESCE(p.collected, 0) AS collected,
+  CAST(COALESCE(p.collected, 0) AS DOUBLE) / NULLIF(CAST(COALESCE(d.amount_due, 0) AS DOUBLE), 0) AS collection_rate
+FROM due d FULL JOIN paid p ON d.merchant_id = p.merchant_id AND d.cohort = p.cohort AND d.month = p.month"""
