@@ -164,7 +164,7 @@ def _coverage_pairs(vaccinations: DataFrame, cases: DataFrame) -> DataFrame:
 
 def _coverage_peaks(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("continent", "location").agg(
-        F.max(F.col("population").cast("long")).alias("population"),
+        F.max(F.col("population").try_cast("long")).alias("population"),
         *[F.max(parse_int(c)).alias(c) for c in COUNTERS],
     )
 
