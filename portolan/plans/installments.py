@@ -194,7 +194,7 @@ def contract_card(plans: DataFrame, merchants: DataFrame, buyers: DataFrame, pho
     )
 
 
-def schedule(plans: DataFrame, payments: DataFrame) -> DataFrame:
+def schedule(plans: DataFrame, payments: DataFrame, payment_dates: DataFrame | None = None) -> DataFrame:
     """Monthly schedule from purchase to the later of ``last_due`` and the last payment.
 
     Each next date is the previous one plus a calendar month, clamped to that month's
@@ -203,7 +203,10 @@ def schedule(plans: DataFrame, payments: DataFrame) -> DataFrame:
     :func:`portolan.functions.dates.drifted_day`). Month offsets are generated per
     contract with ``sequence`` and exploded, never in a driver loop.
     """
-    last_pay = payments.groupBy(*KEY).agg(F.max("date_payment").alias("__last_payment"))
+    # Only the latest payment date is needed here; a maximum is unaffected by copies, so
+    # callers may pass the raw payment rows and skip a de-duplication shuffle.
+    dates = payments if payment_dates is None else payment_dates
+    last_pay = dates.groupBy(*KEY).agg(F.max("date_payment").alias("__last_payment"))
     d0, n = F.col("date_purch"), F.col("qu_inst")
     base = (
         plans.join(last_pay, on=KEY, how="left")
@@ -236,14 +239,14 @@ def horizon(plans: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
-def ledger(plans: DataFrame, payments: DataFrame) -> DataFrame:
+def ledger(plans: DataFrame, payments: DataFrame, payment_dates: DataFrame | None = None) -> DataFrame:
     """Schedule months set against payments made in the same calendar month.
 
     One row per (schedule date, matching payment), or one row without a payment. The
     month's installment shows on its first row by payment date, then amount; payments in
     months without a schedule date do not appear.
     """
-    sched = schedule(plans, payments).withColumn("__month", month_start("date_range"))
+    sched = schedule(plans, payments, payment_dates).withColumn("__month", month_start("date_range"))
     pays = payments.select(*KEY, "date_payment", "payment", "payment_id").withColumn(
         "__month", month_start("date_payment")
     )
@@ -819,7 +822,9 @@ def contract_card_report(spark: SparkSession, data_dir: str, as_of: _dt.date = D
 
 def contract_ledger_report(spark: SparkSession, data_dir: str, merchant_id: int | None = None,
                            contract_number: int | None = None) -> DataFrame:
-    return ledger(*_sources(spark, data_dir, merchant_id, contract_number))
+    plans, payments = _sources(spark, data_dir, merchant_id, contract_number)
+    raw = _only_contract(load(spark, data_dir, "payments"), merchant_id, contract_number)
+    return ledger(plans, payments, payment_dates=raw)
 
 
 def contract_balance_report(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF,
@@ -828,11 +833,13 @@ def contract_balance_report(spark: SparkSession, data_dir: str, as_of: _dt.date
 
 
 def loan_horizon_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return horizon(*_sources(spark, data_dir))
+    # The horizon needs only the latest payment date, which copies do not change.
+    return horizon(read_plans(spark, data_dir), load(spark, data_dir, "payments"))
 
 
 def loan_schedule_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return schedule(*_sources(spark, data_dir))
+    plans = read_plans(spark, data_dir)
+    return schedule(plans, load(spark, data_dir, "payments"))
 
 
 def loan_contract_arrears_report(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
