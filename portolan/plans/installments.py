@@ -470,6 +470,41 @@ def cohort_collection_rate(plans: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def dunning_candidates(plans: DataFrame, payments: DataFrame, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Contracts due for a first reminder at ``as_of``: an installment falls due in the
+    report month, every earlier installment month has a payment, and no payment has
+    arrived in the report month yet (payments dated after ``as_of`` are not known).
+
+    Payment months are rolled up per contract first (partial aggregation), then joined to
+    the contracts whose current installment falls in the report month.
+    """
+    report_month = F.trunc(as_date_literal(as_of), "month")
+    elapsed = month_diff(F.col("date_purch"), as_date_literal(as_of))
+    due_now = plans.withColumn("__elapsed", elapsed).filter(
+        (F.col("__elapsed") >= 0) & (F.col("__elapsed") < F.col("qu_inst"))
+    )
+    months = (
+        payments.filter(F.col("date_payment") <= as_date_literal(as_of))
+        .select(*KEY, month_start("date_payment").alias("month"))
+        .distinct()
+    )
+    joined = due_now.select(*KEY, "client_id", "date_purch", "inst", "__elapsed").join(months, KEY, "left")
+    first_month = F.trunc("date_purch", "month")
+    earlier = (F.col("month") >= first_month) & (F.col("month") < report_month)
+    per_contract = joined.groupBy(*KEY, "client_id", "date_purch", "inst", "__elapsed").agg(
+        F.count(F.when(earlier, F.lit(1))).alias("__paid_earlier"),
+        F.count(F.when(F.col("month") == report_month, F.lit(1))).alias("__paid_now"),
+    )
+    return per_contract.filter(
+        (F.col("__paid_earlier") == F.col("__elapsed")) & (F.col("__paid_now") == 0)
+    ).select(
+        *KEY, "client_id",
+        (F.col("__elapsed") + 1).cast("int").alias("installment_number"),
+        F.add_months("date_purch", F.col("__elapsed")).alias("due_date"),
+        "inst",
+    )
+
+
 def orphan_payments(plans: DataFrame, payments: DataFrame) -> DataFrame:
     """Payments naming a contract with no plan row."""
     return payments.join(plans.select(*KEY), on=KEY, how="left_anti").select(
@@ -906,6 +941,10 @@ def loan_cohort_collection_rate_report(spark: SparkSession, data_dir: str) -> Da
     return cohort_collection_rate(*_sources(spark, data_dir))
 
 
+def loan_dunning_candidates_report(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return dunning_candidates(*_sources(spark, data_dir), as_of)
+
+
 def loan_orphan_payments_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphan_payments(*_sources(spark, data_dir))
 
@@ -1237,3 +1276,17 @@ SELECT COALESCE(d.merchant_id, p.merchant_id) AS merchant_id, COALESCE(d.cohort,
   COALESCE(d.month, p.month) AS month, COALESCE(d.amount_due, 0) AS amount_due, COALESCE(p.collected, 0) AS collected,
   CAST(COALESCE(p.collected, 0) AS DOUBLE) / NULLIF(CAST(COALESCE(d.amount_due, 0) AS DOUBLE), 0) AS collection_rate
 FROM due d FULL JOIN paid p ON d.merchant_id = p.merchant_id AND d.cohort = p.cohort AND d.month = p.month"""
+
+DUNNING_CANDIDATES_SQL = """WITH plans AS (SELECT DISTINCT * FROM installment_plan),
+d AS (SELECT *, (year(DATE '2020-04-30') - year(date_purch)) * 12 + month(DATE '2020-04-30') - month(date_purch) AS e
+      FROM plans),
+due AS (SELECT * FROM d WHERE e >= 0 AND e < qu_inst),
+m AS (SELECT DISTINCT merchant_id, contract_number, CAST(date_trunc('month', date_payment) AS DATE) AS month
+      FROM payments WHERE date_payment <= DATE '2020-04-30'),
+c AS (SELECT u.merchant_id, u.contract_number, u.client_id, u.date_purch, u.inst, u.e,
+        COUNT(CASE WHEN m.month >= date_trunc('month', u.date_purch) AND m.month < DATE '2020-04-01' THEN 1 END) AS earlier,
+        COUNT(CASE WHEN m.month = DATE '2020-04-01' THEN 1 END) AS now
+      FROM due u LEFT JOIN m ON u.merchant_id = m.merchant_id AND u.contract_number = m.contract_number GROUP BY ALL)
+SELECT merchant_id, contract_number, client_id, CAST(e + 1 AS INTEGER) AS installment_number,
+  CAST(date_purch + to_months(e) AS DATE) AS due_date, inst
+FROM c WHERE earlier = e AND now = 0"""

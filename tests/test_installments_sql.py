@@ -21,6 +21,7 @@ CASES = [
     (inst.loan_orphan_payments_report, inst.ORPHAN_PAYMENTS_SQL),
     (inst.loan_payment_channel_mix_report, inst.CHANNEL_MIX_SQL),
     (inst.loan_cohort_collection_rate_report, inst.COHORT_COLLECTION_RATE_SQL),
+    (inst.loan_dunning_candidates_report, inst.DUNNING_CANDIDATES_SQL),
     (inst.loan_payment_months_report, inst.PAYMENT_MONTHS_SQL),
     (inst.loan_merchant_collections_report, inst.MERCHANT_COLLECTIONS_SQL),
     (inst.loan_collection_forecast_report, inst.COLLECTION_FORECAST_SQL),

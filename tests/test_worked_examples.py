@@ -263,3 +263,20 @@ def test_parcel_history_busy_parcel_matches_brute_force(spark):
             prev = ordered[seq - 2] if seq > 1 else None
             expected[r[0]] = (seq, prev[3] if prev else None, (r[2].date() - prev[2].date()).days if prev else None)
     assert got == expected
+
+
+def test_dunning_candidates(spark):
+    plans = spark.createDataFrame([
+        (11, 1, 1, 1, 1, D(2020, 1, 15), 6, 100),   # paid Jan-Mar, nothing in April: reminder
+        (11, 2, 2, 1, 1, D(2020, 1, 15), 6, 100),   # missed February: already in arrears
+        (11, 3, 3, 1, 1, D(2020, 1, 15), 6, 100),   # paid in April too: nothing to do
+        (11, 4, 4, 1, 1, D(2020, 4, 20), 6, 100),   # first installment this month: reminder
+        (11, 5, 5, 1, 1, D(2019, 1, 15), 3, 100),   # finished: nothing due
+    ], PLAN_SCHEMA)
+    t = dt.datetime(2020, 5, 1)
+    pays = [(1, 1, m) for m in (1, 2, 3)] + [(2, 2, m) for m in (1, 3)] + [(3, 3, m) for m in (1, 2, 3, 4)]
+    pays = spark.createDataFrame(
+        [(i, 11, c, D(2020, m, 15), 100, "card", t) for i, (_, c, m) in enumerate(pays)], PAY_SCHEMA
+    )
+    got = sorted((r.contract_number, r.installment_number, r.due_date) for r in book.dunning_candidates(plans, pays, AS_OF).collect())
+    assert got == [(1, 4, D(2020, 4, 15)), (4, 1, D(2020, 4, 20))]
