@@ -18,11 +18,17 @@ QUERIES = {
     "loan_installment_allocation": installments.loan_installment_allocation_report,
     "loan_top_debtors": installments.loan_top_debtors_report,
     "contract_audit_sample": installments.contract_audit_sample_report,
+    "loan_cohort_collection_rate": installments.loan_cohort_collection_rate_report,
+    "loan_dunning_candidates": installments.loan_dunning_candidates_report,
+    "loan_payment_channel_mix": installments.loan_payment_channel_mix_report,
+    "loan_early_payoff": installments.loan_early_payoff_report,
     "ts_coverage": timeseries.ts_coverage,
     "ts_rolling_average": timeseries.ts_rolling_average,
     "ts_rollup_consistency": timeseries.ts_rollup_consistency,
     "ts_monotone_counters": timeseries.ts_monotone_counters,
     "housing_cleanup": sales.housing_cleanup,
+    "sales_parcel_history": sales.sales_parcel_history,
+    "ts_vaccination_rollup_consistency": timeseries.ts_vaccination_rollup_consistency,
     "clean_fill_candidates": sales.clean_fill_candidates,
     "buyer_duplicate_candidates": sales.buyer_duplicate_candidates,
 }
@@ -69,3 +75,15 @@ def test_single_contract_filter_reaches_scan(spark, mid_dir, full_metadata):
 def test_projection_reaches_scan(spark, mid_dir, full_metadata):
     plan = physical_plan(timeseries.ts_peak_deaths_continent(spark, mid_dir))
     assert "ReadSchema: struct<continent:string,location:string,date:timestamp_ntz,total_deaths:string,loaded_at:timestamp_ntz>" in plan
+
+
+def test_broadcast_only_below_the_bound(spark, small_dir):
+    from portolan.plans.common import broadcast_bounded
+    from portolan.sources import load
+
+    colors = load(spark, small_dir, "colors")
+    payments = load(spark, small_dir, "payments")
+    hinted = broadcast_bounded(colors, max_rows=100)
+    refused = broadcast_bounded(payments, max_rows=100)
+    assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
+    assert "broadcast" not in refused._jdf.queryExecution().logical().toString().lower()
