@@ -171,15 +171,19 @@ def ingest_case_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_vaccination_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type the counters of ``incoming`` and merge them into the current table at ``root``;
+    returns the current table."""
     return ingest_reports(spark, load(spark, data_dir, "vaccination_reports"), run_dir(spark, "current_vaccinations"),
                           VACCINATION_COUNTERS, CURRENT_VACCINATIONS)
 
 
 def ingest_installment_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate plans, quarantine rejects and upsert the rest by contract key."""
     return ingest_contracts(spark, load(spark, data_dir, "installment_plan"), run_dir(spark, "contracts"))
 
 
 def ingest_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate payments, quarantine rejects and append unseen ``payment_id`` values."""
     return ingest_payments(spark, load(spark, data_dir, "payments"), load(spark, data_dir, "installment_plan"),
                            run_dir(spark, "payments"))
 

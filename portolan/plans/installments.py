@@ -850,6 +850,7 @@ def arrears_aging_report(spark: SparkSession, data_dir: str, as_of: _dt.date = D
 
 def contract_card_report(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF,
                          merchant_id: int | None = None, contract_number: int | None = None) -> DataFrame:
+    """Contract card: parties, product, terms and installments due by ``as_of``."""
     plans = read_plans(spark, data_dir, merchant_id, contract_number)
     dims = [load(spark, data_dir, t) for t in ("merchants", "buyers", "phones", "brands", "colors")]
     return contract_card(plans, *dims, as_of=as_of)
@@ -857,6 +858,7 @@ def contract_card_report(spark: SparkSession, data_dir: str, as_of: _dt.date = D
 
 def contract_ledger_report(spark: SparkSession, data_dir: str, merchant_id: int | None = None,
                            contract_number: int | None = None) -> DataFrame:
+    """Schedule months set against payments made in the same calendar month."""
     plans, payments = _sources(spark, data_dir, merchant_id, contract_number)
     raw = _only_contract(load(spark, data_dir, "payments"), merchant_id, contract_number)
     return ledger(plans, payments, payment_dates=raw)
@@ -864,15 +866,19 @@ def contract_ledger_report(spark: SparkSession, data_dir: str, merchant_id: int
 
 def contract_balance_report(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF,
                             merchant_id: int | None = None, contract_number: int | None = None) -> DataFrame:
+    """Plan amount, paid, remaining balance and unclamped debt against what was due."""
     return balance(*_sources(spark, data_dir, merchant_id, contract_number), as_of)
 
 
 def loan_horizon_report(spark: SparkSession, data_dir: str) -> DataFrame:
     # The horizon needs only the latest payment date, which copies do not change.
+    """Per contract: first installment day, ``last_due``, and the schedule's end date, the
+    later of ``last_due`` and the latest payment (NULL payment dates ignored)."""
     return horizon(read_plans(spark, data_dir), load(spark, data_dir, "payments"))
 
 
 def loan_schedule_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly schedule from purchase to the later of ``last_due`` and the last payment."""
     plans = read_plans(spark, data_dir)
     return schedule(plans, load(spark, data_dir, "payments"))
 
@@ -882,86 +888,118 @@ def loan_contract_arrears_report(spark: SparkSession, data_dir: str, as_of: _dt.
 
 
 def loan_paid_months_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct payment months per contract, up to the month of ``last_due``."""
     return paid_months(*_sources(spark, data_dir))
 
 
 def loan_brand_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contracts, buyers and amount financed per phone brand (unknown brand is one group)."""
     return brand_summary(read_plans(spark, data_dir), load(spark, data_dir, "phones"), load(spark, data_dir, "brands"))
 
 
 def loan_buyer_exposure_report(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per buyer across contracts: financed, paid, outstanding and debt."""
     return buyer_exposure(*_sources(spark, data_dir), load(spark, data_dir, "buyers"), as_of)
 
 
 def loan_top_debtors_report(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per merchant, the ``top`` contracts with the largest debt (ties by contract number)."""
     return top_debtors(*_sources(spark, data_dir), as_of)
 
 
 def loan_collection_forecast_report(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Installments falling due in each month after ``as_of``'s month, per merchant."""
     return collection_forecast(read_plans(spark, data_dir), as_of)
 
 
 def loan_payment_months_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amount and number of payments per contract and calendar month."""
     return contract_payment_months(*_sources(spark, data_dir))
 
 
 def loan_merchant_collections_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money collected per merchant and month, with the number of paying contracts."""
     return merchant_collections(*_sources(spark, data_dir))
 
 
 def loan_merchant_aging_report(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Aging by merchant, contract status and debt status."""
     return merchant_aging(*_sources(spark, data_dir), load(spark, data_dir, "merchants"), as_of)
 
 
 def loan_aging_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrears bucket counts and debt of the whole book at every month end, using only
+    payments dated by that month end."""
     return aging_history(*_sources(spark, data_dir))
 
 
 def loan_roll_rates_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movements between arrears buckets from one month end to the next."""
     return roll_rates(*_sources(spark, data_dir))
 
 
 def loan_vintage_curves_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each purchase-month cohort in arrears after each number of months on book."""
     return vintage_curves(*_sources(spark, data_dir))
 
 
 def loan_early_payoff_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contracts paid in full before the month of their last installment."""
     return early_payoff(*_sources(spark, data_dir))
 
 
 def loan_overpayments_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contracts whose payments exceed the full amount financed."""
     return overpayments(*_sources(spark, data_dir))
 
 
 def loan_payment_channel_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant, month and payment channel: payments, amount collected, the channel's
+    share of the merchant's month, and payments that arrived more than
+    ``late_after_days`` after their date (payments of planned contracts, once per id)."""
     return channel_mix(*_sources(spark, data_dir))
 
 
 def loan_cohort_collection_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant, purchase cohort (month of purchase) and calendar month: the amount of
+    installments falling due that month, the payments made that month by the cohort's
+    contracts, and their ratio. Both sides are pre-aggregated to this grain before the
+    join, so the join touches one row per cohort month and side."""
     return cohort_collection_rate(*_sources(spark, data_dir))
 
 
 def loan_dunning_candidates_report(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Contracts due for a first reminder at ``as_of``: an installment falls due in the
+    report month, every earlier installment month has a payment, and no payment has
+    arrived in the report month yet (payments dated after ``as_of`` are not known)."""
     return dunning_candidates(*_sources(spark, data_dir), as_of)
 
 
 def loan_orphan_payments_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments naming a contract with no plan row."""
     return orphan_payments(*_sources(spark, data_dir))
 
 
 def loan_installment_allocation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allocate payments to installments oldest first."""
     return installment_allocation(*_sources(spark, data_dir))
 
 
 def approx_distinct_buyers_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct buyers per merchant and purchase month by HyperLogLog++ (``rsd`` relative
+    standard deviation), with the exact contract count."""
     return approx_distinct_buyers(read_plans(spark, data_dir))
 
 
 def approx_payment_quantiles_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles of payment amounts per merchant and channel (Greenwald-Khanna sketches
+    merged across partitions; rank error about ``1 / accuracy``)."""
     return approx_payment_quantiles(read_payments(spark, data_dir))
 
 
 def contract_audit_sample_report(spark: SparkSession, data_dir: str, seed: int = 17) -> DataFrame:
+    """``ceil(fraction * c)`` contracts drawn uniformly without replacement per merchant
+    with ``c`` contracts; a given seed repeats the sample."""
     return audit_sample(read_plans(spark, data_dir), seed=seed)
 
 

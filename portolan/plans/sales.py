@@ -257,6 +257,7 @@ def buyer_duplicates(buyers: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- jobs
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Property sale records from ``data_dir``."""
     return load(spark, data_dir, "property_sales")
 
 
@@ -289,38 +290,50 @@ def housing_cleanup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_fill_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row with a NULL ``col`` against every other row of the same key, with the value
+    proposed to fill it. Only rows needing a fill form the left side of the join, so the
+    pairs produced are exactly the output."""
     return fill_candidates(_sales(spark, data_dir))
 
 
 def clean_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of each stored value, rarest first; the NULL group counts 0."""
     return value_counts(_sales(spark, data_dir))
 
 
 def clean_fill_from_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill NULL ``col`` from the row of the same ``key`` with the lowest ``id_col`` among
+    those that have a value. Rows keep their count; a NULL key never fills."""
     return fill_from_peers(_sales(spark, data_dir), "parcel_id", "unique_id", "property_address")
 
 
 def clean_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per distinct sale: the lowest id among rows equal in ``keys``."""
     return deduplicate(_sales(spark, data_dir))
 
 
 def sales_parcel_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per parcel: order of each distinct sale, previous price and days since it."""
     return parcel_history(_sales(spark, data_dir))
 
 
 def sales_city_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct sales and price statistics per property city and sale year."""
     return city_year_summary(_sales(spark, data_dir))
 
 
 def sales_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every group of rows entered more than once: size, kept id and the ids to drop."""
     return duplicate_groups(_sales(spark, data_dir))
 
 
 def sales_owner_elsewhere(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales whose owner's mailing city differs from the property's city."""
     return owner_elsewhere(_sales(spark, data_dir))
 
 
 def sales_vacant_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of distinct sales sold as vacant per land use and sale year."""
     return vacant_share(_sales(spark, data_dir))
 
 
@@ -329,14 +342,19 @@ def sales_address_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_price_quantiles_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile of sale prices per property city and year, from mergeable
+    quantile sketches (rank error about ``1 / accuracy``)."""
     return approx_price_quantiles(_sales(spark, data_dir))
 
 
 def sales_price_per_acre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median sale price per acre by land use, property city and sale year, over distinct
+    priced sales with a positive acreage (mergeable quantile sketch)."""
     return price_per_acre(_sales(spark, data_dir))
 
 
 def buyer_duplicate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of buyer records with the same normalised name and birth date."""
     return buyer_duplicates(load(spark, data_dir, "buyers"))
 
 

@@ -51,10 +51,12 @@ def current(df: DataFrame) -> DataFrame:
 
 
 def current_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current rows of a report table: the latest ``loaded_at`` per ``(location, date)``."""
     return current(load(spark, data_dir, "case_reports"))
 
 
 def current_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current rows of a report table: the latest ``loaded_at`` per ``(location, date)``."""
     return current(load(spark, data_dir, "vaccination_reports"))
 
 
@@ -462,42 +464,54 @@ def vaccination_dynamics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ts_detail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All columns of the current detail rows, in location and date order."""
     return detail_rows(load(spark, data_dir, "case_reports"))
 
 
 def ts_fatality_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths as a percentage of cases per day for the listed locations."""
     return fatality_rate(load(spark, data_dir, "case_reports"))
 
 
 def ts_infection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases as a percentage of population per location and day, roll-ups included."""
     return infection_rate(load(spark, data_dir, "case_reports"))
 
 
 def ts_peak_infection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest case count and highest share infected per (location, population)."""
     return peak_infection(load(spark, data_dir, "case_reports"))
 
 
 def ts_peak_deaths_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest cumulative death count per detail location, compared as numbers."""
     return peak_deaths_by_location(load(spark, data_dir, "case_reports"))
 
 
 def ts_peak_deaths_continent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest cumulative death count of any single location per continent."""
     return peak_deaths_by_continent(load(spark, data_dir, "case_reports"))
 
 
 def ts_global_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summed new cases and new deaths over current detail rows, and their ratio."""
     return global_totals(load(spark, data_dir, "case_reports"))
 
 
 def ts_segment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals and death percentage per roll-up location whose name ends with ``suffix``."""
     return segment_totals(load(spark, data_dir, "case_reports"))
 
 
 def ts_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peak first-dose, full and booster coverage per detail location as percentages of
+    population, over days present in both tables; 0 when a peak or population is NULL."""
     return coverage(load(spark, data_dir, "vaccination_reports"), load(spark, data_dir, "case_reports"))
 
 
 def ts_delta_selected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each counter's increments per reported day for the listed locations (every detail
+    location when ``locations`` is None), one row per (counter, location, date)."""
     return delta_selected(load(spark, data_dir, "vaccination_reports"))
 
 
@@ -507,58 +521,77 @@ def ts_cumulative_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ts_rolling_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing ``days``-day means of new cases and new deaths per detail location."""
     return rolling_average(load(spark, data_dir, "case_reports"))
 
 
 def ts_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly (Monday-start) new cases and deaths per location, roll-ups included."""
     return weekly_totals(load(spark, data_dir, "case_reports"))
 
 
 def ts_continent_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily new cases and deaths per continent from current detail rows."""
     return continent_daily(load(spark, data_dir, "case_reports"))
 
 
 def ts_rollup_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """World and continent roll-up rows against the sum of the detail rows they cover."""
     return rollup_consistency(load(spark, data_dir, "case_reports"))
 
 
 def ts_vaccination_rollup_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """World and continent roll-up rows of the vaccination counters against the sum of the
+    detail locations they cover on the same day (reported values only), with the number
+    of detail locations reporting first doses that day."""
     return vaccination_rollup_consistency(load(spark, data_dir, "vaccination_reports"))
 
 
 def ts_counter_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days where a location's cumulative case count falls below its previous report."""
     return counter_regressions(load(spark, data_dir, "case_reports"))
 
 
 def ts_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of calendar days without any report inside each location's reporting period."""
     return reporting_gaps(load(spark, data_dir, "case_reports"))
 
 
 def ts_late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location and report month: rows, rows published more than a week after the day
+    they describe, and the largest delay in whole days. Every published row counts."""
     return late_reports(load(spark, data_dir, "case_reports"))
 
 
 def ts_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last published figures of each (location, date) published more than once
+    with different figures."""
     return revision_history(load(spark, data_dir, "case_reports"))
 
 
 def ts_first_report_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First case date and first death date per detail location, and the days between."""
     return first_report_dates(load(spark, data_dir, "case_reports"))
 
 
 def ts_monthly_fatality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative cases, deaths and fatality at each location's last report of a month."""
     return monthly_fatality(load(spark, data_dir, "case_reports"))
 
 
 def ts_coverage_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-end value of each counter per detail location, as a share of population."""
     return coverage_monthly(load(spark, data_dir, "vaccination_reports"), load(spark, data_dir, "case_reports"))
 
 
 def ts_peak_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day with the most new cases per detail location (earliest on ties)."""
     return peak_day(load(spark, data_dir, "case_reports"))
 
 
 def ts_monotone_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closest non-decreasing cumulative case series per location (isotonic fit) and the
+    daily increments it implies."""
     return monotone_counters(load(spark, data_dir, "case_reports"))
 
 

@@ -281,28 +281,39 @@ def closed_days_table(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- entry points
 
 def stream_case_reports_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the current case table (newest ``loaded_at`` per location and day) from a
+    stream of published reports; returns the table after the stream is caught up."""
     stream = table_stream(spark, data_dir, "case_reports", "case_reports.parquet")
     return upsert_case_stream(spark, stream, run_dir(spark, "stream_cases"))
 
 
 def stream_vaccination_increments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain daily increments of the vaccination counters from a stream of counter
+    reports that may arrive late and out of order."""
     stream = table_stream(spark, data_dir, "vaccination_reports", "vaccination_reports.parquet")
     return vaccination_increment_stream(spark, stream, run_dir(spark, "stream_vaccinations"))
 
 
 def stream_payments_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest payments in arrival order with the batch rules: each ``payment_id`` once
+    (state store), orphans and missing amounts to quarantine, valid rows appended."""
     stream = table_stream(spark, data_dir, "payments", "payments.parquet")
     plans = load(spark, data_dir, "installment_plan")
     return payments_ingest_stream(spark, stream, plans, run_dir(spark, "stream_payments"))
 
 
 def stream_contract_paid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid-to-date per contract kept current as payments stream in."""
     stream = table_stream(spark, data_dir, "payments", "payments.parquet")
     plans = load(spark, data_dir, "installment_plan")
     return contract_paid_stream(spark, stream, plans, run_dir(spark, "stream_contract_paid"))
 
 
 def stream_daily_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collected amounts per merchant and payment day. A payment counts only if it arrived
+    before the day's closing time (midnight starting the eighth day after it); later
+    arrivals are ignored. A day is published once the stream's arrival clock has passed
+    its closing time."""
     stream = table_stream(spark, data_dir, "payments", "payments.parquet")
     return daily_payment_totals_stream(spark, stream, run_dir(spark, "stream_daily_totals"))
 
