@@ -28,11 +28,12 @@ from portolan.sources import load
 WEIGHTS, WANTED, MOST = (5, 2, 1), 1.5, 2.0
 SHARE = 20_000
 _STEPS = 60
+_WORD = r"[^\x20\x09-\x0D]+"
 
 
 def word_count(text: str = "text"):
     """Number of words, parted by ASCII white space; 0 for a missing text."""
-    return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    return F.coalesce(F.regexp_count(F.col(text), F.lit(_WORD)), F.lit(0)).cast("long")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, wanted: float = WANTED, most: float = MOST) -> DataFrame:
@@ -138,3 +139,13 @@ def mixing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing_copies(stored(docs, "mixing_input")).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )
+
+
+def mix_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` as the mix takes them: each row as often as it has copies, possibly never."""
+    size = F.coalesce(F.regexp_count(docs["text"], F.lit(_WORD)), F.lit(0))
+    copies = mixing_copies(docs.select("doc_id", "source", size.cast("long").alias("size"))).distinct()
+    same = docs["doc_id"].eqNullSafe(copies["doc_id"]) & docs["source"].eqNullSafe(copies["source"]) & (size == copies["size"])
+    names = [docs[c] for c in docs.columns]
+    copy = F.explode(F.sequence(F.lit(1), copies["copies"])).alias("_copy")
+    return docs.join(copies.where("copies > 0"), same).select(*names, copy).drop("_copy")
