@@ -144,7 +144,8 @@ def mixing_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_documents(docs: DataFrame) -> DataFrame:
     """``docs`` as the mix takes them: each row as often as it has copies, possibly never."""
     size = F.coalesce(F.regexp_count(docs["text"], F.lit(_WORD)), F.lit(0))
-    copies = mixing_copies(docs.select("doc_id", "source", size.cast("long").alias("size"))).distinct()
+    sized = stored(docs.select("doc_id", "source", size.cast("long").alias("size")), "mixing_input")
+    copies = stored(mixing_copies(sized).distinct(), "mixing_copies")
     same = docs["doc_id"].eqNullSafe(copies["doc_id"]) & docs["source"].eqNullSafe(copies["source"]) & (size == copies["size"])
     names = [docs[c] for c in docs.columns]
     copy = F.explode(F.sequence(F.lit(1), copies["copies"])).alias("_copy")
