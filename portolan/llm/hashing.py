@@ -16,8 +16,6 @@ import numpy as np
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
-# Low bits of a sort key that hold a position; one text has fewer symbols than this.
-_POSITION_BITS = 30
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -81,19 +79,27 @@ def window_minimum(keys: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(out[: len(out) - rest], out[rest:]) if rest else out
 
 
-def anchors(values: np.ndarray, window: int, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor of every window of one document.
+def anchors(values: np.ndarray, window: int, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchors of the windows of one text.
 
-    Returns, for each stretch of neighbouring windows that share an anchor: the hash of the
-    anchor's ``length`` symbols, the first window's start and the last window's start.
+    Returns, for each stretch of neighbouring windows with one anchor, the hash of the anchor's
+    ``length`` symbols and the first and the last window. A stretch ends after as many windows as
+    can share one place of an anchor, so a text that repeats itself has several. Last come the
+    anchor hashes at all their places.
     """
-    empty = np.zeros(0, np.int64)
+    none = np.zeros(0, np.uint64)
     if len(values) < window:
-        return np.zeros(0, np.uint64), empty, empty
-    hashes = RunHasher(values).fixed(length)
-    low = np.uint64((1 << _POSITION_BITS) - 1)
-    keys = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
-    at = (window_minimum(keys, window - length + 1) & low).astype(np.int64)
-    first = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
-    last = np.append(first[1:], len(at)) - 1
-    return hashes[at[first]], first, last
+        return none, none.astype(np.int64), none.astype(np.int64), none
+    width, hashes = window - length + 1, RunHasher(values).fixed(length)
+    least = window_minimum(hashes, width)
+    first = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
+    sizes = np.diff(np.append(first, len(least)))
+    parts = -(-sizes // width)
+    if parts.max() > 1:
+        step = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        first = np.repeat(first, parts) + step * width
+    last = np.append(first[1:], len(least)) - 1
+    # A run is an anchor somewhere if the largest minimum of the windows around it is its own hash.
+    pad = np.full(width - 1, np.iinfo(np.uint64).max, np.uint64)
+    around = ~window_minimum(np.concatenate((pad, ~least, pad)), width)
+    return least[first], first, last, hashes[around == hashes]

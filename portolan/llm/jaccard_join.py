@@ -13,7 +13,8 @@ link is missed and none is guessed:
    node only; then, for entries whose nodes are not connected yet, across what is still apart. A
    large group of near copies therefore needs about one comparison for each member, not for each
    pair, and the components are the same.
-4. Candidates are verified on their whole sets.
+4. Candidates are verified on their whole sets, unless their sizes or 256-byte parity maps already
+   prove that they differ too much: where two maps differ in a bit, the sets differ in a shingle.
 
 Shingles and sets are identified by 64-bit hashes. Texts with fewer than five words are one
 shingle; texts without words are linked with nothing.
@@ -35,6 +36,7 @@ from portolan.llm.tables import documents, map_batches, stored, text_groups
 
 WORDS, PERCENT = 5, 80
 _BUCKETS, _CHUNK = 1 << 22, 1 << 16
+_PARITIES = 2_048
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
 
@@ -54,8 +56,14 @@ def _node(own: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(own.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def _parities(own: np.ndarray) -> bytes:
+    """For each of some thousand buckets, whether it holds an odd number of the set's shingles."""
+    counts = np.bincount((own >> np.uint64(32)).astype(np.int64) % _PARITIES, minlength=_PARITIES)
+    return np.packbits(counts & 1).tobytes()
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's node and set size, then this task's shingle counts in chunks."""
+    """Each document's node, set size and parities, then this task's shingle counts in chunks."""
     counts = np.zeros(_BUCKETS, np.uint32)
     for batch in text_groups(batches):
         sets = [shingles(t or "") for t in batch.column("text").to_pylist()]
@@ -63,14 +71,14 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = len(sets)
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id"), pa.array([_node(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-            pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()),
-        ], names=["doc_id", "node", "n_shingles", "chunk", "counts"])
+            pa.nulls(n, pa.int32()), pa.array([_parities(s) for s in sets], pa.binary()),
+        ], names=["doc_id", "node", "n_shingles", "chunk", "data"])
     small = np.minimum(counts, 65_535).astype(np.uint16).reshape(-1, _CHUNK)
     used = np.flatnonzero(small.any(axis=1))
     yield pa.RecordBatch.from_arrays([
         pa.nulls(len(used), pa.int64()), pa.nulls(len(used), pa.int64()), pa.nulls(len(used), pa.int64()),
         pa.array(used, pa.int32()), pa.array([small[i].tobytes() for i in used], pa.binary()),
-    ], names=["doc_id", "node", "n_shingles", "chunk", "counts"])
+    ], names=["doc_id", "node", "n_shingles", "chunk", "data"])
 
 
 def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,10 +133,24 @@ def _index(batches: Iterator[pa.RecordBatch], frequent: bytes) -> Iterator[pa.Re
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(entries).view(np.int64)), pa.array(nodes)], names=["entry", "node"])
 
 
+def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs that sizes and parities don't rule out. Similar sets share at least
+    ``PERCENT / (100 + PERCENT)`` of both sizes together, so they differ in the rest at most."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(len(batch), -1) for c in ("bits_a", "bits_b"))
+        sizes = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+        differ = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+        yield batch.select(["a", "b"]).filter(pa.array((100 + PERCENT) * differ <= (100 - PERCENT) * sizes))
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_groups(batches):
-        sets = [shingles(t or "").tobytes() for t in batch.column("text").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.binary())], names=["node", "members"])
+        sets = [shingles(t or "") for t in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays([
+            pa.array([_node(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()),
+        ], names=["node", "members"])
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,10 +165,21 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are similar enough."""
+def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) of ``nodes`` whose sets are similar enough."""
+    side = lambda name: nodes.select(*[F.col(c).alias(d) for c, d in (
+        ("node", name), ("n_shingles", f"size_{name}"), ("data", f"bits_{name}"))])
+    fits = 100 * F.least("size_a", "size_b") >= PERCENT * F.greatest("size_a", "size_b")
+    possible = pairs.join(side("a").drop("bits_a"), "a").join(side("b").drop("bits_b"), "b").where(fits).select("a", "b")
+    possible = possible.join(side("a"), "a").join(side("b"), "b")
+    possible = stored(map_batches(possible, lambda b: _possible(b), "a long, b long"), "possible_pairs")
+    needed = possible.select(F.col("a").alias("node")).union(possible.select("b")).distinct()
+    holders = nodes.join(needed, "node").select(F.col("doc_id").alias("holder")).distinct()
+    texts = docs.join(holders, F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi").select("text")
+    sets = map_batches(texts, lambda b: _sets(b), "node long, members binary").join(needed, "node", "left_semi")
+    sets = stored(sets.dropDuplicates(["node"]), "candidate_sets")
     side = lambda name: sets.select(F.col("node").alias(name), F.col("members").alias(f"members_{name}"))
-    return stored(map_batches(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "members_a", "members_b"),
+    return stored(map_batches(possible.join(side("a"), "a").join(side("b"), "b").select("a", "b", "members_a", "members_b"),
                               lambda b: _verify(b), "a long, b long"), "similar_pairs")
 
 
@@ -159,9 +192,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     described = stored(map_batches(
-        docs, lambda b: _describe(b), "doc_id long, node long, n_shingles long, chunk int, counts binary"), "shingle_sets")
-    nodes = described.where("chunk IS NULL").select("doc_id", "node", "n_shingles")
-    totals = map_batches(described.where("chunk IS NOT NULL").select("chunk", "counts").repartition("chunk"),
+        docs, lambda b: _describe(b), "doc_id long, node long, n_shingles long, chunk int, data binary"), "shingle_sets")
+    rows = described.where("chunk IS NULL").select("doc_id", "node", "n_shingles")
+    totals = map_batches(described.where("chunk IS NOT NULL").select("chunk", F.col("data").alias("counts")).repartition("chunk"),
                          lambda b: _add_counts(b), "chunk int, counts binary").collect()  # one table of fixed size
     counts = np.zeros((_BUCKETS // _CHUNK, _CHUNK), np.int64)
     for row in totals:
@@ -172,25 +205,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = entries.groupBy("entry").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
     postings = stored(entries.join(shared, "entry").select("entry", "node", "hub"), "shingle_index")
 
-    sizes = nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-    candidates = sizes.join(postings.select("node").distinct(), "node").where("n_shingles > 0")
-    sets = stored(map_batches(docs.join(candidates.select("doc_id", "node"), "doc_id").dropDuplicates(["node"]).select("node", "text"),
-                              lambda b: _sets(b), "node long, members binary"), "candidate_sets")
-    near = _linked(postings.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), sets)
+    nodes = described.where("chunk IS NULL AND n_shingles > 0").join(postings.select("node").distinct(), "node", "left_semi")
+    nodes = stored(nodes.groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("data").alias("data")), "shingle_nodes")
+    near = _linked(postings.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), nodes, docs)
     found = stored(components(near), "near_components")
 
     # Entries whose nodes are still apart: compare across the components, within the sizes that fit.
-    known = candidates.select("node", "n_shingles").join(found, "node", "left")
+    known = nodes.select("node", "n_shingles").join(found, "node", "left")
     placed = postings.select("entry", "node").join(known, "node").withColumn("component", F.coalesce("component", "node"))
     apart = placed.groupBy("entry").agg((F.min("component") != F.max("component")).alias("apart")).where("apart")
     placed = stored(placed.join(apart.select("entry"), "entry"), "open_entries")
     x, y = (placed.select("entry", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "component", "n_shingles")]) for s in "ab")
     fits = (100 * F.least("n_shingles_a", "n_shingles_b") >= PERCENT * F.greatest("n_shingles_a", "n_shingles_b"))
     pairs = x.join(y, "entry").where((F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b")) & fits)
-    far = _linked(pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct(), sets)
+    far = _linked(pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct(), nodes, docs)
 
     joined = components(near.union(far))
-    owned = nodes.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    owned = rows.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     owned = stored(owned, "near_duplicates")
     least = owned.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
     return owned.join(least, "component", "left").select(

@@ -94,6 +94,13 @@ def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(np.flatnonzero(edge == 1).tolist(), (np.flatnonzero(edge == -1) - 1).tolist()))
 
 
+def _repeats_itself(stretch: Stretch) -> bool:
+    """Whether two windows of a stretch can be equal: what all its windows share must then occur
+    once more."""
+    shared = stretch.text[stretch.windows - 1 : WINDOW]
+    return stretch.text.find(shared, stretch.windows) >= 0
+
+
 def locate_strings(groups: list[list[Stretch]], known: dict) -> list[tuple[Stretch, int, int]]:
     """Windows whose bytes also start earlier, as runs in their stretch."""
     found, different = [], []
@@ -106,7 +113,7 @@ def locate_strings(groups: list[list[Stretch]], known: dict) -> list[tuple[Stret
             else:
                 texts.add(stretch.text)
                 own.append(stretch)
-        if len(own) > 1 or known:
+        if len(own) > 1 or known or _repeats_itself(own[0]):
             different += own
     if not different:
         return found

@@ -30,6 +30,8 @@ def locate_passages(groups: list[list[Stretch]], known: dict) -> list[tuple[Stre
     first: dict[str, int] = known.setdefault("first", {}) if known else {}
     recurring, spelled = set(), []
     for group in groups:
+        if len(group) == 1 and not known:
+            continue
         for stretch in group:
             words = stretch.text.split()
             for word in words:

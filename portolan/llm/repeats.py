@@ -41,14 +41,19 @@ class Unit:
     window: int
     anchor: int
 
+    def anchors(self, text: bytes) -> np.ndarray:
+        """Hashes of the text's anchors at all their places."""
+        data = np.frombuffer(text, np.uint8)
+        return anchors(word_hashes(data)[0] if self.words else byte_values(data), self.window, self.anchor)[3]
+
     def stretches(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Anchor, first and last window, and the bytes from start to end, of each stretch."""
         data = np.frombuffer(text, np.uint8)
         if not self.words:
-            hashes, first, last = anchors(byte_values(data), self.window, self.anchor)
+            hashes, first, last, _ = anchors(byte_values(data), self.window, self.anchor)
             return hashes, first, last, first, last + self.window
         values, starts, ends = word_hashes(data)
-        hashes, first, last = anchors(values, self.window, self.anchor)
+        hashes, first, last, _ = anchors(values, self.window, self.anchor)
         return hashes, first, last, starts[first], ends[last + self.window - 1]
 
 
@@ -64,7 +69,7 @@ class Stretch:
 def _count(batches: Iterator[pa.RecordBatch], unit: Unit) -> Iterator[pa.RecordBatch]:
     """Table places of the anchors, by chunk."""
     for batch in text_groups(batches, 16_000_000):
-        own = [unit.stretches((t or "").encode("utf-8", "replace"))[0] for t in batch.column("text").to_pylist()]
+        own = [unit.anchors((t or "").encode("utf-8", "replace")) for t in batch.column("text").to_pylist()]
         places = np.sort((np.concatenate(own) >> np.uint64(64 - _BITS)).astype(np.uint32))
         chunks = places >> np.uint32(_CHUNK_BITS)
         edges = np.searchsorted(chunks, np.arange((1 << _BITS - _CHUNK_BITS) + 1))
@@ -121,7 +126,7 @@ Compare = Callable[[list[list[Stretch]], dict], list[tuple[Stretch, int, int]]]
 
 def _shard(batches: Iterator[pa.RecordBatch], unit: Unit, compare: Compare) -> Iterator[pa.RecordBatch]:
     def done(groups: list[list[Stretch]], known: dict) -> pa.RecordBatch:
-        found = compare([g for g in groups if len(g) > 1 or known], known)
+        found = compare(groups, known)
         return pa.RecordBatch.from_arrays([
             pa.array([s.doc_id for s, _, _ in found], pa.int64()), pa.array([s.row for s, _, _ in found], pa.int64()),
             pa.array([s.first + a for s, a, _ in found], pa.int64()),
