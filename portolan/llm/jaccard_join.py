@@ -125,11 +125,15 @@ def index_entries(own: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 
 
 def _index(batches: Iterator[pa.RecordBatch], frequent: bytes) -> Iterator[pa.RecordBatch]:
-    often = np.unpackbits(np.frombuffer(frequent, np.uint8)).astype(bool)
+    often, seen = np.unpackbits(np.frombuffer(frequent, np.uint8)).astype(bool), set()
     for batch in text_groups(batches, 1_000_000):
-        sets = [shingles(t or "") for t in batch.column("text").to_pylist()]
-        entries = [index_entries(s, often) for s in sets]
-        nodes = np.repeat(np.array([_node(s) for s in sets], np.int64), [len(e) for e in entries])
+        sets = {_node(s): s for s in (shingles(t or "") for t in batch.column("text").to_pylist())}
+        new = [node for node in sets if node not in seen]
+        if not new:
+            continue
+        seen.update(new)
+        entries = [index_entries(sets[node], often) for node in new]
+        nodes = np.repeat(np.array(new, np.int64), [len(e) for e in entries])
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(entries).view(np.int64)), pa.array(nodes)], names=["entry", "node"])
 
 
@@ -201,7 +205,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         counts[row["chunk"]] += np.frombuffer(row["counts"], np.int64)
     frequent = np.packbits(counts.ravel() > 32 + 2 * counts.mean()).tobytes()
 
-    entries = map_batches(docs, lambda b: _index(b, frequent), "entry long, node long").distinct()
+    # Dealt by entry once; removing copies, counting and joining back all keep to that.
+    entries = map_batches(docs, lambda b: _index(b, frequent), "entry long, node long").repartition("entry").distinct()
     shared = entries.groupBy("entry").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
     postings = stored(entries.join(shared, "entry").select("entry", "node", "hub"), "shingle_index")
 
