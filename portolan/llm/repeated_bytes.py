@@ -22,7 +22,7 @@ from portolan.llm.repeats import Stretch, Unit, covered, repeated_ranges
 from portolan.llm.tables import documents, map_batches, text_groups
 
 WINDOW = 100
-STRINGS = Unit(words=False, window=WINDOW, anchor=24)
+STRINGS = Unit(words=False, window=WINDOW, anchor=44)
 _END = b"\xff"  # occurs in no UTF-8 text
 _PAD = 136
 _LANE = 512
