@@ -74,24 +74,6 @@ def trailing_days(entity: Sequence[str], day_number: str, days: int) -> Window:
     )
 
 
-def _isotonic_fit(values):
-    """Pool-adjacent-violators: the non-decreasing least-squares fit, equal weights."""
-    import numpy as np
-
-    means: list[float] = []
-    sizes: list[int] = []
-    for v in values:
-        means.append(float(v))
-        sizes.append(1)
-        while len(means) > 1 and means[-2] > means[-1]:
-            m2, s2 = means.pop(), sizes.pop()
-            m1, s1 = means.pop(), sizes.pop()
-            s = s1 + s2
-            means.append((m1 * s1 + m2 * s2) / s)
-            sizes.append(s)
-    return np.repeat(np.array(means, dtype="float64"), sizes)
-
-
 def isotonic_fit(df: DataFrame, entity: str, order: str, value: str, fitted: str) -> DataFrame:
     """Add ``fitted``: per entity, the non-decreasing series in ``order`` closest to
     ``value`` in least squares (unique). Rows must have non-NULL ``value``.
@@ -102,9 +84,27 @@ def isotonic_fit(df: DataFrame, entity: str, order: str, value: str, fitted: str
     """
     out_schema = T.StructType(df.schema.fields + [T.StructField(fitted, T.DoubleType(), True)])
 
+    # Defined here so that it travels with the task: workers need no copy of this package.
+    def non_decreasing(values):
+        """Pool-adjacent-violators: the non-decreasing least-squares fit, equal weights."""
+        import numpy as np
+
+        means: list[float] = []
+        sizes: list[int] = []
+        for v in values:
+            means.append(float(v))
+            sizes.append(1)
+            while len(means) > 1 and means[-2] > means[-1]:
+                m2, s2 = means.pop(), sizes.pop()
+                m1, s1 = means.pop(), sizes.pop()
+                s = s1 + s2
+                means.append((m1 * s1 + m2 * s2) / s)
+                sizes.append(s)
+        return np.repeat(np.array(means, dtype="float64"), sizes)
+
     def fit(pdf):
         pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
-        pdf[fitted] = _isotonic_fit(pdf[value].to_numpy())
+        pdf[fitted] = non_decreasing(pdf[value].to_numpy())
         return pdf
 
     return df.groupBy(entity).applyInPandas(fit, schema=out_schema)

@@ -134,7 +134,7 @@ def ingest_contracts(spark: SparkSession, incoming: DataFrame, root: str) -> Dat
     valid = valid.select(*INSTALLMENT_PLAN.fieldNames())
     stored = current_contracts(spark, root)
     if stored is not None:
-        valid = valid.join(stored, INSTALLMENT_PLAN.fieldNames(), "left_anti")
+        valid = valid.subtract(stored)  # equal rows, with NULLs taken as equal
     append_changes(valid, f"{root}/table")
     commit(rejected, f"{root}/quarantine")
     return current_contracts(spark, root)
@@ -164,28 +164,31 @@ def ingest_payments(spark: SparkSession, incoming: DataFrame, plans: DataFrame,
     return read_all(spark, f"{root}/table", PAYMENTS)
 
 
-def ingest_case_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+# Entry points. ``root`` is the folder of the stored table: called again with the same one, a job merges
+# into it; without it, every call starts an empty table in a new folder.
+
+def ingest_case_reports(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load case reports with the declared schema into a fresh current table."""
-    return ingest_reports(spark, load(spark, data_dir, "case_reports"), run_dir(spark, "current_cases"),
+    return ingest_reports(spark, load(spark, data_dir, "case_reports"), root or run_dir(spark, "current_cases"),
                           DEATH_COUNTS, CURRENT_CASES)
 
 
-def ingest_vaccination_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_vaccination_reports(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Type the counters of ``incoming`` and merge them into the current table at ``root``;
     returns the current table."""
-    return ingest_reports(spark, load(spark, data_dir, "vaccination_reports"), run_dir(spark, "current_vaccinations"),
+    return ingest_reports(spark, load(spark, data_dir, "vaccination_reports"), root or run_dir(spark, "current_vaccinations"),
                           VACCINATION_COUNTERS, CURRENT_VACCINATIONS)
 
 
-def ingest_installment_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_installment_contracts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Validate plans, quarantine rejects and upsert the rest by contract key."""
-    return ingest_contracts(spark, load(spark, data_dir, "installment_plan"), run_dir(spark, "contracts"))
+    return ingest_contracts(spark, load(spark, data_dir, "installment_plan"), root or run_dir(spark, "contracts"))
 
 
-def ingest_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_payments_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Validate payments, quarantine rejects and append unseen ``payment_id`` values."""
     return ingest_payments(spark, load(spark, data_dir, "payments"), load(spark, data_dir, "installment_plan"),
-                           run_dir(spark, "payments"))
+                           root or run_dir(spark, "payments"))
 
 
 # --------------------------------------------------------------------------- equivalent SQL

@@ -54,6 +54,11 @@ BUCKETS = ["0", "1", "2", "3", "4+"]
 
 # --------------------------------------------------------------------------- inputs
 
+def _installment_numbers():
+    """0 to ``qu_inst`` - 1; none for a contract without installments."""
+    return F.when(F.col("qu_inst") > 0, F.sequence(F.lit(0), F.col("qu_inst") - 1))
+
+
 def read_plans(spark: SparkSession, data_dir: str, merchant_id: int | None = None,
                contract_number: int | None = None) -> DataFrame:
     """Distinct plan rows, optionally for one contract (filter pushed to the scan)."""
@@ -447,7 +452,7 @@ def cohort_collection_rate(plans: DataFrame, payments: DataFrame) -> DataFrame:
     cohort = plans.select(*KEY, "date_purch", "qu_inst", "inst", F.trunc("date_purch", "month").alias("cohort"))
     due = (
         cohort.select("merchant_id", "cohort", "inst",
-                      F.explode(F.sequence(F.lit(0), F.col("qu_inst") - 1)).alias("k"), "date_purch")
+                      F.explode(_installment_numbers()).alias("k"), "date_purch")
         .filter(F.col("k") >= 0)
         .groupBy("merchant_id", "cohort", F.trunc(F.add_months("date_purch", F.col("k")), "month").alias("month"))
         .agg(F.sum("inst").cast("long").alias("amount_due"))
@@ -611,7 +616,7 @@ def installment_allocation(plans: DataFrame, payments: DataFrame) -> DataFrame:
     inst_rows = (
         terms.join(totals, KEY, "left")
         .select(*KEY, "date_purch", "inst", "__paid",
-                F.explode(F.sequence(F.lit(0), F.col("qu_inst") - 1)).alias("k"))
+                F.explode(_installment_numbers()).alias("k"))
         .filter(F.col("k") >= 0)
     )
     allocated = F.least(

@@ -59,14 +59,14 @@ def read_latest(spark: SparkSession, root: str, schema: T.StructType,
 
 def commit(df: DataFrame, root: str, version: int | None = None) -> DataFrame:
     """Write ``df`` as version ``version`` (default: one past the latest) and return the
-    written version read back. Rewriting an existing version number replaces it, which
-    makes a repeated micro-batch idempotent."""
-    spark = df.sparkSession
+    written version read back. Writing a given version again replaces it, which makes a repeated
+    micro-batch idempotent. Without one, the write fails if another run took the number first."""
+    spark, mode = df.sparkSession, "errorifexists" if version is None else "overwrite"
     if version is None:
         versions = committed_versions(spark, root)
         version = (versions[-1] + 1) if versions else 0
     path = version_path(root, version)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode(mode).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -120,9 +120,9 @@ def read_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame
 
 def append_changes(df: DataFrame, root: str, version: int | None = None) -> int:
     """Write ``df`` (table columns only) as the next delta version; returns its number."""
-    spark = df.sparkSession
+    spark, mode = df.sparkSession, "errorifexists" if version is None else "overwrite"
     version = next_version(spark, root) if version is None else version
-    df.withColumn(SEQUENCE, F.lit(version).cast("long")).write.mode("overwrite").parquet(version_path(root, version))
+    df.withColumn(SEQUENCE, F.lit(version).cast("long")).write.mode(mode).parquet(version_path(root, version))
     return version
 
 

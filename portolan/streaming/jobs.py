@@ -52,7 +52,7 @@ FILES_PER_TRIGGER = 64
 def table_stream(spark: SparkSession, folder: str, table: str, name_filter: str | None = None,
                  files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Stream the Parquet files of ``table`` found under ``folder`` (recursively), oldest
-    first. ``name_filter`` restricts the file names (e.g. ``payments.parquet``)."""
+    first. ``name_filter`` restricts the file names."""
     reader = (
         spark.readStream.schema(SCHEMAS[table])
         .option("maxFilesPerTrigger", files_per_trigger)
@@ -63,6 +63,12 @@ def table_stream(spark: SparkSession, folder: str, table: str, name_filter: str
     return reader.parquet(folder)
 
 
+def dataset_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Stream a table of a data folder, whether it is one file or a folder of part files."""
+    # As a pattern, the path may name either; a plain path to a stream has to be a folder.
+    return table_stream(spark, f"{data_dir}/{table}.parque[t]", table)
+
+
 def _batch_writer(folder: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         commit(batch.withColumn(BATCH, F.lit(batch_id)), folder, version=batch_id)
@@ -279,43 +285,45 @@ def closed_days_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- entry points
+# ``root`` is the folder that holds a job's tables and checkpoint. Called again with the same one,
+# a job goes on where it stopped; without it, every call starts in a new folder.
 
-def stream_case_reports_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_case_reports_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep the current case table (newest ``loaded_at`` per location and day) from a
     stream of published reports; returns the table after the stream is caught up."""
-    stream = table_stream(spark, data_dir, "case_reports", "case_reports.parquet")
-    return upsert_case_stream(spark, stream, run_dir(spark, "stream_cases"))
+    stream = dataset_stream(spark, data_dir, "case_reports")
+    return upsert_case_stream(spark, stream, root or run_dir(spark, "stream_cases"))
 
 
-def stream_vaccination_increments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_vaccination_increments(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Maintain daily increments of the vaccination counters from a stream of counter
     reports that may arrive late and out of order."""
-    stream = table_stream(spark, data_dir, "vaccination_reports", "vaccination_reports.parquet")
-    return vaccination_increment_stream(spark, stream, run_dir(spark, "stream_vaccinations"))
+    stream = dataset_stream(spark, data_dir, "vaccination_reports")
+    return vaccination_increment_stream(spark, stream, root or run_dir(spark, "stream_vaccinations"))
 
 
-def stream_payments_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_payments_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Ingest payments in arrival order with the batch rules: each ``payment_id`` once
     (state store), orphans and missing amounts to quarantine, valid rows appended."""
-    stream = table_stream(spark, data_dir, "payments", "payments.parquet")
+    stream = dataset_stream(spark, data_dir, "payments")
     plans = load(spark, data_dir, "installment_plan")
-    return payments_ingest_stream(spark, stream, plans, run_dir(spark, "stream_payments"))
+    return payments_ingest_stream(spark, stream, plans, root or run_dir(spark, "stream_payments"))
 
 
-def stream_contract_paid(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_contract_paid(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Paid-to-date per contract kept current as payments stream in."""
-    stream = table_stream(spark, data_dir, "payments", "payments.parquet")
+    stream = dataset_stream(spark, data_dir, "payments")
     plans = load(spark, data_dir, "installment_plan")
-    return contract_paid_stream(spark, stream, plans, run_dir(spark, "stream_contract_paid"))
+    return contract_paid_stream(spark, stream, plans, root or run_dir(spark, "stream_contract_paid"))
 
 
-def stream_daily_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_payment_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Collected amounts per merchant and payment day. A payment counts only if it arrived
     before the day's closing time (midnight starting the eighth day after it); later
     arrivals are ignored. A day is published once the stream's arrival clock has passed
     its closing time."""
-    stream = table_stream(spark, data_dir, "payments", "payments.parquet")
-    return daily_payment_totals_stream(spark, stream, run_dir(spark, "stream_daily_totals"))
+    stream = dataset_stream(spark, data_dir, "payments")
+    return daily_payment_totals_stream(spark, stream, root or run_dir(spark, "stream_daily_totals"))
 
 
 def batches_written(spark: SparkSession, folder: str) -> list[int]:
