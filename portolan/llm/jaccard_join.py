@@ -37,6 +37,7 @@ from portolan.llm.tables import documents, map_batches, stored, text_groups
 WORDS, PERCENT = 5, 80
 _BUCKETS, _CHUNK = 1 << 22, 1 << 16
 _PARITIES = 2_048
+_PLACES = 1 << 21
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
 
@@ -149,8 +150,10 @@ def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array((100 + PERCENT) * differ <= (100 - PERCENT) * sizes))
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_groups(batches):
+def _sets(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Whole sets of the texts whose ``place`` is marked in ``wanted``."""
+    chosen = (b.filter(pa.array(wanted[b.column("place").to_numpy()])) for b in batches)
+    for batch in text_groups(b for b in chosen if len(b)):
         sets = [shingles(t or "") for t in batch.column("text").to_pylist()]
         yield pa.RecordBatch.from_arrays([
             pa.array([_node(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()),
@@ -178,9 +181,17 @@ def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     possible = possible.join(side("a"), "a").join(side("b"), "b")
     possible = stored(map_batches(possible, lambda b: _possible(b), "a long, b long"), "possible_pairs")
     needed = possible.select(F.col("a").alias("node")).union(possible.select("b")).distinct()
-    holders = nodes.join(needed, "node").select(F.col("doc_id").alias("holder")).distinct()
-    texts = docs.join(holders, F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi").select("text")
-    sets = map_batches(texts, lambda b: _sets(b), "node long, members binary").join(needed, "node", "left_semi")
+    # Few texts are needed again. Marks in a table of fixed size find them where they are read, so
+    # texts are never shuffled; a text marked by chance is dropped by the join behind.
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(_PLACES))
+    marks = nodes.join(needed, "node").select(place.alias("place")).distinct().select(
+        F.floor(F.col("place") / 32).alias("word"), F.shiftleft(F.lit(1).cast("long"), (F.col("place") % 32).cast("int")).alias("bit"))
+    wanted = np.zeros((_PLACES // 32, 32), bool)
+    for row in marks.groupBy("word").agg(F.bit_or("bit").alias("bits")).collect():
+        wanted[row["word"]] = [row["bits"] >> i & 1 for i in range(32)]
+    wanted = wanted.ravel()
+    sets = map_batches(docs.select("text", place.alias("place")), lambda b: _sets(b, wanted), "node long, members binary")
+    sets = sets.join(needed, "node", "left_semi")
     sets = stored(sets.dropDuplicates(["node"]), "candidate_sets")
     side = lambda name: sets.select(F.col("node").alias(name), F.col("members").alias(f"members_{name}"))
     return stored(map_batches(possible.join(side("a"), "a").join(side("b"), "b").select("a", "b", "members_a", "members_b"),

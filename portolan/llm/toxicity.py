@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from portolan.llm.tables import documents, map_batches, text_groups
+from portolan.llm.tables import documents, map_batches, stored, text_groups
 from portolan.sources import load
 
 # Words of each class, before any learning.
@@ -211,7 +211,7 @@ def learn_terms(labelled: DataFrame, sample: int = SAMPLE) -> dict[str, float]:
     limit = F.lit(0)
     for label, size in sizes.items():
         limit = F.when(F.col("toxic") == label, math.ceil(buckets * min(1.0, sample / size))).otherwise(limit)
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(buckets)) < limit)
+    chosen = stored(labelled.where(F.pmod(F.xxhash64("text"), F.lit(buckets)) < limit), "toxicity_sample")
     counts = map_batches(chosen, lambda batches: _terms(batches), "term string, toxic long, clean long")
     n = {label: max(1, min(size, sample)) for label, size in sizes.items()}
     n_toxic, n_clean = n.get(1, 1), n.get(0, 1)
