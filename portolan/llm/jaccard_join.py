@@ -184,8 +184,8 @@ def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     # Few texts are needed again. Marks in a table of fixed size find them where they are read, so
     # texts are never shuffled; a text marked by chance is dropped by the join behind.
     place = F.pmod(F.xxhash64("doc_id"), F.lit(_PLACES))
-    marks = nodes.join(needed, "node").select(place.alias("place")).distinct().select(
-        F.floor(F.col("place") / 32).alias("word"), F.shiftleft(F.lit(1).cast("long"), (F.col("place") % 32).cast("int")).alias("bit"))
+    marks = nodes.join(needed, "node").select(place.alias("place")).distinct().selectExpr(
+        "place DIV 32 AS word", "shiftleft(1L, CAST(place % 32 AS INT)) AS bit")
     wanted = np.zeros((_PLACES // 32, 32), bool)
     for row in marks.groupBy("word").agg(F.bit_or("bit").alias("bits")).collect():
         wanted[row["word"]] = [row["bits"] >> i & 1 for i in range(32)]
