@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portolan.llm.hashing import anchors, byte_values, word_hashes
+from portolan.llm.hashing import anchors, byte_values, scramble, word_hashes
 from portolan.llm.tables import map_batches, stored, text_groups
 
 _BITS, _CHUNK_BITS = 28, 22
@@ -66,11 +66,17 @@ class Stretch:
     text: bytes
 
 
+def _places(hashes: np.ndarray) -> np.ndarray:
+    """Table places of anchors. Anchors are smallest hashes, so their own leading bits are mostly zero
+    and would crowd into a small part of the table."""
+    return (scramble(hashes) >> np.uint64(64 - _BITS)).astype(np.uint32)
+
+
 def _count(batches: Iterator[pa.RecordBatch], unit: Unit) -> Iterator[pa.RecordBatch]:
     """Table places of the anchors, by chunk."""
     for batch in text_groups(batches, 16_000_000):
         own = [unit.anchors((t or "").encode("utf-8", "replace")) for t in batch.column("text").to_pylist()]
-        places = np.sort((np.concatenate(own) >> np.uint64(64 - _BITS)).astype(np.uint32))
+        places = np.sort(_places(np.concatenate(own)))
         chunks = places >> np.uint32(_CHUNK_BITS)
         edges = np.searchsorted(chunks, np.arange((1 << _BITS - _CHUNK_BITS) + 1))
         rows = [i for i in range(len(edges) - 1) if edges[i] < edges[i + 1]]
@@ -103,7 +109,7 @@ def _send(batches: Iterator[pa.RecordBatch], unit: Unit, table: np.ndarray) -> I
         for doc_id, row, text in zip(*(batch.column(c).to_pylist() for c in ("place", "row", "text"))):
             text = (text or "").encode("utf-8", "replace")
             hashes, first, last, start, end = unit.stretches(text)
-            places = (hashes >> np.uint64(64 - _BITS)).astype(np.int64)
+            places = _places(hashes).astype(np.int64)
             keep = np.flatnonzero(table[places >> 3] >> (7 - (places & 7)) & 1)
             if len(keep):
                 columns[0].append(hashes[keep].view(np.int64))
