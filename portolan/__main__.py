@@ -2,7 +2,8 @@
 
     spark-submit -m portolan installments.arrears_aging_report /data/latest --output /out/aging
     python -m portolan timeseries.ts_coverage /data/latest --show 20
-    python -m portolan installments.contract_balance_report /data/latest --as-of 2020-04-30
+    python -m portolan installments.loan_schedule_report /data/latest --merchant-id 11 --contract-number 42
+    python -m portolan timeseries.ts_fatality_rate /data/latest --locations World Europe
 
 The job is ``<module>.<function>`` from ``portolan.plans`` (or ``streaming.jobs.<function>``
 for the streams); it receives the session and the data folder. With ``--output`` the
@@ -38,14 +39,18 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--as-of", type=dt.date.fromisoformat, help="report date (yyyy-mm-dd) for jobs that take one")
+    parser.add_argument("--merchant-id", type=int, help="merchant, for jobs that can report on one contract")
+    parser.add_argument("--contract-number", type=int, help="contract of that merchant")
+    parser.add_argument("--locations", nargs="+", help="locations, for jobs that report on chosen ones")
+    parser.add_argument("--column", help="column to count or fill, for jobs that take one")
     args = parser.parse_args(argv)
 
     job = resolve(args.job)
-    options = {}
-    if args.as_of is not None:
-        if "as_of" not in inspect.signature(job).parameters:
-            raise SystemExit(f"{args.job} takes no report date")
-        options["as_of"] = args.as_of
+    names = ("as_of", "merchant_id", "contract_number", "locations", "column")
+    options = {name: getattr(args, name) for name in names if getattr(args, name) is not None}
+    for name in options:
+        if name not in inspect.signature(job).parameters:
+            raise SystemExit(f"{args.job} takes no --{name.replace('_', '-')}")
     spark = SparkSession.builder.appName(f"portolan {args.job}").getOrCreate()
     result = job(spark, args.data_dir, **options)
     if args.output:

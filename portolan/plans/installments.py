@@ -711,7 +711,8 @@ def month_end_book(plans: DataFrame, payments: DataFrame, first_month_end: _dt.d
     )
 
 
-def _bucket_floor_zero(missed: Column) -> Column:
+def arrears_bucket(missed: Column) -> Column:
+    """Bucket of a number of missed installments; being ahead counts as none missed."""
     return F.when(missed >= 4, F.lit("4+")).when(missed <= 0, F.lit("0")).otherwise(missed.cast("string"))
 
 
@@ -722,7 +723,7 @@ def aging_history(plans: DataFrame, payments: DataFrame,
     payments dated by that month end."""
     book = month_end_book(plans, payments, first_month_end, last_month_end)
     return (
-        book.withColumn("bucket", _bucket_floor_zero(F.col("missed")))
+        book.withColumn("bucket", arrears_bucket(F.col("missed")))
         .groupBy("month_end", "bucket")
         .agg(F.count(F.lit(1)).alias("contracts"), F.sum("debt").cast("long").alias("total_debt"))
     )
@@ -734,7 +735,7 @@ def roll_rates(plans: DataFrame, payments: DataFrame,
     """Movements between arrears buckets from one month end to the next."""
     prior_first = _dt.date(first_month_end.year, first_month_end.month, 1) - _dt.timedelta(days=1)
     book = month_end_book(plans, payments, prior_first, last_month_end).withColumn(
-        "bucket", _bucket_floor_zero(F.col("missed"))
+        "bucket", arrears_bucket(F.col("missed"))
     )
     w = Window.partitionBy(*KEY).orderBy("month_end")
     moved = (
@@ -875,21 +876,25 @@ def contract_balance_report(spark: SparkSession, data_dir: str, as_of: _dt.date
     return balance(*_sources(spark, data_dir, merchant_id, contract_number), as_of)
 
 
-def loan_horizon_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    # The horizon needs only the latest payment date, which copies do not change.
+def loan_horizon_report(spark: SparkSession, data_dir: str, merchant_id: int | None = None,
+                        contract_number: int | None = None) -> DataFrame:
     """Per contract: first installment day, ``last_due``, and the schedule's end date, the
     later of ``last_due`` and the latest payment (NULL payment dates ignored)."""
-    return horizon(read_plans(spark, data_dir), load(spark, data_dir, "payments"))
+    # Only the latest payment date is needed, which copies do not change.
+    payments = _only_contract(load(spark, data_dir, "payments"), merchant_id, contract_number)
+    return horizon(read_plans(spark, data_dir, merchant_id, contract_number), payments)
 
 
-def loan_schedule_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_schedule_report(spark: SparkSession, data_dir: str, merchant_id: int | None = None,
+                         contract_number: int | None = None) -> DataFrame:
     """Monthly schedule from purchase to the later of ``last_due`` and the last payment."""
-    plans = read_plans(spark, data_dir)
-    return schedule(plans, load(spark, data_dir, "payments"))
+    payments = _only_contract(load(spark, data_dir, "payments"), merchant_id, contract_number)
+    return schedule(read_plans(spark, data_dir, merchant_id, contract_number), payments)
 
 
-def loan_contract_arrears_report(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return contract_arrears(*_sources(spark, data_dir), as_of)
+def loan_contract_arrears_report(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF,
+                                 merchant_id: int | None = None, contract_number: int | None = None) -> DataFrame:
+    return contract_arrears(*_sources(spark, data_dir, merchant_id, contract_number), as_of)
 
 
 def loan_paid_months_report(spark: SparkSession, data_dir: str) -> DataFrame:

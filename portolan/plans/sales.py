@@ -296,15 +296,16 @@ def clean_fill_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_candidates(_sales(spark, data_dir))
 
 
-def clean_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_value_counts(spark: SparkSession, data_dir: str, column: str = "sold_as_vacant") -> DataFrame:
     """Frequency of each stored value, rarest first; the NULL group counts 0."""
-    return value_counts(_sales(spark, data_dir))
+    return value_counts(_sales(spark, data_dir), column)
 
 
-def clean_fill_from_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill NULL ``col`` from the row of the same ``key`` with the lowest ``id_col`` among
+def clean_fill_from_peers(spark: SparkSession, data_dir: str, key: str = "parcel_id", id_column: str = "unique_id",
+                          column: str = "property_address") -> DataFrame:
+    """Fill NULL ``column`` from the row of the same ``key`` with the lowest ``id_column`` among
     those that have a value. Rows keep their count; a NULL key never fills."""
-    return fill_from_peers(_sales(spark, data_dir), "parcel_id", "unique_id", "property_address")
+    return fill_from_peers(_sales(spark, data_dir), key, id_column, column)
 
 
 def clean_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -367,7 +368,7 @@ _SALES_COLS = (
     "bedrooms, full_bath, half_bath"
 )
 
-_DEDUP = """reps AS (SELECT * FROM property_sales QUALIFY row_number() OVER (
+DISTINCT_SALES_SQL = """reps AS (SELECT * FROM property_sales QUALIFY row_number() OVER (
   PARTITION BY parcel_id, property_address, sale_price, sale_date, legal_reference ORDER BY unique_id) = 1)"""
 
 
@@ -397,15 +398,15 @@ FILL_FROM_PEERS_SQL = f"""WITH f AS (SELECT parcel_id, arg_min(property_address,
 SELECT {_SALES_COLS.replace('property_address,', 'CASE WHEN s.parcel_id IS NOT NULL THEN COALESCE(s.property_address, f.fill) END AS property_address,').replace('unique_id, parcel_id', 's.unique_id, s.parcel_id')}
 FROM property_sales s LEFT JOIN f ON s.parcel_id = f.parcel_id"""
 
-DEDUPLICATE_SQL = f"WITH {_DEDUP} SELECT {_SALES_COLS} FROM reps"
+DEDUPLICATE_SQL = f"WITH {DISTINCT_SALES_SQL} SELECT {_SALES_COLS} FROM reps"
 
-PARCEL_HISTORY_SQL = f"""WITH {_DEDUP}
+PARCEL_HISTORY_SQL = f"""WITH {DISTINCT_SALES_SQL}
 SELECT unique_id, parcel_id, sale_date, sale_price,
   CAST(row_number() OVER w AS INTEGER) AS sale_seq, lag(sale_price) OVER w AS previous_price,
   CAST(CAST(sale_date AS DATE) - CAST(lag(sale_date) OVER w AS DATE) AS INTEGER) AS days_since_previous
 FROM reps WHERE parcel_id IS NOT NULL WINDOW w AS (PARTITION BY parcel_id ORDER BY sale_date, unique_id)"""
 
-CITY_YEAR_SUMMARY_SQL = f"""WITH {_DEDUP}
+CITY_YEAR_SUMMARY_SQL = f"""WITH {DISTINCT_SALES_SQL}
 SELECT upper(trim(substr(property_address, instr(property_address, ',') + 1))) AS city,
   CAST(year(sale_date) AS INTEGER) AS sale_year, COUNT(*) AS sales, COUNT(sale_price) AS priced_sales,
   CAST(SUM(sale_price) AS BIGINT) AS total_price, AVG(sale_price) AS avg_price, MAX(sale_price) AS max_price
@@ -423,7 +424,7 @@ OWNER_ELSEWHERE_SQL = """WITH c AS (
   FROM property_sales)
 SELECT * FROM c WHERE property_city IS NOT NULL AND owner_city IS NOT NULL AND lower(property_city) <> lower(owner_city)"""
 
-VACANT_SHARE_SQL = f"""WITH {_DEDUP},
+VACANT_SHARE_SQL = f"""WITH {DISTINCT_SALES_SQL},
 g AS (SELECT land_use, CAST(year(sale_date) AS INTEGER) AS sale_year, COUNT(*) AS sales, COUNT(sold_as_vacant) AS flagged,
   CAST(SUM(CASE WHEN lower(trim(sold_as_vacant)) IN ('y', 'yes') THEN 1 ELSE 0 END) AS BIGINT) AS vacant_sales
   FROM reps GROUP BY ALL)

@@ -236,6 +236,18 @@ def rolling_average(cases: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
+def reproduction_number(cases: DataFrame) -> DataFrame:
+    """New cases of the trailing seven days over those of the seven days that ended four days earlier,
+    per detail location and day. Days without a report count as 0; NULL where the earlier sum is not
+    positive or corrections make the later one negative."""
+    rows = detail(current(cases)).withColumn("__day", F.unix_date(F.col("date").cast("date")))
+    w = Window.partitionBy("location").orderBy("__day")
+    sums = {name: F.coalesce(F.sum("new_cases").over(w.rangeBetween(*days)), F.lit(0.0))
+            for name, days in (("cases_7day", (-6, 0)), ("previous_7day", (-10, -4)))}
+    ratio = F.when((F.col("previous_7day") > 0) & (F.col("cases_7day") >= 0), F.col("cases_7day") / F.col("previous_7day"))
+    return rows.withColumns(sums).select("location", "date", *sums, ratio.alias("reproduction_number"))
+
+
 def weekly_totals(cases: DataFrame) -> DataFrame:
     """Weekly (Monday-start) new cases and deaths per location, roll-ups included."""
     rows = typed_cases(current(cases))
@@ -468,9 +480,9 @@ def ts_detail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return detail_rows(load(spark, data_dir, "case_reports"))
 
 
-def ts_fatality_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def ts_fatality_rate(spark: SparkSession, data_dir: str, locations: Sequence[str] = DEFAULT_LOCATIONS) -> DataFrame:
     """Deaths as a percentage of cases per day for the listed locations."""
-    return fatality_rate(load(spark, data_dir, "case_reports"))
+    return fatality_rate(load(spark, data_dir, "case_reports"), locations)
 
 
 def ts_infection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -509,10 +521,10 @@ def ts_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage(load(spark, data_dir, "vaccination_reports"), load(spark, data_dir, "case_reports"))
 
 
-def ts_delta_selected(spark: SparkSession, data_dir: str) -> DataFrame:
+def ts_delta_selected(spark: SparkSession, data_dir: str, locations: Sequence[str] | None = DEFAULT_LOCATIONS) -> DataFrame:
     """Each counter's increments per reported day for the listed locations (every detail
     location when ``locations`` is None), one row per (counter, location, date)."""
-    return delta_selected(load(spark, data_dir, "vaccination_reports"))
+    return delta_selected(load(spark, data_dir, "vaccination_reports"), locations)
 
 
 def ts_cumulative_delta(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -525,6 +537,11 @@ def ts_rolling_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_average(load(spark, data_dir, "case_reports"))
 
 
+def ts_reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day reproduction number per detail location and day."""
+    return reproduction_number(load(spark, data_dir, "case_reports"))
+
+
 def ts_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly (Monday-start) new cases and deaths per location, roll-ups included."""
     return weekly_totals(load(spark, data_dir, "case_reports"))
@@ -705,6 +722,13 @@ SELECT location, date,
   CAST(COUNT(*) OVER w AS INTEGER) AS days_in_window
 FROM d WINDOW w AS (PARTITION BY location ORDER BY date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"""
 
+REPRODUCTION_NUMBER_SQL = f"""WITH {_CUR},
+d AS (SELECT location, date,
+  coalesce(SUM(new_cases) OVER (w RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW), 0) AS cases_7day,
+  coalesce(SUM(new_cases) OVER (w RANGE BETWEEN INTERVAL 10 DAYS PRECEDING AND INTERVAL 4 DAYS PRECEDING), 0) AS previous_7day
+  FROM cur WHERE continent IS NOT NULL WINDOW w AS (PARTITION BY location ORDER BY date))
+SELECT *, CASE WHEN previous_7day > 0 AND cases_7day >= 0 THEN cases_7day / previous_7day END AS reproduction_number FROM d"""
+
 WEEKLY_TOTALS_SQL = f"""WITH {_CUR}
 SELECT location, CAST(date_trunc('week', date) AS DATE) AS week_start, SUM(new_cases) AS new_cases,
   CAST(SUM({_int_sql('new_deaths')}) AS BIGINT) AS new_deaths, CAST(COUNT(*) AS INTEGER) AS reported_days,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from portolan.plans import installments as inst
+from portolan.plans import provisions
 from tests.compare import assert_same
 from tests.conftest import duck_for
 
@@ -32,6 +33,7 @@ CASES = [
     (inst.loan_aging_history_report, inst.AGING_HISTORY_SQL),
     (inst.loan_roll_rates_report, inst.ROLL_RATES_SQL),
     (inst.loan_vintage_curves_report, inst.VINTAGE_CURVES_SQL),
+    (provisions.loan_loss_provision_report, provisions.LOSS_PROVISION_SQL),
     (inst.loan_early_payoff_report, inst.EARLY_PAYOFF_SQL),
     (inst.loan_installment_allocation_report, inst.INSTALLMENT_ALLOCATION_SQL),
 ]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from portolan.plans import sales
+from portolan.plans import sales, valuation
 from tests.compare import assert_same
 from tests.conftest import duck_for
 
@@ -17,6 +17,7 @@ CASES = [
     (sales.sales_city_year_summary, sales.CITY_YEAR_SUMMARY_SQL),
     (sales.sales_duplicate_groups, sales.DUPLICATE_GROUPS_SQL),
     (sales.sales_owner_elsewhere, sales.OWNER_ELSEWHERE_SQL),
+    (valuation.sales_assessment_ratios, valuation.ASSESSMENT_RATIOS_SQL),
     (sales.sales_vacant_share, sales.VACANT_SHARE_SQL),
     (sales.sales_address_parts, sales.ADDRESS_PARTS_SQL),
     (sales.housing_cleanup_job, sales.HOUSING_CLEANUP_SQL),

@@ -23,6 +23,7 @@ CASES = [
     (ts.ts_cumulative_delta, ts.CUMULATIVE_DELTA_SQL),
     (ts.vaccination_dynamics_job, ts.VACCINATION_INCREMENTS_SQL),
     (ts.ts_rolling_average, ts.ROLLING_AVERAGE_SQL),
+    (ts.ts_reproduction_number, ts.REPRODUCTION_NUMBER_SQL),
     (ts.ts_weekly_totals, ts.WEEKLY_TOTALS_SQL),
     (ts.ts_continent_daily, ts.CONTINENT_DAILY_SQL),
     (ts.ts_rollup_consistency, ts.ROLLUP_CONSISTENCY_SQL),
