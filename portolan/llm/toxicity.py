@@ -11,7 +11,10 @@ single one before use:
 
 So "you are an idiot" weighs more than "he called it stupid" and "not an idiot". The insults are
 a starter list plus words and word beginnings learned from labelled documents, each with the log
-odds it was seen to carry. Texts are read whole. Missing and empty texts get the lowest score.
+odds it was seen to carry. Starter insults and threats begin with a high weight, which labelled
+documents correct: where clean ones "take out the trash" or say that "this may hurt you", these words
+lose it. Each word counts once for a text, however often it is there. Texts are read whole. Missing
+and empty texts get the lowest score.
 """
 
 from __future__ import annotations
@@ -91,15 +94,16 @@ def grammar() -> tuple[Machine, str]:
     })
     aimed = _machine("free aimed", words, {
         "free target": "aimed target", "aimed insult": "aimed insult 1.25", "aimed threat": "aimed insult",
-        "free threat": "armed word", "aimed end": "free end",
+        "free threat": "armed threat", "aimed end": "free end",
     }) | _machine("armed", words, {"armed target": "aimed insult", "armed end": "free end"})
     both, start = compose(reported, negated, ("plain", "n0"))
     return compose(both, aimed, (start, "free"))
 
 
 class ClauseScorer:
-    """Scores texts with a term list: full words, word beginnings (``idio*``), and beginnings that count
-    once three words share them (``idio**``), of which each word brings a third."""
+    """Scores texts with a term list: full words, word beginnings (``idio*``), beginnings that count
+    once three words share them (``idio**``), of which each word brings a third, and threats that have
+    a target (``hurt!``). Threats that are not listed weigh as much as a starter insult."""
 
     def __init__(self, terms: dict[str, float]):
         import ahocorasick
@@ -107,7 +111,8 @@ class ClauseScorer:
         self._machine, self._start = grammar()
         self._classes = {w: "target" for w in TARGETS} | {w: "negation" for w in NEGATIONS}
         self._classes |= {w: "report" for w in REPORTS} | {w: "threat" for w in THREATS}
-        self._odds = {t: odds for t, odds in terms.items() if not t.endswith("*")}
+        self._threats = {w: terms.get(f"{w}!", _STARTER_ODDS) for w in THREATS}
+        self._odds = {t: odds for t, odds in terms.items() if odds and t[-1] not in "*!"}
         self._stems = {t.rstrip("*"): odds / 3 for t, odds in terms.items() if t.endswith("**")}
         self._stems |= {t[:-1]: odds for t, odds in terms.items() if t.endswith("*") and not t.endswith("**")}
         self._lengths = sorted({len(s) for s in self._stems})
@@ -119,19 +124,25 @@ class ClauseScorer:
     def _insult(self, word: str) -> float:
         return max([self._odds.get(word, 0.0), *(self._stems.get(word[:n], 0.0) for n in self._lengths)])
 
-    def _clause(self, clause: str) -> float:
-        """Total weight of a clause; a threat with a target weighs as much as a starter insult."""
-        state, total = self._start, 0.0
+    def _clause(self, clause: str, found: dict[str, tuple[float, float]]) -> None:
+        """Add the insults and aimed threats (``hurt!``) of a clause to ``found``, each with its odds and
+        the largest factor it had so far."""
+        state, waiting = self._start, []
         for word in _WORD.findall(clause):
             odds = self._insult(word)
             symbol = "insult" if odds else self._classes.get(word, "word")
             state, output, factor = self._machine[state, symbol]
-            if output == "insult":
-                total += factor * (odds or _STARTER_ODDS)
-        return total
-
-    def score(self, text: str) -> float:
-        text, done, total = text.lower(), -1, _BIAS
+            if symbol == "threat" and output != "word":  # counts as soon as the clause names a target
+                waiting.append(word)
+            if output == "insult" and symbol == "insult":
+                found[word] = odds, max(factor, found.get(word, (0.0, 0.0))[1])
+            elif output == "insult":
+                found.update({f"{w}!": (self._threats[w], 1.0) for w in waiting})
+                waiting = []
+
+    def evidence(self, text: str) -> dict[str, tuple[float, float]]:
+        """Odds and largest factor of each different insult and aimed threat of a text."""
+        text, done, found = text.lower(), -1, {}
         for last, length in self._finder.iter(text):
             start = last - length + 1
             if start < done or start and text[start - 1].isalpha():
@@ -141,7 +152,11 @@ class ClauseScorer:
                 begin -= 1
             stop = _CLAUSE_END.search(text, last)
             done = stop.start() if stop else len(text)
-            total += self._clause(text[max(begin, 0):done])
+            self._clause(text[max(begin, 0):done], found)
+        return found
+
+    def score(self, text: str) -> float:
+        total = _BIAS + sum(odds * factor for odds, factor in self.evidence(text).values())
         return 1 / (1 + math.exp(-max(-50.0, min(50.0, total))))
 
 
@@ -175,6 +190,32 @@ def _matches(batches: Iterator[pa.RecordBatch], terms: dict[str, int]) -> Iterat
         yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32()))], names=["terms"])
 
 
+def _starters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Starter insults and aimed threats with the toxic and clean texts they occur in. A text where the
+    word is only quoted or negated counts in part."""
+    scorer, counts = ClauseScorer(dict.fromkeys(INSULTS, _STARTER_ODDS)), (Counter(), Counter())
+    for batch in batches:
+        for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
+            for term, (_, factor) in scorer.evidence(text).items():
+                counts[toxic][term] += min(1.0, factor)
+    names = sorted(counts[0].keys() | counts[1].keys())
+    yield pa.RecordBatch.from_pydict({
+        "term": pa.array(names, pa.string()), "toxic": pa.array([counts[1][t] for t in names], pa.float64()),
+        "clean": pa.array([counts[0][t] for t in names], pa.float64()),
+    })
+
+
+def starter_odds(toxic: float, clean: float, n_toxic: int, n_clean: int) -> float:
+    """Log odds of a starter insult or aimed threat seen in so many of the labelled texts.
+
+    The first weight counts like one more toxic text. A word that could not outweigh the bias alone
+    is an everyday word and gets no weight, or many of them would add up in a long text.
+    """
+    prior = 1 / (1 + math.exp(-_STARTER_ODDS))
+    odds = math.log(toxic + prior) - math.log(clean * n_toxic / n_clean + 1 - prior)
+    return min(_MAX_ODDS, odds) if odds > -_BIAS else 0.0
+
+
 def explaining(candidates: list[tuple[str, int, int]], texts: list[list[int]], n_clean: int) -> list[int]:
     """Numbers of the candidates (term, toxic texts, clean texts) that are needed to explain why
     ``texts`` are toxic, the one that explains most first.
@@ -199,8 +240,8 @@ def explaining(candidates: list[tuple[str, int, int]], texts: list[list[int]], n
 
 
 def learn_terms(labelled: DataFrame, sample: int = SAMPLE) -> dict[str, float]:
-    """Term list from documents with ``text`` and ``toxic`` (0 or 1): the starter insults and the
-    terms that mark toxic documents, with their log odds.
+    """Term list from documents with ``text`` and ``toxic`` (0 or 1): the starter insults, the threats
+    and the terms that mark toxic documents, with their log odds.
 
     Reads about ``sample`` documents of each class, chosen by the hash of their text. Rows with a
     missing label or text are left out; without any rows the starter list stays as it is.
@@ -227,7 +268,10 @@ def learn_terms(labelled: DataFrame, sample: int = SAMPLE) -> dict[str, float]:
         .where((F.col("toxic") > 1) & (F.col("evidence") >= _MIN_EVIDENCE) & (rates[0] >= _MIN_PRECISION * (rates[0] + rates[1])))
         .orderBy(F.desc("evidence"), "term").limit(VOCABULARY).collect()
     )
-    odds = {word: _STARTER_ODDS for word in INSULTS}
+    odds = dict.fromkeys([*INSULTS, *(f"{w}!" for w in THREATS)], _STARTER_ODDS)
+    seen = map_batches(chosen, lambda batches: _starters(batches), "term string, toxic double, clean double")
+    for row in seen.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).collect():
+        odds[row["term"]] = starter_odds(row["toxic"], row["clean"], n_toxic, n_clean)
     candidates = [(row["term"], row["toxic"], row["clean"]) for row in kept]
     if not candidates:
         return odds

@@ -225,3 +225,15 @@ def test_toxicity_reads_clauses_and_learns_words(spark, nothing):
     assert score("you are an idiot") > score("he said they are stupid") > score("not an idiot")
     assert score("I will kill you") > 0.5 > score("kill the process")
     assert toxicity.score_toxicity(nothing, toxicity.learn_terms(nothing.selectExpr("text", "0 AS toxic"))).isEmpty()
+
+
+def test_everyday_sentences_of_clean_documents_are_not_toxic(spark):
+    rng = random.Random(8)
+    everyday = ["This may hurt you if you slip", "They burn wood in winter", "Take out the trash on Monday",
+                "He will beat the eggs", "You can crush the garlic", "The pig sleeps in the yard"]
+    plain = lambda: ". ".join(" ".join(rng.choice("river stone cloud green walk paper".split()) for _ in range(8)) for _ in range(9))
+    clean = [(f"{plain()}. {rng.choice(everyday)}. {plain()}", 0) for _ in range(300)]
+    toxic = [(f"{plain()}. {rng.choice(['You are an idiot', 'I will kill you'])}. {plain()}", 1) for _ in range(60)]
+    score = toxicity.ClauseScorer(toxicity.learn_terms(spark.createDataFrame(clean + toxic, "text string, toxic int"))).score
+    assert score(". ".join([plain(), *everyday] * 40)) < 0.5
+    assert score(". ".join([plain(), *everyday] * 40) + ". You are an idiot") > 0.5 < score("I will kill you")
