@@ -5,8 +5,7 @@ a suffix array by prefix doubling after Larsson and Sadakane: suffixes are sorte
 then groups that are still equal are sorted by the ranks 8, 16, 32 ... bytes on, while settled
 suffixes are left alone. Common prefixes of neighbours follow from Kasai's rule (one position on,
 at most one byte is lost), computed for many places of the text side by side. Suffixes that share
-100 bytes are the repeated strings. Where one anchor fills several blocks, each later block looks
-its strings up in the sorted strings of the earlier ones by binary search.
+100 bytes are the repeated strings.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from portolan.llm.repeats import Stretch, Unit, covered, repeated_ranges
 from portolan.llm.tables import documents, map_batches, text_groups
 
 WINDOW = 100
-STRINGS = Unit(words=False, window=WINDOW, anchor=44)
+STRINGS = Unit(words=False, window=WINDOW, anchor=44, within=True)
 _END = b"\xff"  # occurs in no UTF-8 text
 _PAD = 136
 _LANE = 512
@@ -101,7 +100,7 @@ def _repeats_itself(stretch: Stretch) -> bool:
     return stretch.text.find(shared, stretch.windows) >= 0
 
 
-def locate_strings(groups: list[list[Stretch]], known: dict) -> list[tuple[Stretch, int, int]]:
+def locate_strings(groups: list[list[Stretch]]) -> list[tuple[Stretch, int, int]]:
     """Windows whose bytes also start earlier, as runs in their stretch."""
     found, different = [], []
     for group in groups:
@@ -113,7 +112,7 @@ def locate_strings(groups: list[list[Stretch]], known: dict) -> list[tuple[Stret
             else:
                 texts.add(stretch.text)
                 own.append(stretch)
-        if len(own) > 1 or known or _repeats_itself(own[0]):
+        if len(own) > 1 or own and _repeats_itself(own[0]):
             different += own
     if not different:
         return found
@@ -126,15 +125,6 @@ def locate_strings(groups: list[list[Stretch]], known: dict) -> list[tuple[Stret
     repeated = np.zeros(len(data), bool)
     repeated[order] = order != earliest[np.cumsum(new) - 1]
     starts = np.cumsum([0, *(len(s.text) + 1 for s in different[:-1])]).tolist()
-    if known:
-        windows = np.lib.stride_tricks.sliding_window_view(data, WINDOW)
-        places = np.concatenate([np.arange(a, a + s.windows) for a, s in zip(starts, different)])
-        strings = np.ascontiguousarray(windows[places]).view(f"S{WINDOW}").ravel()
-        earlier = known.get("strings", strings[:0])
-        if len(earlier):
-            at = np.minimum(np.searchsorted(earlier, strings), len(earlier) - 1)
-            repeated[places[earlier[at] == strings]] = True
-        known["strings"] = np.union1d(earlier, strings[~repeated[places]])
     for start, stretch in zip(starts, different):
         found += [(stretch, a, b) for a, b in _runs(repeated[start : start + stretch.windows])]
     return found

@@ -18,19 +18,23 @@ from portolan.llm.repeats import Stretch, Unit, covered, repeated_ranges
 from portolan.llm.tables import documents, map_batches, text_groups
 
 WINDOW = 50
-PASSAGES = Unit(words=True, window=WINDOW, anchor=8)
+PASSAGES = Unit(words=True, window=WINDOW, anchor=8, within=False)
 _FIRST_CHARACTER, _SURROGATES = 0x100, range(0xD800, 0xE000)
+_MOST_STRETCHES = 11_000  # their words, at most 92 in each, can all be spelled by different characters
 
 
-def locate_passages(groups: list[list[Stretch]], known: dict) -> list[tuple[Stretch, int, int]]:
+def locate_passages(groups: list[list[Stretch]]) -> list[tuple[Stretch, int, int]]:
     """Windows that also start in a document of smaller id, as runs in their stretch."""
     import ahocorasick
 
-    letters: dict[bytes, str] = known.setdefault("letters", {}) if known else {}
-    first: dict[str, int] = known.setdefault("first", {}) if known else {}
+    if len(groups) > 1 and sum(map(len, groups)) > _MOST_STRETCHES:
+        half = len(groups) // 2
+        return locate_passages(groups[:half]) + locate_passages(groups[half:])
+    letters: dict[bytes, str] = {}
+    first: dict[str, int] = {}
     recurring, spelled = set(), []
     for group in groups:
-        if len(group) == 1 and not known:
+        if len(group) == 1:
             continue
         for stretch in group:
             words = stretch.text.split()

@@ -1,17 +1,21 @@
 """Repeated passages: where a window of fixed length also occurs earlier in the corpus.
 
-The search is exact and works for words and for bytes alike:
+The search works for words and for bytes alike:
 
 1. Every window chooses an anchor, the short run of smallest hash inside it (``hashing.anchors``).
    Equal windows choose equal anchors. A table of fixed size counts anchors over all documents.
 2. Neighbouring windows with one anchor form a *stretch*. Stretches whose anchor may occur twice
    are sent, with their text, to the shard of their anchor. So equal windows always meet.
 3. A shard reads its stretches anchor by anchor in the order of the documents and compares them
-   exactly, in blocks of bounded size; how is up to the caller (``compare``).
-4. The ranges found are gathered for each document and joined with its text.
-
-The table only saves work. With more anchors than it has places, more stretches are sent and the
-result stays the same.
+   exactly; how is up to the caller (``compare``).
+4. Windows of *common* anchors, which the table counted more than ``COMMON`` times, do not go to one
+   shard. They are dealt by a 128-bit hash of the whole window, Spark finds the first place of each
+   by a partially aggregated minimum, and this is joined back to the windows.
+5. The ranges found are gathered for each document and joined with its text.
+
+So no task holds more than ``COMMON`` stretches of an anchor, however many documents share it. The
+table only decides which way a window takes. With more anchors than it has places, more stretches
+are sent or more windows hashed, and the result stays the same.
 """
 
 from __future__ import annotations
@@ -24,22 +28,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portolan.llm.hashing import anchors, byte_values, scramble, word_hashes
+from portolan.llm.hashing import RunHasher, anchors, byte_values, scramble, word_hashes, word_spans
 from portolan.llm.tables import map_batches, stored, text_groups
 
 _BITS, _CHUNK_BITS = 28, 22
-_BLOCK = 4_000_000  # bytes of text that a shard compares at once
+_BLOCK = 4_000_000  # a shard compares anchors together until their texts have so many bytes
+COMMON = 4_000
 _LAST = (1 << 63) - 1  # place of documents without id: after all others
 
 
 @dataclass(frozen=True)
 class Unit:
     """What windows are made of: ``words`` or bytes, windows of ``window`` units and anchors of
-    ``anchor`` units."""
+    ``anchor`` units. ``within``: whether repetition inside one document counts."""
 
     words: bool
     window: int
     anchor: int
+    within: bool
 
     def anchors(self, text: bytes) -> np.ndarray:
         """Hashes of the text's anchors at all their places."""
@@ -56,6 +62,15 @@ class Unit:
         hashes, first, last, _ = anchors(values, self.window, self.anchor)
         return hashes, first, last, starts[first], ends[last + self.window - 1]
 
+    def window_hashes(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Two independent hashes of each window."""
+        data = np.frombuffer(text, np.uint8)
+        values = byte_values(data), scramble(byte_values(data))
+        if self.words:
+            spans = word_spans(data)
+            values = tuple(RunHasher(v).runs(*spans) for v in values)
+        return tuple(RunHasher(v).fixed(self.window) for v in values)
+
 
 @dataclass
 class Stretch:
@@ -85,32 +100,33 @@ def _count(batches: Iterator[pa.RecordBatch], unit: Unit) -> Iterator[pa.RecordB
         ], names=["chunk", "places"])
 
 
-def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One bit for each place of a chunk: whether it was counted twice."""
-    once: dict[int, np.ndarray] = {}
-    twice: dict[int, np.ndarray] = {}
+def _repeated(batches: Iterator[pa.RecordBatch], common: int) -> Iterator[pa.RecordBatch]:
+    """One bit for each place of a chunk, whether it was counted twice, and the places counted more than
+    ``common`` times."""
+    counts: dict[int, np.ndarray] = {}
     for batch in batches:
         for chunk, places in zip(batch.column("chunk").to_pylist(), batch.column("places").to_pylist()):
-            if chunk not in once:
-                once[chunk], twice[chunk] = np.zeros(1 << _CHUNK_BITS, bool), np.zeros(1 << _CHUNK_BITS, bool)
+            if chunk not in counts:
+                counts[chunk] = np.zeros(1 << _CHUNK_BITS, np.uint16)
             own = np.frombuffer(places, np.uint32) & np.uint32((1 << _CHUNK_BITS) - 1)
-            twice[chunk][own[once[chunk][own]]] = True
-            twice[chunk][own[1:][own[1:] == own[:-1]]] = True
-            once[chunk][own] = True
+            first = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1])))
+            sizes, own = np.diff(np.append(first, len(own))), own[first]
+            counts[chunk][own] = np.minimum(counts[chunk][own] + sizes, common + 1)
     yield pa.RecordBatch.from_arrays([
-        pa.array(list(twice), pa.int32()), pa.array([np.packbits(t).tobytes() for t in twice.values()], pa.binary()),
-    ], names=["chunk", "bits"])
+        pa.array(list(counts), pa.int32()), pa.array([np.packbits(c > 1).tobytes() for c in counts.values()], pa.binary()),
+        pa.array([np.flatnonzero(c > common) + (k << _CHUNK_BITS) for k, c in counts.items()], pa.list_(pa.int64())),
+    ], names=["chunk", "bits", "common"])
 
 
-def _send(batches: Iterator[pa.RecordBatch], unit: Unit, table: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Stretches whose anchor may occur twice."""
+def _send(batches: Iterator[pa.RecordBatch], unit: Unit, table: np.ndarray, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Stretches whose anchor may occur twice and is not common."""
     for batch in text_groups(batches, 1_000_000):
         columns: list[list] = [[], [], [], [], [], []]
         for doc_id, row, text in zip(*(batch.column(c).to_pylist() for c in ("place", "row", "text"))):
             text = (text or "").encode("utf-8", "replace")
             hashes, first, last, start, end = unit.stretches(text)
             places = _places(hashes).astype(np.int64)
-            keep = np.flatnonzero(table[places >> 3] >> (7 - (places & 7)) & 1)
+            keep = np.flatnonzero((table[places >> 3] >> (7 - (places & 7)) & 1).astype(bool) & ~np.isin(places, common))
             if len(keep):
                 columns[0].append(hashes[keep].view(np.int64))
                 columns[1].append(np.full(len(keep), doc_id))
@@ -125,56 +141,99 @@ def _send(batches: Iterator[pa.RecordBatch], unit: Unit, table: np.ndarray) -> I
             )
 
 
-# Compares the stretches of some anchors, given as lists in document order. ``known`` keeps what a
-# later block of the same anchor needs. Returns (stretch, first repeated window, last one).
-Compare = Callable[[list[list[Stretch]], dict], list[tuple[Stretch, int, int]]]
+def _common_windows(batches: Iterator[pa.RecordBatch], unit: Unit, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each different window with a common anchor, by its hashes, and where it starts in the row."""
+    for batch in text_groups(batches, 1_000_000):
+        columns: list[list[np.ndarray]] = [[], [], [], [], []]
+        offsets = [np.zeros(1, np.int64)]
+        for place, row, text in zip(*(batch.column(c).to_pylist() for c in ("place", "row", "text"))):
+            text = (text or "").encode("utf-8", "replace")
+            hashes, first, last, _, _ = unit.stretches(text)
+            chosen = np.isin(_places(hashes).astype(np.int64), common)
+            if not chosen.any():
+                continue
+            starts = np.flatnonzero(np.repeat(chosen, last - first + 1))
+            one, two = (h[starts] for h in unit.window_hashes(text))
+            order = np.lexsort((two, one))
+            one, two, starts = one[order], two[order], starts[order]
+            new = np.flatnonzero(np.concatenate(([True], (one[1:] != one[:-1]) | (two[1:] != two[:-1]))))
+            for column, values in zip(columns, (one[new].view(np.int64), two[new].view(np.int64), np.full(len(new), place),
+                                                np.full(len(new), row), starts)):
+                column.append(values)
+            offsets.append(offsets[-1][-1] + np.append(new[1:], len(starts)))
+        if columns[0]:
+            one, two, place, row, starts = (np.concatenate(c) for c in columns)
+            yield pa.RecordBatch.from_arrays([
+                *(pa.array(c, pa.int64()) for c in (one, two, place, row)),
+                pa.ListArray.from_arrays(pa.array(np.concatenate(offsets), pa.int32()), pa.array(starts, pa.int32())),
+            ], names=["one", "two", "place", "row", "starts"])
+
+
+def _common_ranges(rows: DataFrame, unit: Unit, common: np.ndarray) -> DataFrame:
+    """Ranges of the repeated windows that have a common anchor."""
+    windows = stored(map_batches(rows, lambda b: _common_windows(b, unit, common),
+                                 "one long, two long, place long, row long, starts array<int>"), "common_windows")
+    if unit.within:
+        own = F.struct("place", F.col("starts")[0].alias("start"), "row")
+        firsts = windows.groupBy("one", "two").agg(F.min(own).alias("earliest"))
+        again = F.when(F.col("earliest") < own, F.col("starts")).otherwise(F.expr("slice(starts, 2, size(starts))"))
+    else:
+        firsts = windows.groupBy("one", "two").agg(F.min("place").alias("earliest"))
+        again = F.when(F.col("earliest") < F.col("place"), F.col("starts"))
+    found = windows.join(firsts, ["one", "two"]).select("place", "row", F.explode(again).alias("start"))
+    return found.select("place", "row", F.col("start").cast("long"), (F.col("start") + unit.window).cast("long").alias("end"))
+
+
+# Compares the stretches of some anchors, given as lists in document order. Returns (stretch, first
+# repeated window, last one).
+Compare = Callable[[list[list[Stretch]]], list[tuple[Stretch, int, int]]]
 
 
 def _shard(batches: Iterator[pa.RecordBatch], unit: Unit, compare: Compare) -> Iterator[pa.RecordBatch]:
-    def done(groups: list[list[Stretch]], known: dict) -> pa.RecordBatch:
-        found = compare(groups, known)
+    def done(groups: list[list[Stretch]]) -> pa.RecordBatch:
+        found = compare(groups)
         return pa.RecordBatch.from_arrays([
             pa.array([s.doc_id for s, _, _ in found], pa.int64()), pa.array([s.row for s, _, _ in found], pa.int64()),
             pa.array([s.first + a for s, a, _ in found], pa.int64()),
             pa.array([s.first + b + unit.window for s, _, b in found], pa.int64()),
         ], names=["place", "row", "start", "end"])
 
-    groups, size, anchor, known, before = [], 0, None, {}, None
+    groups, size, anchor, before = [], 0, None, None
     for batch in batches:
         for own, *values in zip(*(batch.column(c).to_pylist() for c in ("anchor", "place", "row", "first", "windows", "slice"))):
             if own != anchor:
-                if size > _BLOCK or known:
-                    yield done(groups, known)
-                    groups, size, known = [], 0, {}
+                if size > _BLOCK:
+                    yield done(groups)
+                    groups, size = [], 0
                 groups.append([])
                 anchor, before = own, None
-            elif size > 2 * _BLOCK:  # a very common anchor: compare what is here, remember its windows
-                known["more"] = True
-                yield done(groups, known)
-                groups, size = [[]], 0
             stretch = Stretch(*values)
             if before == (stretch.doc_id, stretch.row, stretch.first):
                 continue  # the same row of a table that repeats it
             before = stretch.doc_id, stretch.row, stretch.first
             groups[-1].append(stretch)
             size += len(stretch.text)
-    yield done(groups, known)
+    yield done(groups)
 
 
-def repeated_ranges(docs: DataFrame, unit: Unit, compare: Compare) -> DataFrame:
+def repeated_ranges(docs: DataFrame, unit: Unit, compare: Compare, common: int = COMMON) -> DataFrame:
     """``docs`` (``doc_id``, ``text``) with ``ranges``: the units covered by repeated windows, as an
     array of (start, end), or NULL where there are none."""
     rows = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(_LAST)).alias("place"), F.xxhash64("doc_id", "text").alias("row"))
     counted = map_batches(rows.select("text"), lambda b: _count(b, unit), "chunk int, places binary")
-    bits = map_batches(counted.repartition("chunk"), lambda b: _repeated(b), "chunk int, bits binary").collect()
+    bits = map_batches(counted.repartition("chunk"), lambda b: _repeated(b, common), "chunk int, bits binary, common array<long>").collect()
     table = np.zeros((1 << _BITS - _CHUNK_BITS, (1 << _CHUNK_BITS) // 8), np.uint8)
     for row in bits:  # 32 MB, whatever the corpus holds
         table[row["chunk"]] |= np.frombuffer(row["bits"], np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(table.ravel())
-    sent = map_batches(rows.select("place", "row", "text"), lambda b: _send(b, unit, shared.value),
+    often = np.array(sorted(place for row in bits for place in row["common"]), np.int64)
+    shared = docs.sparkSession.sparkContext.broadcast((table.ravel(), often))
+    sent = map_batches(rows.select("place", "row", "text"), lambda b: _send(b, unit, *shared.value),
                        "anchor long, place long, row long, first long, windows long, slice binary")
     ordered = sent.repartition("anchor").sortWithinPartitions("anchor", "place", "first", "row")
-    found = stored(map_batches(ordered, lambda b: _shard(b, unit, compare), "place long, row long, start long, end long"), "repeated_ranges")
+    found = map_batches(ordered, lambda b: _shard(b, unit, compare), "place long, row long, start long, end long")
+    if len(often):
+        found = found.union(_common_ranges(rows.select("place", "row", "text"), unit, often))
+    found = stored(found, "repeated_ranges")
     ranges = found.groupBy("place", "row").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     return rows.join(ranges, ["place", "row"], "left").select("doc_id", "text", "ranges")
 

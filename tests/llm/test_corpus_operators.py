@@ -13,11 +13,12 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark import AccumulatorParam
 from pyspark.sql import functions as F
 
 from portolan.llm import (
-    jaccard_join, personal_data, quality, repeated_bytes, repeated_passages, sentencepiece_codec, source_mixing,
-    token_records, topk_search, toxicity,
+    jaccard_join, personal_data, quality, repeated_bytes, repeated_passages, repeats, sentencepiece_codec,
+    source_mixing, token_records, topk_search, toxicity,
 )
 
 SCHEMA = "doc_id long, text string, source string, size string, copies string"
@@ -119,6 +120,14 @@ def test_index_entries_meet_for_similar_sets_of_frequent_shingles():
                 jaccard_join.index_entries(a, frequent), jaccard_join.index_entries(b, frequent)).size
 
 
+class _Largest(AccumulatorParam):
+    def zero(self, value):
+        return 0
+
+    def addInPlace(self, a, b):
+        return max(a, b)
+
+
 def _removed(texts, units, window, same_document):
     """Units removed from each text, by the definition."""
     seen, out = {}, {}
@@ -156,6 +165,22 @@ def test_repeated_strings_match_the_definition(docs, nothing, texts):
     assert repeated_bytes.remove_repeated_strings(nothing).isEmpty()
 
 
+@pytest.mark.parametrize("common", [0, 3])
+def test_windows_of_common_anchors_spread_and_keep_the_result(docs, texts, common):
+    largest = docs.sparkSession.sparkContext.accumulator(0, _Largest())
+    for unit, compare, units in ((repeated_passages.PASSAGES, repeated_passages.locate_passages, WORD.findall),
+                                 (repeated_bytes.STRINGS, repeated_bytes.locate_strings, str.encode)):
+        def watched(groups, compare=compare):
+            largest.add(max(map(len, groups), default=0))
+            return compare(groups)
+
+        expected = _removed(texts, units, unit.window, same_document=unit.within)
+        for row in repeats.repeated_ranges(docs, unit, watched, common=common).collect():
+            gone = expected[row["doc_id"]]
+            assert repeats.covered(row["ranges"], len(gone)).tolist() == gone
+    assert largest.value <= common
+
+
 def test_top_k_matches_all_products(spark):
     rng = np.random.default_rng(3)
     vectors = rng.integers(-9, 9, (300, 24))
