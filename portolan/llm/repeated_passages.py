@@ -1,14 +1,14 @@
 """Removal of passages of 50 words that an earlier document already has.
 
-Stretches of text that may be repeated meet in shards (see ``repeats``). A shard spells each word
-as one character. It confirms the passages that occur in more than one document, compiles them
-into an Aho-Corasick automaton and streams all its stretches through it, which locates every
-occurrence in one pass, however many passages there are.
+Stretches of text that may be repeated meet in shards (see ``repeats``), those of one anchor in the
+order of their documents. So a dictionary of the passages seen so far tells for each passage whether
+an earlier document has it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,55 +19,28 @@ from portolan.llm.tables import documents, map_batches, text_groups
 
 WINDOW = 50
 PASSAGES = Unit(words=True, window=WINDOW, anchor=8, within=False)
-_FIRST_CHARACTER, _SURROGATES = 0x100, range(0xD800, 0xE000)
-_MOST_STRETCHES = 11_000  # their words, at most 92 in each, can all be spelled by different characters
 
 
 def locate_passages(groups: list[list[Stretch]]) -> list[tuple[Stretch, int, int]]:
     """Windows that also start in a document of smaller id, as runs in their stretch."""
-    import ahocorasick
-
-    if len(groups) > 1 and sum(map(len, groups)) > _MOST_STRETCHES:
-        half = len(groups) // 2
-        return locate_passages(groups[:half]) + locate_passages(groups[half:])
-    letters: dict[bytes, str] = {}
-    first: dict[str, int] = {}
-    recurring, spelled = set(), []
+    found = []
     for group in groups:
-        if len(group) == 1:
+        if group[0].doc_id == group[-1].doc_id:
             continue
+        first: dict[bytes, int] = {}
         for stretch in group:
             words = stretch.text.split()
-            for word in words:
-                if word not in letters:
-                    code = _FIRST_CHARACTER + len(letters)
-                    letters[word] = chr(code if code < _SURROGATES.start else code + len(_SURROGATES))
-            text = "".join([letters[w] for w in words])
-            spelled.append((stretch, text))
+            text, edges = b" ".join(words), [0, *accumulate(len(w) + 1 for w in words)]
+            start = None
             for i in range(stretch.windows):
-                passage = text[i : i + WINDOW]
-                if first.setdefault(passage, stretch.doc_id) < stretch.doc_id:
-                    recurring.add(passage)
-    if not recurring:
-        return []
-    automaton = ahocorasick.Automaton()
-    for passage in recurring:
-        automaton.add_word(passage, first[passage])
-    automaton.make_automaton()
-    found = []
-    for stretch, text in spelled:
-        start = end = -2
-        for last, doc_id in automaton.iter(text):
-            if doc_id >= stretch.doc_id:
-                continue
-            window = last - WINDOW + 1
-            if window != end + 1:
-                if end >= 0:
-                    found.append((stretch, start, end))
-                start = window
-            end = window
-        if end >= 0:
-            found.append((stretch, start, end))
+                repeated = first.setdefault(text[edges[i] : edges[i + WINDOW] - 1], stretch.doc_id) < stretch.doc_id
+                if repeated and start is None:
+                    start = i
+                elif not repeated and start is not None:
+                    found.append((stretch, start, i - 1))
+                    start = None
+            if start is not None:
+                found.append((stretch, start, stretch.windows - 1))
     return found
 
 
