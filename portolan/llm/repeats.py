@@ -180,8 +180,8 @@ def _common_ranges(rows: DataFrame, unit: Unit, common: np.ndarray) -> DataFrame
     else:
         firsts = windows.groupBy("one", "two").agg(F.min("place").alias("earliest"))
         again = F.when(F.col("earliest") < F.col("place"), F.col("starts"))
-    found = windows.join(firsts, ["one", "two"]).select("place", "row", F.explode(again).alias("start"))
-    return found.select("place", "row", F.col("start").cast("long"), (F.col("start") + unit.window).cast("long").alias("end"))
+    ranges = F.transform(again, lambda s: F.struct(s.cast("long").alias("start"), (s + unit.window).cast("long").alias("end")))
+    return windows.join(firsts, ["one", "two"]).select("place", "row", ranges.alias("ranges")).where(F.size("ranges") > 0)
 
 
 # Compares the stretches of some anchors, given as lists in document order. Returns (stretch, first
@@ -231,10 +231,11 @@ def repeated_ranges(docs: DataFrame, unit: Unit, compare: Compare, common: int =
                        "anchor long, place long, row long, first long, windows long, slice binary")
     ordered = sent.repartition("anchor").sortWithinPartitions("anchor", "place", "first", "row")
     found = map_batches(ordered, lambda b: _shard(b, unit, compare), "place long, row long, start long, end long")
+    found = found.select("place", "row", F.array(F.struct("start", "end")).alias("ranges"))
     if len(often):
         found = found.union(_common_ranges(rows.select("place", "row", "text"), unit, often))
     found = stored(found, "repeated_ranges")
-    ranges = found.groupBy("place", "row").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    ranges = found.groupBy("place", "row").agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
     return rows.join(ranges, ["place", "row"], "left").select("doc_id", "text", "ranges")
 
 
