@@ -148,11 +148,11 @@ class ClauseScorer:
             if start < done or start and text[start - 1].isalpha():
                 continue
             begin = start
-            while begin > 0 and start - begin < 2_000 and not _CLAUSE_END.match(text[begin - 1]):
+            while begin > 0 and not _CLAUSE_END.match(text[begin - 1]):
                 begin -= 1
             stop = _CLAUSE_END.search(text, last)
             done = stop.start() if stop else len(text)
-            self._clause(text[max(begin, 0):done], found)
+            self._clause(text[begin:done], found)
         return found
 
     def score(self, text: str) -> float:

@@ -262,3 +262,10 @@ def test_everyday_sentences_of_clean_documents_are_not_toxic(spark):
     score = toxicity.ClauseScorer(toxicity.learn_terms(spark.createDataFrame(clean + toxic, "text string, toxic int"))).score
     assert score(". ".join([plain(), *everyday] * 40)) < 0.5
     assert score(". ".join([plain(), *everyday] * 40) + ". You are an idiot") > 0.5 < score("I will kill you")
+
+
+def test_clauses_are_read_from_their_start():
+    score = toxicity.ClauseScorer({"idiot": 4.0}).score
+    far = "word " * 1_000
+    assert score(f"you {far} kill") > 0.5 > score(f"{far} kill")
+    assert score(f"said {far} idiot") < score(f"{far} idiot")
