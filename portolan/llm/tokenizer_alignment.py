@@ -10,7 +10,7 @@ vocabulary. Only links of other groups are shuffled as pairs. One of two linked
 other's bytes, so the vocabularies alone bound the number of different links, whatever the corpus.
 
 Texts are cut at single spaces between other characters, where both tokenizers always start a new
-token; each distinct part is encoded once by a worker.
+token; each distinct part of a batch is encoded once.
 """
 
 from __future__ import annotations
@@ -18,20 +18,19 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.llm.tables import documents, map_batches, stored, text_groups, tokenizer_file
 
 _CHUNK = 1 << 12
-_CUT = re.compile(r"(?<=\S) (?=\S)")
-# Characters of parts, and a constant for each, that a worker remembers before it starts anew.
-_REMEMBERED, _OVERHEAD = 30_000_000, 60
+_BATCH = 8_000_000  # bytes of text aligned together
 
 
 def _byte_characters() -> dict[str, int]:
@@ -82,8 +81,34 @@ class Links:
         return np.where(self.same[a] == b, a, other).astype(np.int32)
 
 
+def _cuts(data: np.ndarray) -> np.ndarray:
+    """Places of single spaces between characters that are surely not white space. Some characters are
+    only taken for white space; that makes parts longer, not wrong."""
+    wide = np.concatenate((np.full(3, 0x20, np.uint8), data, np.full(3, 0x20, np.uint8)))
+    at = np.flatnonzero(data == 0x20)
+    third, second, last, first, next_ = (wide[at + 3 + k] for k in (-3, -2, -1, 1, 2))
+    # U+0085 and U+00A0; then the blocks of U+1680, U+2000 to U+205F and U+3000.
+    short = lambda x, y: (x == 0xC2) & ((y == 0x85) | (y == 0xA0))
+    long = lambda x, y: ((x == 0xE1) & (y == 0x9A)) | ((x == 0xE2) & ((y == 0x80) | (y == 0x81))) | ((x == 0xE3) & (y == 0x80))
+    white = (last <= 0x20) | (first <= 0x20) | short(second, last) | short(first, next_) | long(third, second) | long(first, next_)
+    return at[~white]
+
+
+def _ragged(data: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
+    """Binary values that follow each other in ``data`` and end at ``ends``."""
+    offsets = np.concatenate(([0], ends)).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _taken(values: pa.BinaryArray, which: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
+    """The chosen values, joined up to each of ``ends``."""
+    values = values.take(pa.array(which))
+    offsets = np.frombuffer(values.buffers()[1], np.int32, len(which) + 1)
+    return _ragged(values.buffers()[2] or b"", offsets[ends])
+
+
 class Aligner:
-    """Aligns texts, each distinct part once."""
+    """Aligns texts, each distinct part of a batch once."""
 
     def __init__(self, tokenizer: str, model: bytes):
         import sentencepiece
@@ -96,47 +121,60 @@ class Aligner:
         self._spelling = byte_level_spelling(tokenizer), piece_spelling(model)
         self.links = Links(*self._spelling)
         self._sizes = tuple(np.array([len(t) for t in s]) for s in self._spelling)
-        self._seen: dict[str, tuple[str, bytes, int, int] | None] = {}
-        self._held = 0
-
-    def _align(self, part: str, ids: tuple[list[int], list[int]]) -> tuple[str, bytes, int, int] | None:
-        """Groups as text, numbers of the links, and both numbers of tokens; None where the tokens
-        do not spell the part."""
-        whole = f" {part}".encode()
-        if any(b"".join([spelling[i] for i in own]) != whole for spelling, own in zip(self._spelling, ids)):
-            return None
-        if len(ids[0]) == len(ids[1]) == 1:  # the most common parts by far
-            a, b = ids[0][0], ids[1][0]
-            return f"{a}|{b}", self.links.number(np.array([a]), np.array([b])).tobytes(), 1, 1
-        a, b = np.array(ids[0]), np.array(ids[1])
+
+    def _align(self, parts: list[str]) -> tuple[pa.BinaryArray, pa.BinaryArray, np.ndarray, np.ndarray, np.ndarray]:
+        """For each part its groups as text, its links, both numbers of tokens, and whether its tokens
+        spell it. Parts that they don't spell have nothing else."""
+        encoded = ([e.ids for e in self._tokenizer.encode_batch_fast([f" {p}" for p in parts], add_special_tokens=False)],
+                   self._pieces.encode(parts, num_threads=1))
+        whole, spelled = [f" {p}".encode() for p in parts], np.ones(len(parts), bool)
+        for own, spelling in zip(encoded, self._spelling):
+            made = [b"".join([spelling[i] for i in ids]) for ids in own]
+            if made != whole:
+                spelled &= np.array([x == y for x, y in zip(made, whole)])
+        kept = [[ids if good else [] for ids, good in zip(own, spelled.tolist())] for own in encoded]
+        counts = [np.array([len(ids) for ids in own], np.int64) for own in kept]
+        a, b = (np.fromiter(chain.from_iterable(own), np.int64, n.sum()) for own, n in zip(kept, counts))
+
+        # All parts in a row: places where tokens of both end, which the end of each part is too.
         _, last_a, last_b = np.intersect1d(
             np.cumsum(self._sizes[0][a]), np.cumsum(self._sizes[1][b]), assume_unique=True, return_indices=True)
-        groups, start_a, start_b = [], 0, 0
-        for end_a, end_b in zip((last_a + 1).tolist(), (last_b + 1).tolist()):
-            groups.append(f"{','.join(map(str, ids[0][start_a:end_a]))}|{','.join(map(str, ids[1][start_b:end_b]))}")
-            start_a, start_b = end_a, end_b
-        return ";".join(groups), self.links.number(a[last_a], b[last_b]).tobytes(), len(a), len(b)
-
-    def align(self, texts: list[str]) -> list[tuple[str, bytes, int, int]]:
-        """For each text its groups, the numbers of its links and how many tokens of each kind it
-        has: nothing for an empty text or one that a tokenizer cannot spell."""
-        cut = [_CUT.split(text) if text else [] for text in texts]
-        if self._held > _REMEMBERED:
-            self._seen, self._held = {}, 0
-        new = list({part for parts in cut for part in parts}.difference(self._seen))
-        first = self._tokenizer.encode_batch_fast([f" {part}" for part in new], add_special_tokens=False)
-        for part, a, b in zip(new, first, self._pieces.encode(new, num_threads=1) if new else []):
-            self._seen[part] = self._align(part, (a.ids, b))
-            self._held += len(part) + _OVERHEAD
-        out = []
-        for parts in cut:
-            found = [self._seen[part] for part in parts]
-            if not found or None in found:
-                out.append(("", b"", 0, 0))
-                continue
-            groups, links, n_a, n_b = zip(*found)
-            out.append((";".join(groups), b"".join(links), sum(n_a), sum(n_b)))
-        return out
+        links = self.links.number(a[last_a], b[last_b])
+        n_links = np.searchsorted(last_a, np.cumsum(counts[0]))
+        # The ids of a group's first tokens, then of its second ones, each with what follows it.
+        place_a = np.arange(len(a)) + np.concatenate(([0], last_b + 1))[np.searchsorted(last_a, np.arange(len(a)))]
+        place_b = np.arange(len(b)) + (last_a + 1)[np.searchsorted(last_b, np.arange(len(b)))]
+        ids, mark = np.empty(len(a) + len(b), np.int64), np.zeros(len(a) + len(b), np.int8)
+        ids[place_a], ids[place_b] = a, b
+        mark[place_a[last_a]], mark[place_b[last_b]] = 1, 2
+        marks = pa.array([",", "|", ";"]).take(pa.array(mark))
+        text = pc.binary_join_element_wise(pa.array(ids).cast(pa.string()), marks, "")
+        offsets = np.frombuffer(text.buffers()[1], np.int32, len(text) + 1) if len(text) else np.zeros(1, np.int32)
+        groups = _ragged(text.buffers()[2] or b"", offsets[np.cumsum(counts[0] + counts[1])])
+        return groups, _ragged(links, 4 * n_links), *counts, spelled
+
+    def align(self, texts: list[str]) -> tuple[pa.BinaryArray, pa.BinaryArray, np.ndarray, np.ndarray]:
+        """For each text its groups (each with ``;`` behind it), the numbers of its links and how many
+        tokens of each kind it has: nothing for an empty text or one that a tokenizer cannot spell."""
+        encoded = [t.encode() for t in texts]
+        filled = np.flatnonzero([len(t) > 0 for t in encoded])
+        data = np.frombuffer(b" ".join([t for t in encoded if t]), np.uint8)
+        ends = np.cumsum([len(encoded[i]) + 1 for i in filled], dtype=np.int64) - 1
+        chars = np.ones(len(data), bool)
+        chars[_cuts(data)] = chars[ends[:-1]] = False
+        cuts = np.flatnonzero(~chars)
+        offsets = np.concatenate(([0], cuts - np.arange(len(cuts)), [chars.sum()])).astype(np.int32)
+        n = len(offsets) - 1 if len(filled) else 0
+        parts = pa.StringArray.from_buffers(n, pa.py_buffer(offsets), pa.py_buffer(data[chars])).dictionary_encode()
+        groups, links, n_a, n_b, spelled = self._align(parts.dictionary.to_pylist())
+
+        which = parts.indices.to_numpy()
+        text = filled[np.searchsorted(ends, np.append(cuts, len(data)))] if n else np.zeros(0, np.int64)
+        good = np.bincount(text, ~spelled[which], len(texts)) == 0
+        which, text = which[good[text]], text[good[text]]
+        total = lambda own: np.bincount(text, own[which], len(texts)).astype(np.int64)
+        last = np.cumsum(np.bincount(text, minlength=len(texts)))
+        return _taken(groups, which, last), _taken(links, which, last), total(n_a), total(n_b)
 
 
 _aligners: dict[tuple[str, bytes], Aligner] = {}  # one for each pair of vocabularies, kept while a worker lives
@@ -155,11 +193,10 @@ def _align_batches(batches: Iterator[pa.RecordBatch], tokenizer: str, model: byt
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary(), pa.int32(), pa.binary(),
              pa.list_(pa.struct([("link", pa.int32()), ("n", pa.int64())]))]
     names = ["doc_id", "n_a", "n_b", "groups_sha256", "links", "chunk", "counts", "pairs"]
-    for batch in text_groups(batches):
-        found = aligner.align([t or "" for t in batch.column("text").to_pylist()])
-        groups, links, n_a, n_b = zip(*found)
-        counts += np.bincount(np.frombuffer(b"".join(links), np.int32), minlength=len(counts))
-        digests = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups]
+    for batch in text_groups(batches, _BATCH):
+        groups, links, n_a, n_b = aligner.align([t or "" for t in batch.column("text").to_pylist()])
+        counts += np.bincount(np.frombuffer(links.buffers()[2], np.int32), minlength=len(counts))
+        digests = [hashlib.sha256(memoryview(g.as_buffer())[:-1]).hexdigest() if n else "" for g, n in zip(groups, n_a.tolist())]
         columns = [batch.column("doc_id"), n_a, n_b, digests, links, *[pa.nulls(len(batch), k) for k in kinds[5:]]]
         yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
     chunks = [counts[i : min(i + _CHUNK, n_same)] for i in range(0, n_same, _CHUNK)]
