@@ -33,7 +33,7 @@ from portolan.functions import (
     whole_days,
 )
 from portolan.operators import gap_runs, increments, isotonic_fit, latest_per_key, previous_reported, trailing_days
-from portolan.sources import insert_into, load, publish_view, replace_table, run_dir, stage, unique_name
+from portolan.sources import cast_to_schema, load, publish_table, publish_table_view, run_dir, stage, unique_name
 
 COUNTERS = ["people_vaccinated", "people_fully_vaccinated", "total_boosters"]
 INCREMENT_NAMES = ["new_vacc", "new_full_vacc", "new_boost_vacc"]
@@ -456,23 +456,21 @@ def coverage_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(snapshot, path, unique_name("percent_population_vaccinated"), COVERAGE_SNAPSHOT_SCHEMA)
 
 
-def vaccination_dynamics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one typed increment table per counter (reported days only) and publish the
-    wide per-day result as a named view; returns the view.
+def vaccination_dynamics_job(spark: SparkSession, data_dir: str, tables: Sequence[str] = INCREMENT_NAMES,
+                             view: str = "vaccinations_dynamic") -> DataFrame:
+    """Store one typed increment table per counter (reported days only) under the names ``tables``,
+    publish the wide per-day result as the view ``view``, and return it. Tables and view outlive the
+    session.
 
-    The current detail rows are written once and re-read, so the three tables and the
-    view share one de-duplicating shuffle instead of repeating it.
+    The increments are computed once, into a table of their own behind the view, ``<view>_days``.
     """
-    base = run_dir(spark, "vaccination_dynamics")
     rows = typed_vaccinations(detail(current(load(spark, data_dir, "vaccination_reports"))))
-    rows = replace_table(rows.select("continent", "location", "date", *COUNTERS), f"{base}/current")
-    wide = increments(rows, COUNTERS, ["location"], "date", INCREMENT_NAMES)
-    wide = replace_table(wide, f"{base}/increments")
-    for counter, name in zip(COUNTERS, INCREMENT_NAMES):
-        table = wide.filter(F.col(counter).isNotNull()).select("continent", "location", "date", counter, name)
-        insert_into(table, f"{base}/{name}", INCREMENT_TABLE_SCHEMAS[counter])
-    view = publish_view(wide.select("continent", "location", "date", *INCREMENT_NAMES), unique_name("vaccinations_dynamic"))
-    return view
+    wide = increments(rows.select("continent", "location", "date", *COUNTERS), COUNTERS, ["location"], "date", INCREMENT_NAMES)
+    wide = publish_table(wide, f"{view}_days")
+    for table, counter, name in zip(tables, COUNTERS, INCREMENT_NAMES):
+        reported = wide.filter(F.col(counter).isNotNull()).select("continent", "location", "date", counter, name)
+        publish_table(cast_to_schema(reported, INCREMENT_TABLE_SCHEMAS[counter]), table)
+    return publish_table_view(spark, view, f"{view}_days", ["continent", "location", "date", *INCREMENT_NAMES])
 
 
 def ts_detail_rows(spark: SparkSession, data_dir: str) -> DataFrame:

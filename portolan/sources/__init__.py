@@ -4,6 +4,8 @@ from portolan.sources.schemas import SCHEMAS
 from portolan.sources.sinks import (
     cast_to_schema,
     insert_into,
+    publish_table,
+    publish_table_view,
     publish_view,
     read_table,
     replace_table,
@@ -20,6 +22,8 @@ __all__ = [
     "insert_into",
     "load",
     "load_many",
+    "publish_table",
+    "publish_table_view",
     "publish_view",
     "read_table",
     "replace_table",

@@ -101,3 +101,33 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Name a query so later SQL can read it; it is re-evaluated on every read."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
+
+
+def publish_table(df: DataFrame, name: str, key: str | None = None, buckets: int = 64) -> DataFrame:
+    """Store ``df`` as the catalog table ``name``, which later sessions find by that name, and
+    return it.
+
+    The rows go to a fresh folder under a temporary name first. Only then does the table of an
+    earlier run give way, so a failed run leaves it in place and readers of its files can finish.
+    With ``key``, rows are divided into ``buckets`` by that column: a lookup of one key reads one
+    bucket, and joins and groupings by it need no shuffle.
+    """
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is a view, or a table that was not published by this function")
+    database, dot, table = name.rpartition(".")
+    staged = database + dot + unique_name(table)
+    if key is None:
+        writer = df.write
+    else:
+        writer = df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.option("path", run_dir(spark, table)).saveAsTable(staged)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {staged} RENAME TO {name}")
+    return spark.table(name)
+
+
+def publish_table_view(spark: SparkSession, name: str, table: str, columns: list[str]) -> DataFrame:
+    """A permanent view ``name`` of some columns of a catalog table, replaced if it exists."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(columns)} FROM {table}")
+    return spark.table(name)
