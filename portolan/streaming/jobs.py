@@ -31,7 +31,7 @@ from portolan.plans.timeseries import COUNTERS, INCREMENT_NAMES, detail
 from portolan.operators.series import increments
 from portolan.sources import load, run_dir
 from portolan.sources.schemas import CURRENT_CASES, PAYMENTS, SCHEMAS
-from portolan.sources.versioned import commit, committed_versions, read_all, version_path
+from portolan.sources.versioned import commit, committed_versions, read_all, read_latest, version_path
 
 BATCH = "_batch"
 LOCATION_BUCKET = "_location_bucket"
@@ -242,21 +242,26 @@ _DAILY = T.StructType([
     T.StructField("payments", T.LongType()), T.StructField("collected", T.LongType()),
 ])
 
+_DAY_KEY = ["merchant_id", "date_payment"]
 _DAILY_STATE = T.StructType(_DAILY.fields + [
     T.StructField("last_arrival", T.TimestampNTZType()),
 ])
+_CLOSED = T.StructType(_DAILY.fields + [T.StructField(BATCH, T.LongType())])
+_CLOCK = T.StructType([T.StructField("clock", T.TimestampNTZType())])
 
 
 def daily_payment_totals_stream(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     """Collected amounts per merchant and payment day. A payment counts only if it
     arrived before the day's closing time (midnight starting the eighth day after it);
-    later arrivals are ignored. A day is published once the stream's arrival clock has
-    passed its closing time.
+    later arrivals are ignored.
 
     Each ``payment_id`` counts once (exact streaming de-duplication). The state store keeps
-    one running total per merchant and day; every micro-batch logs the days it changed with
-    the latest arrival it has seen, and :func:`closed_days_table` shows the days whose
-    closing time is behind the clock. No Python runs per key.
+    one running total per merchant and day. After every micro-batch the stream's clock is the
+    latest arrival seen; the days whose closing time it has passed since the last batch are
+    written to the closed days, once. Only if the feed delivers an on-time payment after the
+    clock has passed is its day written again, corrected. No Python runs per key.
+
+    Returns the closed days and those still open at the end, which closes them all.
     """
     deadline = F.date_add("date_payment", CLOSE_AFTER_DAYS).cast("timestamp_ntz")
     on_time = F.col("received_at") < deadline
@@ -269,19 +274,38 @@ def daily_payment_totals_stream(spark: SparkSession, stream: DataFrame, root: st
             F.max("received_at").alias("last_arrival"),
         )
     )
-    run_until_caught_up(totals, "update", _batch_writer(f"{root}/days"), f"{root}/_checkpoint")
-    return closed_days_table(spark, root)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changed = commit(batch.withColumn(BATCH, F.lit(batch_id).cast("long")), f"{root}/days", version=batch_id)
+        before = read_latest(spark, f"{root}/clock", _CLOCK, before=batch_id)
+        before = before.first()["clock"] if before is not None else None
+        clock = max((c for c in (before, changed.agg(F.max("last_arrival")).first()[0]) if c is not None), default=None)
+        commit(spark.createDataFrame([(clock,)], _CLOCK), f"{root}/clock", version=batch_id)
+        if clock is None:
+            return
+        days = latest_from_log(spark, f"{root}/days", _DAILY_STATE, _DAY_KEY)
+        due = days.filter((F.col("payments") > 0) & (deadline <= F.lit(clock)))
+        if before is not None:
+            # Bounds on the day itself, which let files of long closed days be skipped.
+            newly = due.filter((deadline > F.lit(before)) & (F.col("date_payment") >= F.lit(before.date()) - F.expr(f"INTERVAL {CLOSE_AFTER_DAYS} DAYS")))
+            written = read_all(spark, f"{root}/closed", _CLOSED)
+            again = due.join(changed.select(*_DAY_KEY), _DAY_KEY, "left_semi").filter(deadline <= F.lit(before))
+            if written is not None:
+                # Arrivals after the closing time touch a day without changing its total.
+                same = latest_per_key(written.filter(F.col(BATCH) < batch_id), _DAY_KEY, BATCH).select(*_DAY_KEY, "payments")
+                again = again.join(same, [*_DAY_KEY, "payments"], "left_anti").select(*due.columns)
+            due = newly.union(again)
+        commit(due.select(*_DAILY.fieldNames(), F.lit(batch_id).cast("long").alias(BATCH)), f"{root}/closed", version=batch_id)
+
+    run_until_caught_up(totals, "update", write, f"{root}/_checkpoint")
+    closed = closed_days_table(spark, root)
+    days = latest_from_log(spark, f"{root}/days", _DAILY_STATE, _DAY_KEY).filter("payments > 0").select(*_DAILY.fieldNames())
+    return closed.union(days.join(closed, _DAY_KEY, "left_anti"))
 
 
 def closed_days_table(spark: SparkSession, root: str) -> DataFrame:
-    """Days with at least one counted payment whose closing time the arrival clock (the
-    latest arrival seen in the stream) has passed, with their final totals."""
-    latest = latest_from_log(spark, f"{root}/days", _DAILY_STATE, ["merchant_id", "date_payment"])
-    clock = latest.agg(F.max("last_arrival")).first()[0]
-    if clock is None:
-        return spark.createDataFrame([], _DAILY)
-    deadline = F.date_add("date_payment", CLOSE_AFTER_DAYS).cast("timestamp_ntz")
-    return latest.filter((F.col("payments") > 0) & (deadline <= F.lit(clock))).select(*_DAILY.fieldNames())
+    """Days that have closed so far, with their final totals."""
+    return latest_from_log(spark, f"{root}/closed", _DAILY, _DAY_KEY)
 
 
 # --------------------------------------------------------------------------- entry points
@@ -320,8 +344,8 @@ def stream_contract_paid(spark: SparkSession, data_dir: str, root: str | None =
 def stream_daily_payment_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Collected amounts per merchant and payment day. A payment counts only if it arrived
     before the day's closing time (midnight starting the eighth day after it); later
-    arrivals are ignored. A day is published once the stream's arrival clock has passed
-    its closing time."""
+    arrivals are ignored. Each day is written once, when it closes; the end of the table
+    closes the rest."""
     stream = dataset_stream(spark, data_dir, "payments")
     return daily_payment_totals_stream(spark, stream, root or run_dir(spark, "stream_daily_totals"))
 

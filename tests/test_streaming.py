@@ -76,6 +76,27 @@ def test_daily_totals_equal_batch(spark, data_dir):
     assert_same(out, duck_for(data_dir), jobs.DAILY_PAYMENT_TOTALS_SQL)
 
 
+def test_each_day_is_written_once_when_it_closes(spark, tmp_path):
+    """A feed made up for the test, in three files: the second closes the first day, the third brings a
+    late payment and a repeated one."""
+    import datetime as dt
+
+    schema = "payment_id long, merchant_id int, contract_number long, date_payment date, payment int, channel string, received_at timestamp_ntz"
+    row = lambda i, day, amount, received: (i, 1, 1, dt.date(2020, 1, day), amount, "web", dt.datetime(2020, 1, received, 12))
+    files = [[row(1, 1, 10, 1), row(2, 2, 20, 2)], [row(3, 9, 5, 9)], [row(4, 1, 99, 10), row(1, 1, 10, 10), row(5, 3, None, 10)]]
+    feed, root = str(tmp_path / "feed"), str(tmp_path / "out")
+    after = []
+    for n, rows in enumerate(files):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{feed}/{n}")
+        result = jobs.daily_payment_totals_stream(spark, jobs.table_stream(spark, feed, "payments"), root)
+        closed = spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/closed") if n else result.limit(0)
+        after.append((sorted(tuple(r)[1:] for r in result.collect()), sorted(tuple(r)[1:4] for r in closed.collect())))
+    first, second, third, ninth = (dt.date(2020, 1, d) for d in (1, 2, 3, 9))
+    assert after[0] == ([(first, 1, 10), (second, 1, 20)], [])
+    assert after[1] == ([(first, 1, 10), (second, 1, 20), (ninth, 1, 5)], [(first, 1, 10)])
+    assert after[2] == ([(first, 1, 10), (second, 1, 20), (third, 1, None), (ninth, 1, 5)], [(first, 1, 10), (second, 1, 20)])
+
+
 def test_registered_stream_entry_points_run(spark, small_dir):
     out = jobs.stream_case_reports_upsert(spark, small_dir)
     again = jobs.stream_case_reports_upsert(spark, small_dir)
