@@ -4,11 +4,12 @@ Two documents are linked when their shingle sets have a Jaccard similarity of at
 link is missed and none is guessed:
 
 1. Documents with equal sets become one node, so copies cost nothing further on.
-2. Shingles fall into two classes, rare and frequent, by counts over all documents in a table of
-   fixed size. Rare ones come first in a common order. A node's *prefix* is as many shingles as
-   must contain one of any similar partner's. Rare shingles are indexed singly. Where a prefix
-   reaches into frequent shingles, pairs of them are indexed, within small groups, and the prefix
-   is extended by the one shingle that each group then loses.
+2. The number of nodes that have a shingle is counted exactly: tasks send the shingles of their nodes
+   to shards as packed arrays, and get back only those that other nodes have too. The rarest shingles
+   come first in a common order. A node's *prefix* is as many shingles as must contain one of any
+   similar partner's; most texts have so many of their own that nothing is left to compare.
+   Rare shingles of the prefix are indexed singly. For frequent ones the prefix is extended, and
+   pairs or threes of them are indexed, within small groups.
 3. Nodes that share an index entry are candidates. First each is compared with the entry's first
    node only; then, for entries whose nodes are not connected yet, across what is still apart. A
    large group of near copies therefore needs about one comparison for each member, not for each
@@ -35,7 +36,10 @@ from portolan.llm.hashing import scramble, word_hashes
 from portolan.llm.tables import documents, map_batches, stored, text_groups
 
 WORDS, PERCENT = 5, 80
-_BUCKETS, _CHUNK = 1 << 22, 1 << 16
+_HELD = 2_000_000  # shingles that a task holds before it passes them on
+# Shingles in more sets than this are indexed in pairs; in more than the second, in threes.
+_FREQUENT = (16, 256)
+_DESCRIBED = ["doc_id", "node", "n_shingles", "data", "shard", "nodes", "sizes", "counts", "tokens"]
 _PARITIES = 2_048
 _PLACES = 1 << 21
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -63,79 +67,154 @@ def _parities(own: np.ndarray) -> bytes:
     return np.packbits(counts & 1).tobytes()
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's node, set size and parities, then this task's shingle counts in chunks."""
-    counts = np.zeros(_BUCKETS, np.uint32)
+def _describe(batches: Iterator[pa.RecordBatch], shard_bits: int) -> Iterator[pa.RecordBatch]:
+    """Each document's node, set size and parities; and the shingles of every node new to this task,
+    in blocks for each shard."""
+    seen: set[int] = set()
+    held: list[tuple[int, np.ndarray]] = []
+
+    def blocks() -> pa.RecordBatch:
+        nodes, sizes = np.array([node for node, _ in held], np.int64), np.array([len(own) for _, own in held], np.int32)
+        hashes = np.concatenate([own for _, own in held])
+        shard = _shard(hashes, shard_bits)
+        order = np.argsort(shard.astype(np.uint32), kind="stable")
+        tokens = (hashes[order] >> np.uint64(32 - shard_bits)).astype(np.uint32)
+        place = shard * len(held) + np.repeat(np.arange(len(held)), sizes)
+        used, counts = np.unique(np.sort(place), return_counts=True)
+        first = np.flatnonzero(np.diff(used // len(held), prepend=-1))
+        ends, node, held[:] = np.cumsum(counts), used % len(held), []
+        rows = []
+        for i, j in zip(first.tolist(), [*first[1:].tolist(), len(used)]):
+            own = node[i:j]
+            rows.append((nodes[own].tobytes(), sizes[own].tobytes(), counts[i:j].astype(np.int32).tobytes(), tokens[ends[i] - counts[i] : ends[j - 1]].tobytes()))
+        return pa.RecordBatch.from_arrays([
+            *[pa.nulls(len(rows), k) for k in (pa.int64(), pa.int64(), pa.int64(), pa.binary())],
+            pa.array(used[first] // len(nodes), pa.int32()), *[pa.array(c, pa.binary()) for c in zip(*rows)],
+        ], names=_DESCRIBED)
+
     for batch in text_groups(batches):
         sets = [shingles(t or "") for t in batch.column("text").to_pylist()]
-        counts += np.bincount((np.concatenate(sets) % np.uint64(_BUCKETS)).astype(np.int64), minlength=_BUCKETS).astype(np.uint32)
-        n = len(sets)
+        nodes, n = [_node(s) for s in sets], len(sets)
         yield pa.RecordBatch.from_arrays([
-            batch.column("doc_id"), pa.array([_node(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-            pa.nulls(n, pa.int32()), pa.array([_parities(s) for s in sets], pa.binary()),
-        ], names=["doc_id", "node", "n_shingles", "chunk", "data"])
-    small = np.minimum(counts, 65_535).astype(np.uint16).reshape(-1, _CHUNK)
-    used = np.flatnonzero(small.any(axis=1))
-    yield pa.RecordBatch.from_arrays([
-        pa.nulls(len(used), pa.int64()), pa.nulls(len(used), pa.int64()), pa.nulls(len(used), pa.int64()),
-        pa.array(used, pa.int32()), pa.array([small[i].tobytes() for i in used], pa.binary()),
-    ], names=["doc_id", "node", "n_shingles", "chunk", "data"])
-
-
-def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for chunk, counts in zip(batch.column("chunk").to_pylist(), batch.column("counts").to_pylist()):
-            totals[chunk] = totals.get(chunk, 0) + np.frombuffer(counts, np.uint16).astype(np.int64)
-    yield pa.RecordBatch.from_arrays([
-        pa.array(list(totals), pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary()),
-    ], names=["chunk", "counts"])
-
-
-def _groups(n: int) -> int:
-    """Number of groups of frequent shingles in sets of about ``n``: a power of two near ``n / 6``."""
-    return 1 << max(0, (n // 4).bit_length() - 1)
+            batch.column("doc_id"), pa.array(nodes, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+            pa.array([_parities(s) for s in sets], pa.binary()), pa.nulls(n, pa.int32()), *[pa.nulls(n, pa.binary())] * 4,
+        ], names=_DESCRIBED)
+        for node, own in zip(nodes, sets):
+            if len(own) and node not in seen:
+                seen.add(node)
+                held.append((node, own))
+        if sum(len(own) for _, own in held) > _HELD:
+            yield blocks()
+    if held:
+        yield blocks()
+
+
+def _shard(hashes: np.ndarray, bits: int) -> np.ndarray:
+    return (hashes >> np.uint64(1) >> np.uint64(63 - bits)).astype(np.int64)
+
+
+def _joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
+
+
+def _common(table: pa.Table, shard_bits: int) -> pa.Table:
+    """The shingles of one shard that several nodes have, with the number of these nodes, dealt anew
+    by node."""
+    nodes, sizes, counts = (_joined(table, c, k) for c, k in (("nodes", np.int64), ("sizes", np.int32), ("counts", np.int32)))
+    _, first = np.unique(nodes, return_index=True)
+    new = np.zeros(len(nodes), bool)
+    new[first] = True  # a set that several tasks met counts once
+    owner = np.repeat(np.arange(len(nodes)), counts)
+    keep = new[owner]
+    tokens, owner = _joined(table, "tokens", np.uint32)[keep], owner[keep]
+    order = np.argsort(tokens, kind="stable")
+    tokens, owner = tokens[order], owner[order]
+    start = np.flatnonzero(np.concatenate(([True], tokens[1:] != tokens[:-1])))
+    length = np.diff(np.append(start, len(tokens)))
+    often = np.repeat(np.minimum(length, 65_535), length)
+    tokens, owner, often = (c[often > 1] for c in (tokens, owner, often))
+
+    bucket = _shard(nodes.view(np.uint64), shard_bits)[owner]
+    order = np.lexsort((owner, bucket))
+    tokens, owner, often, bucket = (c[order] for c in (tokens, owner, often, bucket))
+    rows = []
+    starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+    for i, j in zip(starts.tolist(), [*starts[1:].tolist(), len(bucket)]):
+        own, counts = np.unique(owner[i:j], return_counts=True)
+        rows.append((nodes[own].tobytes(), sizes[own].tobytes(), counts.astype(np.int32).tobytes(), tokens[i:j].tobytes(), often[i:j].astype(np.uint16).tobytes()))
+    columns = list(zip(*rows)) or [()] * 5
+    return pa.table([
+        pa.array(bucket[starts], pa.int32()), pa.array([table.column("shard")[0].as_py()] * len(rows), pa.int32()), *[pa.array(c, pa.binary()) for c in columns],
+    ], names=["bucket", "shard", "nodes", "sizes", "counts", "tokens", "often"])
+
+
+def _groups(n: int, together: int) -> int:
+    """Number of groups of frequent shingles in sets of about ``n``: a power of two, at most a quarter
+    of ``n`` for pairs and an eighth for threes."""
+    return 1 << max(0, (n // (4 * (together - 1))).bit_length() - 1)
+
+
+def _combinations(tokens: np.ndarray, groups: int, together: int) -> list[np.ndarray]:
+    """Hashes of all pairs or threes of ``tokens`` that fall into the same group."""
+    group = (scramble(tokens) >> np.uint64(40)) % np.uint64(groups)
+    order = np.argsort(group, kind="stable")
+    group, tokens = group[order], tokens[order]
+    salt, out = np.uint64(groups * 4 + together), []
+    for near in range(1, len(tokens)):
+        pair = group[near:] == group[:-near]
+        if not pair.any():
+            break
+        first = np.flatnonzero(pair)
+        mixed = scramble(scramble(tokens[first] + salt) * np.uint64(3) + tokens[first + near])
+        if together == 2:
+            out.append(mixed)
+            continue
+        for far in range(near + 1, len(tokens)):
+            fits = first + far < len(tokens)
+            fits[fits] = group[first[fits] + far] == group[first[fits]]
+            if not fits.any():
+                break
+            out.append(scramble(mixed[fits] * np.uint64(3) + tokens[first[fits] + far]))
+    return out
 
 
-def index_entries(own: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Index entries of one set; any two similar, unequal sets have one in common.
+def index_entries(tokens: np.ndarray, often: np.ndarray, n: int) -> np.ndarray:
+    """Index entries of a set of ``n`` shingles; any two similar, unequal sets have one in common.
 
-    ``frequent``: whether each shingle bucket is frequent.
+    ``tokens``: those shingles that other sets have too, rarest first, and ``often``: how many sets
+    have them. The others come before them in the order but need no entry.
     """
-    n = len(own)
-    needed = n - -(-n * PERCENT // 100) + 1
-    often = frequent[(own % np.uint64(len(frequent))).astype(np.int64)]
-    rare = own[~often][:needed]
-    if len(rare) == needed or n < 2:
-        return rare
-    out, needed, often = [rare], needed - len(rare), own[often]
-    # A partner may be larger by a quarter and then have more groups, so both numbers are served.
-    for groups in {_groups(n), _groups(n * 100 // PERCENT + 1)}:
-        group = (often >> np.uint64(40)) % np.uint64(groups)
-        order = np.argsort(group, kind="stable")
-        group, mine = group[order], often[order]
-        first = np.concatenate(([True], group[1:] != group[:-1]))
-        enough = int(np.searchsorted(np.cumsum(~first), needed)) + 1
-        group, mine = group[:enough], mine[:enough]
-        for step in range(1, len(mine)):
-            same = group[step:] == group[:-step]
-            if not same.any():
-                break
-            out.append(scramble(mine[:-step][same] * np.uint64(3) + mine[step:][same] * np.uint64(5) + np.uint64(groups)))
+    alone = n - len(tokens)
+    prefix = n - -(-n * PERCENT // 100) + 1
+    kind = np.searchsorted(_FREQUENT, often, side="left")
+    reached = kind[: max(0, prefix - alone)]
+    out = [tokens[: len(reached)][reached == 0]]
+    for together in (2, 3):
+        # If the rarest common shingle is of this kind, so are all others, or more frequent.
+        if not (reached == together - 1).any():
+            continue
+        # A partner may be larger by a quarter and then have more groups, so both numbers are served.
+        for groups in {_groups(n, together), _groups(n * 100 // PERCENT + 1, together)}:
+            reach = max(0, prefix - alone + (together - 1) * groups)
+            out += _combinations(tokens[:reach][kind[:reach] >= together - 1], groups, together)
     return np.unique(np.concatenate(out))
 
 
-def _index(batches: Iterator[pa.RecordBatch], frequent: bytes) -> Iterator[pa.RecordBatch]:
-    often, seen = np.unpackbits(np.frombuffer(frequent, np.uint8)).astype(bool), set()
-    for batch in text_groups(batches, 1_000_000):
-        sets = {_node(s): s for s in (shingles(t or "") for t in batch.column("text").to_pylist())}
-        new = [node for node in sets if node not in seen]
-        if not new:
-            continue
-        seen.update(new)
-        entries = [index_entries(sets[node], often) for node in new]
-        nodes = np.repeat(np.array(new, np.int64), [len(e) for e in entries])
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(entries).view(np.int64)), pa.array(nodes)], names=["entry", "node"])
+def _index(table: pa.Table) -> pa.Table:
+    """Index entries of the nodes of one bucket."""
+    counts = _joined(table, "counts", np.int32)
+    nodes, sizes = (np.repeat(_joined(table, c, k), counts) for c, k in (("nodes", np.int64), ("sizes", np.int32)))
+    shards = np.repeat(table.column("shard").to_numpy(), [len(t) // 4 for t in table.column("tokens").to_pylist()])
+    tokens = shards.astype(np.uint64) << np.uint64(32) | _joined(table, "tokens", np.uint32)
+    often = _joined(table, "often", np.uint16)
+    order = np.lexsort((tokens, often, nodes))
+    nodes, sizes, tokens, often = (c[order] for c in (nodes, sizes, tokens, often))
+    starts = np.flatnonzero(np.concatenate(([True], nodes[1:] != nodes[:-1])))
+    found = []
+    for i, j in zip(starts.tolist(), [*starts[1:].tolist(), len(nodes)]):
+        entries = index_entries(tokens[i:j], often[i:j], int(sizes[i]))
+        found.append((entries.view(np.int64), np.full(len(entries), nodes[i])))
+    return pa.table([pa.array(np.concatenate(c)) for c in zip(*found)], names=["entry", "node"])
 
 
 def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,6 +277,45 @@ def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
                               lambda b: _verify(b), "a long, b long"), "similar_pairs")
 
 
+def _candidates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Node, size and parities of each document, and the index entries that several nodes share."""
+    # Shards of some million shingles at the usual lengths of texts; longer ones only make them larger.
+    shard_bits = max(0, (docs.count() >> 13).bit_length())
+    described = stored(map_batches(docs.select("doc_id", "text"), lambda b: _describe(b, shard_bits), (
+        "doc_id long, node long, n_shingles long, data binary, shard int, nodes binary, sizes binary, counts binary, tokens binary")), "shingle_sets")
+    blocks = described.where("shard IS NOT NULL").select("shard", "nodes", "sizes", "counts", "tokens")
+    common = blocks.groupBy("shard").applyInArrow(
+        lambda t: _common(t, shard_bits), "bucket int, shard int, nodes binary, sizes binary, counts binary, tokens binary, often binary")
+    # Dealt by entry once; counting and joining back keep to that.
+    entries = common.groupBy("bucket").applyInArrow(lambda t: _index(t), "entry long, node long").repartition("entry")
+    shared = entries.groupBy("entry").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    return described.where("shard IS NULL"), stored(entries.join(shared, "entry").select("entry", "node", "hub"), "shingle_index")
+
+
+def _nodes(described: DataFrame, postings: DataFrame) -> DataFrame:
+    nodes = described.where("n_shingles > 0").join(postings.select("node").distinct(), "node", "left_semi")
+    return stored(nodes.groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("data").alias("data")), "shingle_nodes")
+
+
+def count_links(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``n_links``, the number of other rows that each row of ``docs`` is
+    similar to.
+
+    Every pair of different sets with a common entry is verified, so the work grows with the square of
+    a group of near copies; exact copies are counted as a group. Rows without words have no links.
+    """
+    described, postings = _candidates(docs)
+    sides = [postings.select("entry", F.col("node").alias(c)) for c in "ab"]
+    pairs = sides[0].join(sides[1], "entry").where("a < b").select("a", "b").distinct()
+    links = _linked(pairs, _nodes(described, postings), docs)
+    copies = described.groupBy("node").agg(F.count("*").alias("copies"))
+    both = links.union(links.select("b", "a"))
+    others = both.join(copies.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.sum("copies").alias("others"))
+    n_links = F.when(F.col("n_shingles") > 0, F.col("copies") - 1 + F.coalesce("others", F.lit(0))).otherwise(0)
+    return described.join(copies, "node").join(others, "node", "left").select("doc_id", "n_shingles", n_links.alias("n_links"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (smallest linked id, directly or over others) for
     each row of ``docs`` (``doc_id``, ``text``).
@@ -206,24 +324,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     id unless a linked row has one.
     """
     docs = docs.select("doc_id", "text")
-    described = stored(map_batches(
-        docs, lambda b: _describe(b), "doc_id long, node long, n_shingles long, chunk int, data binary"), "shingle_sets")
-    rows = described.where("chunk IS NULL").select("doc_id", "node", "n_shingles")
-    totals = map_batches(described.where("chunk IS NOT NULL").select("chunk", F.col("data").alias("counts")).repartition("chunk"),
-                         lambda b: _add_counts(b), "chunk int, counts binary").collect()  # one table of fixed size
-    counts = np.zeros((_BUCKETS // _CHUNK, _CHUNK), np.int64)
-    for row in totals:
-        counts[row["chunk"]] += np.frombuffer(row["counts"], np.int64)
-    frequent = np.packbits(counts.ravel() > 32 + 2 * counts.mean()).tobytes()
-
-    # Dealt by entry once; removing copies, counting and joining back all keep to that.
-    entries = map_batches(docs, lambda b: _index(b, frequent), "entry long, node long").repartition("entry").distinct()
-    shared = entries.groupBy("entry").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    postings = stored(entries.join(shared, "entry").select("entry", "node", "hub"), "shingle_index")
-
-    nodes = described.where("chunk IS NULL AND n_shingles > 0").join(postings.select("node").distinct(), "node", "left_semi")
-    nodes = stored(nodes.groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("data").alias("data")), "shingle_nodes")
+    described, postings = _candidates(docs)
+    rows, nodes = described.select("doc_id", "node", "n_shingles"), _nodes(described, postings)
     near = _linked(postings.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), nodes, docs)
     found = stored(components(near), "near_components")
 

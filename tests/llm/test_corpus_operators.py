@@ -108,16 +108,36 @@ def test_near_duplicates_match_all_pairs(docs, nothing, texts):
     assert found == {i: (len(sets[i]), group[i]) for i in sets}
     assert jaccard_join.near_duplicates(nothing).isEmpty()
 
+    ids = [*sets, max(sets)]  # the last row is there twice
+    alike = lambda a, b: sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    links = [(i, len(sets[i]), sum(bool(alike(i, ids[k])) for k in range(len(ids)) if k != n)) for n, i in enumerate(ids)]
+    assert sorted(map(tuple, jaccard_join.count_links(docs).collect())) == sorted(links)
+
+
+def test_similar_sets_share_an_index_entry():
+    """Sets of all sizes with a common order of shingles, in all mixes of rare and frequent ones."""
+    rng = np.random.default_rng(4)
+    for _ in range(3_000):
+        n = int(rng.integers(4, 120))
+        often = np.sort(rng.choice([2, 16, 17, 256, 257, 5_000], 2 * n, p=rng.dirichlet(np.ones(6) * 0.3)))
+        tokens = np.arange(2 * n, dtype=np.uint64) * np.uint64(1 << 30)
+        union = np.sort(rng.permutation(2 * n)[:n])
+        own = rng.permutation(n)[: n * 20 // 100]  # shingles that only one of both has
+        cut = int(rng.integers(0, len(own) + 1))
+        one, other = (np.delete(union, part) for part in (own[:cut], own[cut:]))
+        found = [jaccard_join.index_entries(tokens[s], often[s], len(s)) for s in (one, other)]
+        assert len(np.intersect1d(*found)) or len(one) == len(other) == len(union)
+
 
 def test_index_entries_meet_for_similar_sets_of_frequent_shingles():
     rng = np.random.default_rng(5)
-    frequent = np.ones(64, bool)
+    frequent = lambda own: (own, np.full(len(own), 5_000), len(own))
     for n in (2, 3, 5, 8, 20, 100, 400):
         for _ in range(30):
             a = np.unique(rng.integers(0, 1 << 63, n, dtype=np.uint64))
             b = np.delete(a, rng.choice(len(a), len(a) // 5, replace=False))
             assert len(a) == len(b) or np.intersect1d(
-                jaccard_join.index_entries(a, frequent), jaccard_join.index_entries(b, frequent)).size
+                *(jaccard_join.index_entries(*frequent(own)) for own in (a, b))).size
 
 
 class _Largest(AccumulatorParam):
