@@ -43,9 +43,9 @@ REPORTS = "said says called calls claimed claims wrote writes quoted reported al
 
 # At most about so many labelled documents of each class are read for learning.
 SAMPLE = 10_000
-# Largest learned word list; more evidence goes first.
-VOCABULARY = 5_000
+# Word beginnings of these lengths may be terms too.
 _LENGTHS = (4, 5, 6, 7, 8)
+_BUCKETS = 1 << 20  # hash buckets that samples are drawn by
 _MIN_EVIDENCE, _MIN_PRECISION = 16.0, 0.97
 _STARTER_ODDS, _MAX_ODDS, _BIAS = 4.0, 7.0, -2.4
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;\n]")
@@ -243,18 +243,19 @@ def learn_terms(labelled: DataFrame, sample: int = SAMPLE) -> dict[str, float]:
     """Term list from documents with ``text`` and ``toxic`` (0 or 1): the starter insults, the threats
     and the terms that mark toxic documents, with their log odds.
 
-    Reads about ``sample`` documents of each class, chosen by the hash of their text. Rows with a
-    missing label or text are left out; without any rows the starter list stays as it is.
+    Reads about ``sample`` documents of each class, chosen by the hash of their text, and counts
+    copies of a text once. Rows with a missing label or text are left out; without any rows the
+    starter list stays as it is.
     """
     labelled = labelled.select("text", F.col("toxic").cast("int")).where("text IS NOT NULL AND toxic IN (0, 1)")
     sizes = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
-    buckets = 1 << 20
     limit = F.lit(0)
     for label, size in sizes.items():
-        limit = F.when(F.col("toxic") == label, math.ceil(buckets * min(1.0, sample / size))).otherwise(limit)
-    chosen = stored(labelled.where(F.pmod(F.xxhash64("text"), F.lit(buckets)) < limit), "toxicity_sample")
+        limit = F.when(F.col("toxic") == label, math.ceil(_BUCKETS * min(1.0, sample / size))).otherwise(limit)
+    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(_BUCKETS)) < limit)
+    chosen = stored(chosen.groupBy("text").agg(F.max("toxic").alias("toxic")), "toxicity_sample")
     counts = map_batches(chosen, lambda batches: _terms(batches), "term string, toxic long, clean long")
-    n = {label: max(1, min(size, sample)) for label, size in sizes.items()}
+    n = {row["toxic"]: row["count"] for row in chosen.groupBy("toxic").count().collect()}
     n_toxic, n_clean = n.get(1, 1), n.get(0, 1)
     share = n_toxic / (n_toxic + n_clean)
     total = F.col("toxic") + F.col("clean")
@@ -266,7 +267,7 @@ def learn_terms(labelled: DataFrame, sample: int = SAMPLE) -> dict[str, float]:
         counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .withColumn("evidence", 2 * gain)
         .where((F.col("toxic") > 1) & (F.col("evidence") >= _MIN_EVIDENCE) & (rates[0] >= _MIN_PRECISION * (rates[0] + rates[1])))
-        .orderBy(F.desc("evidence"), "term").limit(VOCABULARY).collect()
+        .orderBy(F.desc("evidence"), "term").collect()
     )
     odds = dict.fromkeys([*INSULTS, *(f"{w}!" for w in THREATS)], _STARTER_ODDS)
     seen = map_batches(chosen, lambda batches: _starters(batches), "term string, toxic double, clean double")
@@ -276,7 +277,7 @@ def learn_terms(labelled: DataFrame, sample: int = SAMPLE) -> dict[str, float]:
     if not candidates:
         return odds
     numbers = {term: i for i, (term, _, _) in enumerate(candidates)}
-    toxic = chosen.where("toxic = 1").select("text").distinct()
+    toxic = chosen.where("toxic = 1").select("text")
     texts = [row["terms"] for row in map_batches(toxic, lambda b: _matches(b, numbers), "terms array<int>").collect()]
     for i in explaining(candidates, texts, n_clean):
         term, seen, clean = candidates[i]
@@ -304,15 +305,27 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def labelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Texts and toxicity labels to learn from: labelled documents that are not held out."""
-    labels = load(spark, data_dir, "labels").where(~held_out()).select("doc_id", "toxic")
-    return documents(spark, data_dir).join(labels, "doc_id").select("text", "toxic")
+def labelled_sample(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """``text`` and ``toxic`` of about ``sample`` documents of each class.
+
+    They are drawn from ``labels`` (``doc_id``, ``toxic``) alone, by the hash of their id. Only this
+    short list travels, and every text is read where it lies. A document with several labels is toxic
+    if one of them says so.
+    """
+    labels = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    labels = stored(labels, "toxicity_labels")
+    limit = F.lit(0)
+    for row in labels.groupBy("toxic").count().collect():
+        limit = F.when(F.col("toxic") == row["toxic"], math.ceil(_BUCKETS * min(1.0, sample / row["count"]))).otherwise(limit)
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(_BUCKETS)) < limit)
+    return stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "toxicity_texts")
 
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Toxicity of every document, with the held-out ones marked so that scores can be judged."""
-    scored = score_toxicity(documents(spark, data_dir), learn_terms(labelled_documents(spark, data_dir)))
+    """Toxicity of every document, with the held-out ones marked so that scores can be judged: nothing
+    is learned from them."""
+    docs, labels = documents(spark, data_dir), load(spark, data_dir, "labels").where(~held_out())
+    scored = score_toxicity(docs, learn_terms(labelled_sample(docs, labels)))
     return scored.select(
         "doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
