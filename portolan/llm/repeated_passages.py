@@ -1,14 +1,17 @@
 """Removal of passages of 50 words that an earlier document already has.
 
-Stretches of text that may be repeated meet in shards (see ``repeats``), those of one anchor in the
-order of their documents. So a dictionary of the passages seen so far tells for each passage whether
-an earlier document has it.
+Stretches of text that may be repeated meet in shards (see ``repeats``). A shard reads each different
+stretch once, in the order of the documents, and confirms which passages recur. Neighbouring passages
+that first occur in the same document join into one phrase. The phrases are compiled into an
+Aho-Corasick automaton over word numbers, and every stretch is streamed through it: the automaton
+locates all occurrences in one pass, however many phrases there are, and each phrase knows its first
+document.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,24 +26,35 @@ PASSAGES = Unit(words=True, window=WINDOW, anchor=8, within=False)
 
 def locate_passages(groups: list[list[Stretch]]) -> list[tuple[Stretch, int, int]]:
     """Windows that also start in a document of smaller id, as runs in their stretch."""
-    found = []
+    import ahocorasick
+
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+    numbers: dict[bytes, int] = {}
+    texts: list[tuple[tuple[int, ...], list[Stretch]]] = []
     for group in groups:
         if group[0].doc_id == group[-1].doc_id:
             continue
-        first: dict[bytes, int] = {}
+        copies: dict[bytes, list[Stretch]] = {}
         for stretch in group:
-            words = stretch.text.split()
-            text, edges = b" ".join(words), [0, *accumulate(len(w) + 1 for w in words)]
-            start = None
-            for i in range(stretch.windows):
-                repeated = first.setdefault(text[edges[i] : edges[i + WINDOW] - 1], stretch.doc_id) < stretch.doc_id
-                if repeated and start is None:
-                    start = i
-                elif not repeated and start is not None:
-                    found.append((stretch, start, i - 1))
-                    start = None
-            if start is not None:
-                found.append((stretch, start, stretch.windows - 1))
+            copies.setdefault(stretch.text, []).append(stretch)
+        first: dict[bytes, int] = {}
+        for text, own in copies.items():
+            words = tuple([numbers.setdefault(w, len(numbers)) for w in text.split()])
+            data, start = array("I", words).tobytes(), 0
+            firsts = [first.setdefault(data[4 * i : 4 * (i + WINDOW)], own[0].doc_id) for i in range(own[0].windows)]
+            for end in range(1, len(firsts) + 1):
+                if end == len(firsts) or firsts[end] != firsts[start]:
+                    if firsts[start] < own[-1].doc_id:
+                        automaton.add_word(words[start : end - 1 + WINDOW], (end - start, firsts[start]))
+                    start = end
+            texts.append((words, own))
+    if not len(automaton):
+        return []
+    automaton.make_automaton()
+    found = []
+    for words, own in texts:
+        runs = [(last - WINDOW + 2 - n, last - WINDOW + 1, doc_id) for last, (n, doc_id) in automaton.iter(words)]
+        found += [(stretch, start, end) for stretch in own for start, end, doc_id in runs if doc_id < stretch.doc_id]
     return found
 
 

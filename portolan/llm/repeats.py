@@ -8,9 +8,10 @@ The search works for words and for bytes alike:
    are sent, with their text, to the shard of their anchor. So equal windows always meet.
 3. A shard reads its stretches anchor by anchor in the order of the documents and compares them
    exactly; how is up to the caller (``compare``).
-4. Windows of *common* anchors, which the table counted more than ``COMMON`` times, do not go to one
-   shard. They are dealt by a 128-bit hash of the whole window, Spark finds the first place of each
-   by a partially aggregated minimum, and this is joined back to the windows.
+4. Stretches of *common* anchors, which the table counted more than ``COMMON`` times, do not go to one
+   shard. They are dealt by a 128-bit hash of their text, and Spark finds the first place of each by a
+   partially aggregated minimum. Later copies are repeated as a whole. Only the windows of first copies
+   are dealt once more, by their own hashes, in the same way.
 5. The ranges found are gathered for each document and joined with its text.
 
 So no task holds more than ``COMMON`` stretches of an anchor, however many documents share it. The
@@ -34,6 +35,7 @@ from portolan.llm.tables import map_batches, stored, text_groups
 _BITS, _CHUNK_BITS = 28, 22
 _BLOCK = 4_000_000  # a shard compares anchors together until their texts have so many bytes
 COMMON = 4_000
+_SEEN = 1_000_000  # stretches that a task remembers before it starts anew
 _LAST = (1 << 63) - 1  # place of documents without id: after all others
 
 
@@ -62,14 +64,14 @@ class Unit:
         hashes, first, last, _ = anchors(values, self.window, self.anchor)
         return hashes, first, last, starts[first], ends[last + self.window - 1]
 
-    def window_hashes(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Two independent hashes of each window."""
+    def hashers(self, text: bytes) -> tuple[RunHasher, RunHasher]:
+        """Two independent hashers of the text's units."""
         data = np.frombuffer(text, np.uint8)
         values = byte_values(data), scramble(byte_values(data))
         if self.words:
             spans = word_spans(data)
             values = tuple(RunHasher(v).runs(*spans) for v in values)
-        return tuple(RunHasher(v).fixed(self.window) for v in values)
+        return tuple(RunHasher(v) for v in values)
 
 
 @dataclass
@@ -141,47 +143,60 @@ def _send(batches: Iterator[pa.RecordBatch], unit: Unit, table: np.ndarray, comm
             )
 
 
-def _common_windows(batches: Iterator[pa.RecordBatch], unit: Unit, common: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Each different window with a common anchor, by its hashes, and where it starts in the row."""
+def _common_stretches(batches: Iterator[pa.RecordBatch], unit: Unit, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Stretches with a common anchor, by the hashes of their text. The first copy in this task also has
+    the hashes of its windows."""
+    seen: set[tuple[int, int]] = set()
     for batch in text_groups(batches, 1_000_000):
-        columns: list[list[np.ndarray]] = [[], [], [], [], []]
-        offsets = [np.zeros(1, np.int64)]
+        rows: list[tuple] = []
         for place, row, text in zip(*(batch.column(c).to_pylist() for c in ("place", "row", "text"))):
             text = (text or "").encode("utf-8", "replace")
             hashes, first, last, _, _ = unit.stretches(text)
             chosen = np.isin(_places(hashes).astype(np.int64), common)
             if not chosen.any():
                 continue
-            starts = np.flatnonzero(np.repeat(chosen, last - first + 1))
-            one, two = (h[starts] for h in unit.window_hashes(text))
-            order = np.lexsort((two, one))
-            one, two, starts = one[order], two[order], starts[order]
-            new = np.flatnonzero(np.concatenate(([True], (one[1:] != one[:-1]) | (two[1:] != two[:-1]))))
-            for column, values in zip(columns, (one[new].view(np.int64), two[new].view(np.int64), np.full(len(new), place),
-                                                np.full(len(new), row), starts)):
-                column.append(values)
-            offsets.append(offsets[-1][-1] + np.append(new[1:], len(starts)))
-        if columns[0]:
-            one, two, place, row, starts = (np.concatenate(c) for c in columns)
-            yield pa.RecordBatch.from_arrays([
-                *(pa.array(c, pa.int64()) for c in (one, two, place, row)),
-                pa.ListArray.from_arrays(pa.array(np.concatenate(offsets), pa.int32()), pa.array(starts, pa.int32())),
-            ], names=["one", "two", "place", "row", "starts"])
+            first, last = first[chosen], last[chosen]
+            hashers = unit.hashers(text)
+            one, two = (h.runs(first, last + unit.window).view(np.int64).tolist() for h in hashers)
+            windows = np.stack([h.fixed(unit.window) for h in hashers], axis=1)
+            for key, a, b in zip(zip(one, two), first.tolist(), last.tolist()):
+                rows.append((*key, place, row, a, b - a + 1, None if key in seen else windows[a : b + 1].tobytes()))
+                seen.add(key)
+            if len(seen) > _SEEN:
+                seen.clear()
+        if rows:
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(c, pa.int64()) for c in list(zip(*rows))[:6]), pa.array([r[6] for r in rows], pa.binary())],
+                names=["one", "two", "place", "row", "first", "windows", "hashes"])
+
+
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each window of the given stretches."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        counts = batch.column("windows").to_numpy()
+        hashes = np.frombuffer(b"".join(batch.column("hashes").to_pylist()), np.int64).reshape(-1, 2)
+        place, row, first = (np.repeat(batch.column(c).to_numpy(), counts) for c in ("place", "row", "first"))
+        start = first + np.arange(len(first)) - np.repeat(np.cumsum(counts) - counts, counts)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.ascontiguousarray(c)) for c in (hashes[:, 0], hashes[:, 1], place, row, start)], names=["one", "two", "place", "row", "first"])
 
 
 def _common_ranges(rows: DataFrame, unit: Unit, common: np.ndarray) -> DataFrame:
     """Ranges of the repeated windows that have a common anchor."""
-    windows = stored(map_batches(rows, lambda b: _common_windows(b, unit, common),
-                                 "one long, two long, place long, row long, starts array<int>"), "common_windows")
-    if unit.within:
-        own = F.struct("place", F.col("starts")[0].alias("start"), "row")
-        firsts = windows.groupBy("one", "two").agg(F.min(own).alias("earliest"))
-        again = F.when(F.col("earliest") < own, F.col("starts")).otherwise(F.expr("slice(starts, 2, size(starts))"))
-    else:
-        firsts = windows.groupBy("one", "two").agg(F.min("place").alias("earliest"))
-        again = F.when(F.col("earliest") < F.col("place"), F.col("starts"))
-    ranges = F.transform(again, lambda s: F.struct(s.cast("long").alias("start"), (s + unit.window).cast("long").alias("end")))
-    return windows.join(firsts, ["one", "two"]).select("place", "row", ranges.alias("ranges")).where(F.size("ranges") > 0)
+    own = F.struct("place", "first", "row") if unit.within else F.col("place")
+    ranges = lambda end: F.array(F.struct(F.col("first").alias("start"), (F.col("first") + end).alias("end"))).alias("ranges")
+    stretches = stored(map_batches(rows, lambda b: _common_stretches(b, unit, common), (
+        "one long, two long, place long, row long, first long, windows long, hashes binary")), "common_stretches")
+    firsts = stretches.groupBy("one", "two").agg(F.min(own).alias("earliest"), F.max("hashes").alias("hashes"))
+    later = F.col("earliest") < own
+    dealt = stored(stretches.drop("hashes").join(firsts, ["one", "two"]).select(
+        "place", "row", "first", "windows", later.alias("later"), F.when(~later, F.col("hashes")).alias("hashes")), "common_copies")
+    windows = stored(map_batches(dealt.where("NOT later"), _split, "one long, two long, place long, row long, first long"), "common_windows")
+    firsts = windows.groupBy("one", "two").agg(F.min(own).alias("earliest"))
+    again = windows.join(firsts, ["one", "two"]).where(later).select("place", "row", ranges(F.lit(unit.window)))
+    return again.union(dealt.where("later").select("place", "row", ranges(F.col("windows") - 1 + unit.window)))
 
 
 # Compares the stretches of some anchors, given as lists in document order. Returns (stretch, first
