@@ -27,7 +27,8 @@ from portolan.llm.tables import documents, map_batches, text_groups
 KINDS = ("email", "ip", "card", "phone")
 SAMPLE = 10_000
 _SURE = 0.9
-_ROUNDS, _STEPS = 12, 300
+_SETTLED, _ROUNDS = 1e-3, 1_000  # messages pass until they change less; the second only ends loops that never settle
+_STEPS = 300
 
 _ANY = re.compile(r"[0-9@]")
 _HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -103,21 +104,28 @@ def _features(text: str, tokens: list[tuple[int, int]]) -> np.ndarray:
     return np.array(rows, float).reshape(len(tokens), -1)
 
 
-def _edges(text: str, tokens: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+def _likenesses(token: str) -> set[str]:
+    """Keys that similar tokens share: equal letters and digits, equal last digits of longer numbers,
+    and equal names before an "@"."""
+    core = "".join(c for c in token if c.isalnum())
+    digits = "".join(c for c in token if c.isdigit())
+    name = "".join(c for c in token.partition("@")[0] if c.isalnum()) if "@" in token else ""
+    keys = {core} if len(core) >= (5 if core == digits else 3) else set()
+    return keys | ({f"#{digits[-7:]}"} if len(digits) >= 7 else set()) | ({f"{name}@"} if len(name) >= 3 else set())
+
+
+def _edges(text: str, tokens: list[tuple[int, int]], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of tokens that share a potential, and whether each is a skip.
 
-    Equal or similar tokens (same letters and digits) are linked one after another, so a token
-    repeated often adds one edge each time.
+    Each token is linked to the first one like it that has a label, or else to the first like it. So
+    evidence is one step away however often and however far apart a token is repeated.
     """
-    pairs, last = [], {}
-    for i, (start, end) in enumerate(tokens):
-        if i and start - tokens[i - 1][1] <= 1:
-            pairs.append((i - 1, i, 0))
-        core = "".join(c for c in text[start:end].lower() if c.isalnum())
-        if len(core) >= 3:
-            if core in last:
-                pairs.append((last[core], i, 1))
-            last[core] = i
+    pairs, first, known = [], {}, labels.tolist()
+    keys = [_likenesses(text[start:end].lower()) for start, end in tokens]
+    for i in sorted(range(len(tokens)), key=lambda i: (known[i] == 0, i)):
+        linked = {first.setdefault(key, i) for key in keys[i]}
+        pairs += [(j, i, 1) for j in linked if j != i]
+    pairs += [(i - 1, i, 0) for i in range(1, len(tokens)) if tokens[i][0] - tokens[i - 1][1] <= 1]
     table = np.array(pairs, np.int64).reshape(-1, 3)
     return table[:, :2], table[:, 2]
 
@@ -144,7 +152,7 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             tokens = _tokens(text)
             labels = _labels(tokens, pattern_spans(text))
-            edges, skips = _edges(text, tokens)
+            edges, skips = _edges(text, tokens, labels)
             rows["features"].append(_features(text, tokens).ravel())
             rows["labels"].append(labels)
             rows["pairs"].append((skips * 25 + labels[edges[:, 0]] * 5 + labels[edges[:, 1]]).ravel())
@@ -166,7 +174,7 @@ class SkipChainField:
         known = np.flatnonzero(fixed)
         node[known] = -50.0
         node[known, fixed[known]] = 0.0
-        edges, skips = _edges(text, tokens)
+        edges, skips = _edges(text, tokens, fixed)
         source, target = np.concatenate([edges, edges[:, ::-1]]).T
         potential = np.concatenate([self.edge[skips], self.edge[skips].transpose(0, 2, 1)])
         messages, back = np.zeros((len(source), node.shape[1])), np.roll(np.arange(len(source)), len(edges))
@@ -175,7 +183,9 @@ class SkipChainField:
             out = (total[source] - messages[back])[:, :, None] + potential
             top = out.max(axis=1)
             out = top + np.log(np.exp(out - top[:, None, :]).sum(axis=1))
-            messages = 0.5 * messages + 0.5 * (out - out.max(axis=1, keepdims=True))
+            before, messages = messages, 0.5 * messages + 0.5 * (out - out.max(axis=1, keepdims=True))
+            if np.abs(messages - before).max() < _SETTLED:
+                break
             total = node.copy()
             np.add.at(total, target, messages)
         total = np.exp(total - total.max(axis=1, keepdims=True))
@@ -220,12 +230,16 @@ def learn_field(docs: DataFrame, sample: int = SAMPLE) -> SkipChainField:
         guess /= guess.sum(axis=1, keepdims=True)
         weights += 2.0 * (features.T @ (truth - guess) / len(labels) - 1e-4 * weights)
     pairs = np.bincount(np.concatenate([np.zeros(0, np.int64), *(np.array(r["pairs"], np.int64) for r in rows)]), minlength=2 * n * n)
-    # Counts start from "equal labels are likelier", which few examples then cannot undo.
-    counts = pairs.reshape(2, n, n) + 1.0 + 4.0 * np.eye(n)
+    # Counts start from "equal labels are likelier", which few examples then cannot undo. Where only one
+    # of two like tokens has a label, the patterns may have missed the other, so these pairs don't count.
+    pairs = pairs.reshape(2, n, n)
+    pairs[1, 0, 1:] = pairs[1, 1:, 0] = 0
+    counts = pairs + np.array([1.0, 0.02])[:, None, None] + 4.0 * np.eye(n)
     counts = counts + counts.transpose(0, 2, 1)
     joint = counts / counts.sum(axis=(1, 2), keepdims=True)
     lift = np.log(joint / (joint.sum(axis=2, keepdims=True) * joint.sum(axis=1, keepdims=True)))
-    return SkipChainField(weights, *np.clip(lift, -3.0, 3.0))
+    # Mentions of the same thing say more about each other than neighbours do.
+    return SkipChainField(weights, np.clip(lift[0], -3.0, 3.0), np.clip(lift[1], -8.0, 8.0))
 
 
 def masked(text: str, spans: list[Span]) -> str:

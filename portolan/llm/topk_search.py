@@ -2,9 +2,10 @@
 
 Vector components play the part of terms. For one query, a component adds at most its query
 weight times the largest (or, for negative weights, smallest) value of the component in the block.
-Sorted by this bound, the first components are *essential*: they are summed for every vector.
-The rest together cannot lift a vector over the k-th best score so far unless its partial sum is
-already close, so they are probed only for vectors that can still compete. Scores are sums of
+Components are sorted by how much they can matter. The k-th best score found so far is the running
+threshold: the last components, which together cannot lift a vector that gains nothing from the
+others over it, are *non-essential*. Vectors are read in runs; the essential components are summed for
+all of a run, the others are probed only for vectors that can still compete. Scores are sums of
 integers below 2**53 and therefore exact.
 
 Vectors travel in blocks of fixed size. Every block of queries meets every block of vectors, each
@@ -24,7 +25,7 @@ from portolan.llm.tables import map_batches, stored
 from portolan.sources import load
 
 BLOCK = 4_096
-_STEP = 8  # components summed between two looks at the bounds
+_RUN, _STEP = 1_024, 16  # vectors read, and components probed, between two looks at the threshold
 
 
 def _pack(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
@@ -33,8 +34,9 @@ def _pack(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBat
 
     def block(own: list) -> pa.RecordBatch:
         ids, values = np.array([i for i, _ in own], np.int64), np.array([v for _, v in own], np.int64)
+        values = values.astype(np.result_type(np.min_scalar_type(-1), *map(np.min_scalar_type, (values.min(initial=0), values.max(initial=0)))))
         return pa.RecordBatch.from_pydict({
-            "width": pa.array([values.shape[1]], pa.int32()), "ids": [ids.tobytes()], "vectors": [values.tobytes()],
+            "width": pa.array([values.shape[1]], pa.int32()), "ids": [ids.tobytes()], "vectors": [bytes([values.itemsize]) + values.tobytes()],
         })
 
     for batch in batches:
@@ -47,42 +49,51 @@ def _pack(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBat
     yield from (block(own) for own in waiting.values() if own)
 
 
-def max_score(query: np.ndarray, vectors: np.ndarray, highest: np.ndarray, lowest: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of ``vectors`` that may be among the ``k`` best for ``query``, with their scores."""
-    bounds = np.maximum(query * highest, query * lowest)
-    floors = np.minimum(query * highest, query * lowest)
-    order = np.argsort(floors - bounds, kind="stable")
-    rest_up = np.append(np.cumsum(bounds[order][::-1])[::-1], 0.0)
-    rest_down = np.append(np.cumsum(floors[order][::-1])[::-1], 0.0)
-    rows, scores = np.arange(vectors.shape[1]), np.zeros(vectors.shape[1])
-    for start in range(0, len(query), _STEP):
-        terms = order[start : start + _STEP]
-        part = vectors[terms] if len(rows) == vectors.shape[1] else vectors[np.ix_(terms, rows)]
-        scores = scores + query[terms] @ part
-        if len(rows) > k:
-            done = start + len(terms)
-            # k rows are sure to reach this score, so rows that cannot are out.
-            sure = np.partition(scores, len(scores) - k)[len(scores) - k] + rest_down[done]
-            keep = scores + rest_up[done] >= sure
-            if not keep.all():
-                rows, scores = rows[keep], scores[keep]
-    return rows, scores
+def _numbers(data: bytes, rows: int) -> np.ndarray:
+    """Vectors of a block, which holds them in the smallest integers that fit."""
+    return np.frombuffer(data[1:], f"i{data[0]}").reshape(rows, -1).astype(float)
+
+
+def max_score(query: np.ndarray, vectors: np.ndarray, highest: np.ndarray, lowest: np.ndarray, k: int, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` best columns of ``vectors`` for ``query`` and their scores, ties by smaller id."""
+    most, least = np.maximum(query * highest, query * lowest), np.minimum(query * highest, query * lowest)
+    order = np.argsort(least - most, kind="stable")
+    query, vectors = query[order], vectors[order]
+    rest = np.append(np.cumsum(most[order][::-1])[::-1], 0.0)  # what the components from each on can add
+    best, scores = np.zeros(0, np.int64), np.zeros(0)
+    for start in range(0, vectors.shape[1], _RUN):
+        threshold = scores[-1] if len(scores) == k else -np.inf
+        # The floor of the essential part stands for a vector that gains nothing from it.
+        floor = np.append(0.0, np.cumsum(least[order]))
+        essential = max(1, int(np.argmax(np.append(floor + rest < threshold, True))))
+        essential = min(essential, len(query))
+        run = vectors[:, start : start + _RUN]
+        rows, sums = np.arange(run.shape[1]), query[:essential] @ run[:essential]
+        for at in range(essential, len(query) + _STEP, _STEP):
+            keep = sums + rest[min(at, len(query))] >= threshold
+            rows, sums = rows[keep], sums[keep]
+            if at >= len(query) or not len(rows):
+                break
+            sums = sums + query[at : at + _STEP] @ run[at : at + _STEP, rows]
+        best, scores = np.append(best, rows + start), np.append(scores, sums)
+        top = np.lexsort((ids[best], -scores))[:k]
+        best, scores = best[top], scores[top]
+    return best, scores
 
 
 def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for pair in batch.to_pylist():
             ids, query_ids = (np.frombuffer(pair[c], np.int64) for c in ("ids", "query_ids"))
-            vectors = np.frombuffer(pair["vectors"], np.int64).reshape(len(ids), -1).T.astype(float)
-            queries = np.frombuffer(pair["queries"], np.int64).reshape(len(query_ids), -1).astype(float)
+            vectors, queries = (_numbers(pair[c], len(i)) for c, i in (("vectors", ids), ("queries", query_ids)))
+            vectors = np.ascontiguousarray(vectors.T)
             highest, lowest = vectors.max(axis=1), vectors.min(axis=1)
             found = []
             for query_id, query in zip(query_ids.tolist(), queries):
-                rows, scores = max_score(query, vectors, highest, lowest, k + 1)
-                own = ids[rows] != query_id
-                rows, scores = ids[rows[own]], scores[own]
-                best = np.lexsort((rows, -scores))[:k]
-                found.append((np.full(len(best), query_id), rows[best], scores[best].astype(np.int64)))
+                others = np.flatnonzero(ids != query_id)
+                own = vectors if len(others) == len(ids) else vectors[:, others]
+                best, scores = max_score(query, own, highest, lowest, k, ids[others])
+                found.append((np.full(len(best), query_id), ids[others][best], scores.astype(np.int64)))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["query_id", "vec_id", "score"])
 
 
@@ -91,11 +102,11 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, block: int = BLOCK)
 
     ``vectors`` has ``vec_id`` and integer ``values``; only vectors of equal length are compared.
     Missing vectors and ids, and vectors with a missing component, take no part. Equal scores rank
-    by smaller id. Repeated rows are separate candidates with one id.
+    by smaller id. Repeated rows count once; different vectors with one id are separate candidates.
     """
     usable = vectors.select("vec_id", "values").where(
         "vec_id IS NOT NULL AND values IS NOT NULL AND NOT exists(values, v -> v IS NULL)"
-    )
+    ).distinct()
     kind = "width int, ids binary, vectors binary"
     # One long task packs small tables into few blocks; larger ones keep their partitions.
     candidates = stored(map_batches(usable, lambda b: _pack(b, block), kind), "vector_blocks")

@@ -213,6 +213,15 @@ def test_top_k_matches_all_products(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_top_k_with_repeated_rows_ties_and_nothing(spark):
+    kind = "vec_id long, values array<long>"
+    rows = [(0, [3, 1])] * 3 + [(i, [i // 2, -40_000]) for i in range(1, 9)] + [(4, [2, -40_000])]
+    found = topk_search.top_k(spark.createDataFrame(rows, kind), F.col("vec_id") == 0, k=3, block=2)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 8, -39_988), (0, 2, 6, -39_991), (0, 3, 7, -39_991)]
+    assert topk_search.top_k(spark.createDataFrame(rows[:2], kind), F.col("vec_id") == 0).isEmpty()
+    assert topk_search.top_k(spark.createDataFrame([], kind), F.col("vec_id") == 0).isEmpty()
+
+
 def test_mixing_meets_targets(spark, docs, nothing):
     rng = random.Random(2)
     rows = [(i, None if i % 5 == 0 else "abcd"[i % 4], rng.randint(0, 400)) for i in range(2_000)]
@@ -244,6 +253,12 @@ def test_random_field_finds_repeated_mentions(spark, nothing):
     field = personal_data.learn_field(docs)
     found, added = field.spans("call +1 (578) 555-6437 or just (578) 555-6437 at 12")
     assert [s[0] for s in found] == ["phone"] and [s[0] for s in added] == ["phone"]
+    # Shortened mentions, far from the full one and often repeated.
+    docs = spark.createDataFrame([(i, f"{i} apples, +1{5550001000 + i} or a{i}@b.com") for i in range(400)], "doc_id long, text string")
+    field = personal_data.learn_field(docs)
+    assert field.spans("write to bob.smith@example.com or bob.smith@ now")[1] == [("email", 34, 44)]
+    found, added = field.spans("+15785556437 " + "and 7 more words " * 40 + "5785556437 again " * 30)
+    assert len(found) == 1 and len(added) == 30 and {s[0] for s in added} == {"phone"}
     assert personal_data.find_personal_data(nothing, personal_data.learn_field(nothing)).isEmpty()
 
 
