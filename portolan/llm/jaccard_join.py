@@ -10,8 +10,8 @@ link is missed and none is guessed:
    similar partner's; most texts have so many of their own that nothing is left to compare.
    Rare shingles of the prefix are indexed singly. For frequent ones the prefix is extended, and
    pairs or threes of them are indexed, within small groups.
-3. Nodes that share an index entry are candidates. First each is compared with the entry's first
-   node only; then, for entries whose nodes are not connected yet, across what is still apart. A
+3. Nodes that share an index entry are candidates. First each is compared with a few nodes of the
+   entry only; then, for entries whose nodes are not connected yet, across what is still apart. A
    large group of near copies therefore needs about one comparison for each member, not for each
    pair, and the components are the same.
 4. Candidates are verified on their whole sets, unless their sizes or 256-byte parity maps already
@@ -36,11 +36,12 @@ from portolan.llm.hashing import scramble, word_hashes
 from portolan.llm.tables import documents, map_batches, stored, text_groups
 
 WORDS, PERCENT = 5, 80
-_HELD = 2_000_000  # shingles that a task holds before it passes them on
+_HELD = 1_000_000  # shingles that a task holds before it passes them on
 # Shingles in more sets than this are indexed in pairs; in more than the second, in threes.
 _FREQUENT = (16, 256)
 _DESCRIBED = ["doc_id", "node", "n_shingles", "data", "shard", "nodes", "sizes", "counts", "tokens"]
 _PARITIES = 2_048
+_HUBS = 8  # nodes of an entry that all its others are compared with first
 _PLACES = 1 << 21
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
@@ -280,7 +281,7 @@ def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
 def _candidates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Node, size and parities of each document, and the index entries that several nodes share."""
     # Shards of some million shingles at the usual lengths of texts; longer ones only make them larger.
-    shard_bits = max(0, (docs.count() >> 13).bit_length())
+    shard_bits = max(0, (docs.count() >> 12).bit_length())
     described = stored(map_batches(docs.select("doc_id", "text"), lambda b: _describe(b, shard_bits), (
         "doc_id long, node long, n_shingles long, data binary, shard int, nodes binary, sizes binary, counts binary, tokens binary")), "shingle_sets")
     blocks = described.where("shard IS NOT NULL").select("shard", "nodes", "sizes", "counts", "tokens")
@@ -288,8 +289,11 @@ def _candidates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         lambda t: _common(t, shard_bits), "bucket int, shard int, nodes binary, sizes binary, counts binary, tokens binary, often binary")
     # Dealt by entry once; counting and joining back keep to that.
     entries = common.groupBy("bucket").applyInArrow(lambda t: _index(t), "entry long, node long").repartition("entry")
-    shared = entries.groupBy("entry").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    return described.where("shard IS NULL"), stored(entries.join(shared, "entry").select("entry", "node", "hub"), "shingle_index")
+    # Texts with a passage in common share many entries, mostly with the same nodes; one of these is enough.
+    hubs = F.array(F.min("node"), F.max("node"), *[F.min_by("node", F.xxhash64("node", F.lit(i))) for i in range(_HUBS - 2)])
+    known = [F.count("*").alias("n"), hubs.alias("hubs"), F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit("y"))).alias("y")]
+    shared = entries.groupBy("entry").agg(*known).where("n > 1").groupBy("n", "hubs", "x", "y").agg(F.min("entry").alias("entry"))
+    return described.where("shard IS NULL"), stored(entries.join(shared, "entry").select("entry", "node", "hubs"), "shingle_index")
 
 
 def _nodes(described: DataFrame, postings: DataFrame) -> DataFrame:
@@ -326,7 +330,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     described, postings = _candidates(docs)
     rows, nodes = described.select("doc_id", "node", "n_shingles"), _nodes(described, postings)
-    near = _linked(postings.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), nodes, docs)
+    hubs = postings.select("node", F.explode("hubs").alias("hub")).where("node != hub")
+    near = _linked(hubs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct(), nodes, docs)
     found = stored(components(near), "near_components")
 
     # Entries whose nodes are still apart: compare across the components, within the sizes that fit.
