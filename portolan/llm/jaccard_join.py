@@ -179,17 +179,21 @@ def _combinations(tokens: np.ndarray, groups: int, together: int) -> list[np.nda
     return out
 
 
-def index_entries(tokens: np.ndarray, often: np.ndarray, n: int) -> np.ndarray:
+def index_entries(tokens: np.ndarray, often: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Index entries of a set of ``n`` shingles; any two similar, unequal sets have one in common.
 
     ``tokens``: those shingles that other sets have too, rarest first, and ``often``: how many sets
     have them. The others come before them in the order but need no entry.
+
+    With each entry comes the largest number of shingles that a set can share with this one if the
+    entry is the first sign of it: rarer shingles in common would show in other entries.
     """
     alone = n - len(tokens)
     prefix = n - -(-n * PERCENT // 100) + 1
     kind = np.searchsorted(_FREQUENT, often, side="left")
     reached = kind[: max(0, prefix - alone)]
-    out = [tokens[: len(reached)][reached == 0]]
+    rare = np.flatnonzero(reached == 0)
+    out, most = [tokens[rare]], [len(tokens) - rare]
     for together in (2, 3):
         # If the rarest common shingle is of this kind, so are all others, or more frequent.
         if not (reached == together - 1).any():
@@ -197,8 +201,11 @@ def index_entries(tokens: np.ndarray, often: np.ndarray, n: int) -> np.ndarray:
         # A partner may be larger by a quarter and then have more groups, so both numbers are served.
         for groups in {_groups(n, together), _groups(n * 100 // PERCENT + 1, together)}:
             reach = max(0, prefix - alone + (together - 1) * groups)
-            out += _combinations(tokens[:reach][kind[:reach] >= together - 1], groups, together)
-    return np.unique(np.concatenate(out))
+            found = _combinations(tokens[:reach][kind[:reach] >= together - 1], groups, together)
+            out += found
+            most.append(np.full(sum(map(len, found)), (kind >= together - 1).sum()))
+    entries, first = np.unique(np.concatenate(out), return_index=True)
+    return entries, np.concatenate(most)[first]
 
 
 def _index(table: pa.Table) -> pa.Table:
@@ -213,9 +220,9 @@ def _index(table: pa.Table) -> pa.Table:
     starts = np.flatnonzero(np.concatenate(([True], nodes[1:] != nodes[:-1])))
     found = []
     for i, j in zip(starts.tolist(), [*starts[1:].tolist(), len(nodes)]):
-        entries = index_entries(tokens[i:j], often[i:j], int(sizes[i]))
-        found.append((entries.view(np.int64), np.full(len(entries), nodes[i])))
-    return pa.table([pa.array(np.concatenate(c)) for c in zip(*found)], names=["entry", "node"])
+        entries, most = index_entries(tokens[i:j], often[i:j], int(sizes[i]))
+        found.append((entries.view(np.int64), np.full(len(entries), nodes[i]), most.astype(np.int64)))
+    return pa.table([pa.array(np.concatenate(c)) for c in zip(*found)], names=["entry", "node", "most"])
 
 
 def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -288,12 +295,13 @@ def _candidates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     common = blocks.groupBy("shard").applyInArrow(
         lambda t: _common(t, shard_bits), "bucket int, shard int, nodes binary, sizes binary, counts binary, tokens binary, often binary")
     # Dealt by entry once; counting and joining back keep to that.
-    entries = common.groupBy("bucket").applyInArrow(lambda t: _index(t), "entry long, node long").repartition("entry")
+    entries = common.groupBy("bucket").applyInArrow(lambda t: _index(t), "entry long, node long, most long").repartition("entry")
     # Texts with a passage in common share many entries, mostly with the same nodes; one of these is enough.
     hubs = F.array(F.min("node"), F.max("node"), *[F.min_by("node", F.xxhash64("node", F.lit(i))) for i in range(_HUBS - 2)])
-    known = [F.count("*").alias("n"), hubs.alias("hubs"), F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit("y"))).alias("y")]
+    known = [F.count("*").alias("n"), hubs.alias("hubs"),
+             F.bit_xor(F.xxhash64("node", "most")).alias("x"), F.bit_xor(F.xxhash64("node", "most", F.lit("y"))).alias("y")]
     shared = entries.groupBy("entry").agg(*known).where("n > 1").groupBy("n", "hubs", "x", "y").agg(F.min("entry").alias("entry"))
-    return described.where("shard IS NULL"), stored(entries.join(shared, "entry").select("entry", "node", "hubs"), "shingle_index")
+    return described.where("shard IS NULL"), stored(entries.join(shared, "entry").select("entry", "node", "hubs", "most"), "shingle_index")
 
 
 def _nodes(described: DataFrame, postings: DataFrame) -> DataFrame:
@@ -336,11 +344,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     # Entries whose nodes are still apart: compare across the components, within the sizes that fit.
     known = nodes.select("node", "n_shingles").join(found, "node", "left")
-    placed = postings.select("entry", "node").join(known, "node").withColumn("component", F.coalesce("component", "node"))
+    placed = postings.select("entry", "node", "most").join(known, "node").withColumn("component", F.coalesce("component", "node"))
     apart = placed.groupBy("entry").agg((F.min("component") != F.max("component")).alias("apart")).where("apart")
     placed = stored(placed.join(apart.select("entry"), "entry"), "open_entries")
-    x, y = (placed.select("entry", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "component", "n_shingles")]) for s in "ab")
-    fits = (100 * F.least("n_shingles_a", "n_shingles_b") >= PERCENT * F.greatest("n_shingles_a", "n_shingles_b"))
+    x, y = (placed.select("entry", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "component", "n_shingles", "most")]) for s in "ab")
+    fits = (100 * F.least("n_shingles_a", "n_shingles_b") >= PERCENT * F.greatest("n_shingles_a", "n_shingles_b")) & (
+        (100 + PERCENT) * F.least("most_a", "most_b") >= PERCENT * (F.col("n_shingles_a") + F.col("n_shingles_b")))
     pairs = x.join(y, "entry").where((F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b")) & fits)
     far = _linked(pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct(), nodes, docs)
 

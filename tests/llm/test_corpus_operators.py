@@ -126,7 +126,9 @@ def test_similar_sets_share_an_index_entry():
         cut = int(rng.integers(0, len(own) + 1))
         one, other = (np.delete(union, part) for part in (own[:cut], own[cut:]))
         found = [jaccard_join.index_entries(tokens[s], often[s], len(s)) for s in (one, other)]
-        assert len(np.intersect1d(*found)) or len(one) == len(other) == len(union)
+        _, i, k = np.intersect1d(found[0][0], found[1][0], return_indices=True)
+        possible = np.minimum(found[0][1][i], found[1][1][k]) * 180 >= 80 * (len(one) + len(other))
+        assert possible.any() or len(one) == len(other) == len(union)
 
 
 def test_index_entries_meet_for_similar_sets_of_frequent_shingles():
@@ -137,7 +139,7 @@ def test_index_entries_meet_for_similar_sets_of_frequent_shingles():
             a = np.unique(rng.integers(0, 1 << 63, n, dtype=np.uint64))
             b = np.delete(a, rng.choice(len(a), len(a) // 5, replace=False))
             assert len(a) == len(b) or np.intersect1d(
-                *(jaccard_join.index_entries(*frequent(own)) for own in (a, b))).size
+                *(jaccard_join.index_entries(*frequent(own))[0] for own in (a, b))).size
 
 
 class _Largest(AccumulatorParam):
