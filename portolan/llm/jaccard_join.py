@@ -39,7 +39,6 @@ WORDS, PERCENT = 5, 80
 _HELD = 1_000_000  # shingles that a task holds before it passes them on
 # Shingles in more sets than this are indexed in pairs; in more than the second, in threes.
 _FREQUENT = (16, 256)
-_DESCRIBED = ["doc_id", "node", "n_shingles", "data", "shard", "nodes", "sizes", "counts", "tokens"]
 _PARITIES = 2_048
 _HUBS = 8  # nodes of an entry that all its others are compared with first
 _PLACES = 1 << 21
@@ -68,9 +67,18 @@ def _parities(own: np.ndarray) -> bytes:
     return np.packbits(counts & 1).tobytes()
 
 
-def _describe(batches: Iterator[pa.RecordBatch], shard_bits: int) -> Iterator[pa.RecordBatch]:
-    """Each document's node, set size and parities; and the shingles of every node new to this task,
-    in blocks for each shard."""
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's node, set size and parities."""
+    for batch in text_groups(batches):
+        sets = [shingles(t or "") for t in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays([
+            batch.column("doc_id"), pa.array([_node(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+            pa.array([_parities(s) for s in sets], pa.binary()),
+        ], names=["doc_id", "node", "n_shingles", "data"])
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], shard_bits: int) -> Iterator[pa.RecordBatch]:
+    """The shingles of every node new to this task, in blocks for each shard."""
     seen: set[int] = set()
     held: list[tuple[int, np.ndarray]] = []
 
@@ -88,19 +96,13 @@ def _describe(batches: Iterator[pa.RecordBatch], shard_bits: int) -> Iterator[pa
         for i, j in zip(first.tolist(), [*first[1:].tolist(), len(used)]):
             own = node[i:j]
             rows.append((nodes[own].tobytes(), sizes[own].tobytes(), counts[i:j].astype(np.int32).tobytes(), tokens[ends[i] - counts[i] : ends[j - 1]].tobytes()))
-        return pa.RecordBatch.from_arrays([
-            *[pa.nulls(len(rows), k) for k in (pa.int64(), pa.int64(), pa.int64(), pa.binary())],
-            pa.array(used[first] // len(nodes), pa.int32()), *[pa.array(c, pa.binary()) for c in zip(*rows)],
-        ], names=_DESCRIBED)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(used[first] // len(nodes), pa.int32()), *[pa.array(c, pa.binary()) for c in zip(*rows)]],
+            names=["shard", "nodes", "sizes", "counts", "tokens"])
 
     for batch in text_groups(batches):
-        sets = [shingles(t or "") for t in batch.column("text").to_pylist()]
-        nodes, n = [_node(s) for s in sets], len(sets)
-        yield pa.RecordBatch.from_arrays([
-            batch.column("doc_id"), pa.array(nodes, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-            pa.array([_parities(s) for s in sets], pa.binary()), pa.nulls(n, pa.int32()), *[pa.nulls(n, pa.binary())] * 4,
-        ], names=_DESCRIBED)
-        for node, own in zip(nodes, sets):
+        for own in (shingles(t or "") for t in batch.column("text").to_pylist()):
+            node = _node(own)
             if len(own) and node not in seen:
                 seen.add(node)
                 held.append((node, own))
@@ -289,9 +291,10 @@ def _candidates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Node, size and parities of each document, and the index entries that several nodes share."""
     # Shards of some million shingles at the usual lengths of texts; longer ones only make them larger.
     shard_bits = max(0, (docs.count() >> 12).bit_length())
-    described = stored(map_batches(docs.select("doc_id", "text"), lambda b: _describe(b, shard_bits), (
-        "doc_id long, node long, n_shingles long, data binary, shard int, nodes binary, sizes binary, counts binary, tokens binary")), "shingle_sets")
-    blocks = described.where("shard IS NOT NULL").select("shard", "nodes", "sizes", "counts", "tokens")
+    docs = docs.select("doc_id", "text")
+    described = stored(map_batches(docs, _describe, "doc_id long, node long, n_shingles long, data binary"), "shingle_sets")
+    # Texts are cut into shingles once more here: storing these takes more room than all that follows.
+    blocks = map_batches(docs, lambda b: _blocks(b, shard_bits), "shard int, nodes binary, sizes binary, counts binary, tokens binary")
     common = blocks.groupBy("shard").applyInArrow(
         lambda t: _common(t, shard_bits), "bucket int, shard int, nodes binary, sizes binary, counts binary, tokens binary, often binary")
     # Dealt by entry once; counting and joining back keep to that.
@@ -301,7 +304,7 @@ def _candidates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     known = [F.count("*").alias("n"), hubs.alias("hubs"),
              F.bit_xor(F.xxhash64("node", "most")).alias("x"), F.bit_xor(F.xxhash64("node", "most", F.lit("y"))).alias("y")]
     shared = entries.groupBy("entry").agg(*known).where("n > 1").groupBy("n", "hubs", "x", "y").agg(F.min("entry").alias("entry"))
-    return described.where("shard IS NULL"), stored(entries.join(shared, "entry").select("entry", "node", "hubs", "most"), "shingle_index")
+    return described, stored(entries.join(shared, "entry").select("entry", "node", "hubs", "most"), "shingle_index")
 
 
 def _nodes(described: DataFrame, postings: DataFrame) -> DataFrame:
