@@ -1,4 +1,5 @@
-"""Loan-book corrections for the accounts: expected losses, and payments taken back."""
+"""Loan-book corrections for the accounts: expected losses, payments taken back, and payments booked to
+contracts that do not exist."""
 
 from __future__ import annotations
 
@@ -65,6 +66,34 @@ def match_reversals(payments: DataFrame) -> DataFrame:
         F.datediff("date_payment", "original.date_payment").alias("days_between"))
 
 
+def match_orphans(plans: DataFrame, payments: DataFrame, days: int = 7) -> DataFrame:
+    """Each payment without a contract, with the contract it was probably meant for.
+
+    A contract fits if the same merchant expects an installment of that amount at most ``days`` days
+    away, and the contract has no payment of its own in that month. It is proposed if no other fits.
+
+    Installments of a contract lie four weeks apart or more, so those near a payment belong to
+    different contracts. They are counted per merchant, amount and day first: a payment then
+    meets ``2 * days + 1`` rows at most, however many contracts share its amount.
+    """
+    orphans = payments.join(plans, book.KEY, "left_anti")
+    terms = ["merchant_id", "payment"]
+    asked = orphans.where("payment >= 0").select(*terms, "date_payment").distinct()
+    near = asked.withColumn("due_date", F.explode(F.sequence(F.date_sub("date_payment", days), F.date_add("date_payment", days))))
+    due = plans.where("qu_inst > 0").select(*book.KEY, F.col("inst").alias("payment"), "date_purch", F.explode(F.sequence(F.lit(0), F.col("qu_inst") - 1)).alias("k"))
+    due = due.withColumn("due_date", F.add_months("date_purch", F.col("k"))).withColumn("month", F.trunc("due_date", "month"))
+    due = due.join(near.select(*terms, "due_date").distinct(), [*terms, "due_date"], "left_semi")
+    paid = payments.select(*book.KEY, F.trunc("date_payment", "month").alias("month")).distinct()
+    free = due.join(paid, [*book.KEY, "month"], "left_anti").groupBy(*terms, "due_date").agg(
+        F.count(F.lit(1)).alias("n"), F.min("contract_number").alias("contract"))
+    fits = near.join(free, [*terms, "due_date"]).groupBy(*terms, "date_payment").agg(
+        F.sum("n").alias("candidates"), F.min("contract").alias("contract"), F.min("due_date").alias("due_date"))
+    only = F.col("candidates") == 1
+    return orphans.join(fits, [*terms, "date_payment"], "left").select(
+        "payment_id", "merchant_id", "date_payment", "payment", F.coalesce("candidates", F.lit(0)).alias("candidates"),
+        F.when(only, F.col("contract")).alias("proposed_contract"), F.when(only, F.col("due_date")).alias("due_date"))
+
+
 def loan_loss_provision_report(spark: SparkSession, data_dir: str, as_of: _dt.date = book.DEFAULT_AS_OF) -> DataFrame:
     """Expected losses per merchant and arrears bucket."""
     return loss_provision(book.read_plans(spark, data_dir), load(spark, data_dir, "payments").transform(book.unique_payments), as_of)
@@ -75,6 +104,25 @@ def loan_reversal_matching_report(spark: SparkSession, data_dir: str) -> DataFra
     return match_reversals(book.read_payments(spark, data_dir))
 
 
+def loan_orphan_matching_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment booked to a contract that does not exist, with the contract it probably belongs to."""
+    return match_orphans(book.read_plans(spark, data_dir), book.read_payments(spark, data_dir))
+
+
+ORPHAN_MATCHING_SQL = """
+WITH plans AS (SELECT DISTINCT * FROM installment_plan),
+pays AS (SELECT * FROM payments QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY received_at) = 1),
+due AS (SELECT merchant_id, contract_number, inst, CAST(date_purch + to_months(CAST(k AS INTEGER)) AS DATE) AS due_date
+        FROM plans, range(0, 200) t(k) WHERE k < qu_inst),
+free AS (SELECT * FROM due d WHERE NOT EXISTS (SELECT 1 FROM pays y WHERE y.merchant_id = d.merchant_id
+  AND y.contract_number = d.contract_number AND date_trunc('month', y.date_payment) = date_trunc('month', d.due_date))),
+c AS (SELECT o.payment_id, o.merchant_id, o.date_payment, o.payment, count(DISTINCT f.contract_number) AS candidates,
+        min(f.contract_number) AS contract, min(f.due_date) AS due_date
+      FROM (SELECT * FROM pays ANTI JOIN plans USING (merchant_id, contract_number)) o
+      LEFT JOIN free f ON f.merchant_id = o.merchant_id AND f.inst = o.payment AND abs(f.due_date - o.date_payment) <= 7 GROUP BY ALL)
+SELECT payment_id, merchant_id, date_payment, payment, candidates, CASE WHEN candidates = 1 THEN contract END AS proposed_contract,
+  CASE WHEN candidates = 1 THEN due_date END AS due_date FROM c"""
+
 LOSS_PROVISION_SQL = """
 WITH plans AS (SELECT DISTINCT * FROM installment_plan),
 pays AS (SELECT * FROM payments QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY received_at) = 1),
