@@ -50,6 +50,8 @@ HISTORY_LAST_MONTH_END = _dt.date(2021, 12, 31)
 FINISHED, ACTUAL = "Finished", "Actual"
 HAVE_DEBT, NO_DEBT = "Have a debt", "No debt"
 BUCKETS = ["0", "1", "2", "3", "4+"]
+# Ranges in which the keys of a random sample are counted.
+KEY_RANGES = 4096
 
 
 # --------------------------------------------------------------------------- inputs
@@ -273,8 +275,12 @@ def ledger(plans: DataFrame, payments: DataFrame, payment_dates: DataFrame | Non
 
 def balance(plans: DataFrame, payments: DataFrame, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Plan amount, paid, remaining balance and unclamped debt against what was due."""
-    out = contract_terms(with_payments(plans, payments), as_of)
-    return out.select(
+    return balance_from_book(contract_terms(with_payments(plans, payments), as_of))
+
+
+def balance_from_book(book: DataFrame) -> DataFrame:
+    """The balances of a per-contract arrears table (see :func:`arrears`)."""
+    return book.select(
         *KEY, "total", "paid",
         (F.col("total") - F.col("paid")).alias("balance_total"),
         (F.col("due_amount") - F.col("paid")).alias("including_debt"),
@@ -349,19 +355,21 @@ def merchant_aging_from_book(book: DataFrame, merchants: DataFrame) -> DataFrame
     )
 
 
-def _debt_paid_zero(plans: DataFrame, payments: DataFrame, as_of: _dt.date) -> DataFrame:
+def _debt_paid_zero(book: DataFrame) -> DataFrame:
     """Terms with ``paid`` 0 when a contract has no payment, and debt clamped at 0."""
-    out = contract_terms(with_payments(plans, payments), as_of).withColumn(
-        "paid", F.coalesce(F.col("paid"), F.lit(0).cast("long"))
-    )
+    out = book.withColumn("paid", F.coalesce(F.col("paid"), F.lit(0).cast("long")))
     return out.withColumn("debt", F.greatest(F.col("due_amount") - F.col("paid"), F.lit(0).cast("long")))
 
 
 def buyer_exposure(plans: DataFrame, payments: DataFrame, buyers: DataFrame,
                    as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per buyer across contracts: financed, paid, outstanding and debt."""
-    book = _debt_paid_zero(plans, payments, as_of)
-    per_client = book.groupBy("client_id").agg(
+    return buyer_exposure_from_book(contract_terms(with_payments(plans, payments), as_of), buyers)
+
+
+def buyer_exposure_from_book(book: DataFrame, buyers: DataFrame) -> DataFrame:
+    """The roll-up by buyer of a per-contract arrears table (see :func:`arrears`)."""
+    per_client = _debt_paid_zero(book).groupBy("client_id").agg(
         F.count(F.lit(1)).alias("contracts"),
         F.sum("total").cast("long").alias("financed"),
         F.sum("paid").cast("long").alias("paid"),
@@ -376,15 +384,20 @@ def buyer_exposure(plans: DataFrame, payments: DataFrame, buyers: DataFrame,
 
 def top_debtors(plans: DataFrame, payments: DataFrame, as_of: _dt.date = DEFAULT_AS_OF,
                 top: int = 10) -> DataFrame:
-    """Per merchant, the ``top`` contracts with the largest debt (ties by contract number).
+    """Per merchant, the ``top`` contracts with the largest debt (ties by contract number)."""
+    return top_debtors_from_book(contract_terms(with_payments(plans, payments), as_of), top)
+
+
+def top_debtors_from_book(book: DataFrame, top: int = 10) -> DataFrame:
+    """The largest debts of a per-contract arrears table (see :func:`arrears`).
 
     ``row_number() <= top`` is planned with a partial per-partition limit before the
     shuffle, so even the largest merchant ships at most ``top`` rows per map task.
     """
-    book = _debt_paid_zero(plans, payments, as_of).filter(F.col("debt") > 0)
     w = Window.partitionBy("merchant_id").orderBy(F.col("debt").desc(), F.col("contract_number").asc())
     return (
-        book.withColumn("debt_rank", F.row_number().over(w))
+        _debt_paid_zero(book).filter(F.col("debt") > 0)
+        .withColumn("debt_rank", F.row_number().over(w))
         .filter(F.col("debt_rank") <= top)
         .select("merchant_id", F.col("debt_rank").cast("int"), "contract_number", "debt")
     )
@@ -807,34 +820,27 @@ def audit_sample(plans: DataFrame, fraction: float = 0.01, seed: int = 17) -> Da
     """``ceil(fraction * c)`` contracts drawn uniformly without replacement per merchant
     with ``c`` contracts; a given seed repeats the sample.
 
-    Every contract gets a seeded uniform key and the lowest keys of each merchant win.
-    To keep a large merchant out of a single task, only candidates whose key lies under
-    a per-merchant threshold (several standard deviations above the needed share) are
-    ranked; a merchant whose candidates fall short is ranked in full, so the count is
-    always exact.
+    Every contract gets a seeded uniform key and the lowest keys of each merchant win. Keys are
+    counted in narrow ranges first; only the range in which a merchant's sample ends is
+    ranked, so even the largest merchant is never sorted as a whole.
     """
-    keyed = plans.withColumn("__r", _uniform_key(seed, "merchant_id", "contract_number"))
-    sizes = keyed.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("__c"))
-    need = F.ceil(F.col("__c") * F.lit(fraction))
-    slack = need + F.lit(6.0) * F.sqrt(need) + F.lit(20.0)
-    sizes = sizes.withColumn("__need", need).withColumn(
-        "__t", F.least(F.lit(1.0), slack / F.col("__c"))
-    )
-    sizes = broadcast_bounded(sizes)
-    cand = keyed.join(sizes, "merchant_id").filter(F.col("__r") <= F.col("__t"))
-    short = (
-        cand.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("__got"))
-        .join(sizes, "merchant_id")
-        .filter(F.col("__got") < F.col("__need"))
-        .select("merchant_id", F.lit(True).alias("__all"))
-    )
-    cand = keyed.join(sizes, "merchant_id").join(broadcast_bounded(short), "merchant_id", "left").filter(
-        (F.col("__r") <= F.col("__t")) | F.col("__all").isNotNull()
-    )
-    w = Window.partitionBy("merchant_id").orderBy("__r", "contract_number")
+    key = _uniform_key(seed, "merchant_id", "contract_number")
+    keyed = plans.withColumn("__r", key).withColumn("__range", F.floor(F.col("__r") * KEY_RANGES))
+    merchant = Window.partitionBy("merchant_id")
+    counts = keyed.groupBy("merchant_id", "__range").agg(F.count(F.lit(1)).alias("__n"))
+    upto = F.sum("__n").over(merchant.orderBy("__range").rowsBetween(Window.unboundedPreceding, 0))
+    ends = (
+        counts.withColumn("__need", F.ceil(F.sum("__n").over(merchant) * F.lit(fraction)))
+        .withColumn("__left", F.col("__need") - upto + F.col("__n"))
+        .filter(F.col("__left").between(1, F.col("__n")))
+        .select("merchant_id", F.col("__range").alias("__last"), "__left")
+    )
+    w = Window.partitionBy("merchant_id", "__range").orderBy("__r", "contract_number")
     return (
-        cand.withColumn("__rank", F.row_number().over(w))
-        .filter(F.col("__rank") <= F.col("__need"))
+        keyed.join(ends, "merchant_id")
+        .filter(F.col("__range") <= F.col("__last"))
+        .withColumn("__rank", F.row_number().over(w))
+        .filter((F.col("__range") < F.col("__last")) | (F.col("__rank") <= F.col("__left")))
         .select(*plans.columns)
     )
 

@@ -8,8 +8,8 @@ The run writes into one fresh folder:
 - ``reports/<name>``: contract card, ledger, balance, per-contract arrears, portfolio
   aging, merchant aging, top debtors, buyer exposure and collection forecast.
 
-The per-contract arrears table is written once and the aging reports roll it up, so the
-payment summary behind them is computed a single time. Independent ingests and reports
+The per-contract arrears table is written once; aging, balances, top debtors and buyer
+exposure are read from it, so payments are summed up a single time. Independent ingests and reports
 are submitted from a small thread pool so their Spark jobs share the cluster. The run
 returns a manifest with one row per written report.
 """
@@ -54,7 +54,7 @@ def month_end_run(spark: SparkSession, data_dir: str, as_of: _dt.date = book.DEF
         replace_table(df, path)
         return name, path
 
-    # The arrears table feeds two roll-ups, so it is written first; the other reports are
+    # The arrears table feeds most reports, so it is written first; the other reports are
     # independent and are submitted together so their stages share the cluster.
     written = [write("contract_arrears", book.arrears(plans, payments, as_of))]
     arrears = read_table(spark, written[0][1])
@@ -63,9 +63,9 @@ def month_end_run(spark: SparkSession, data_dir: str, as_of: _dt.date = book.DEF
         "merchant_aging": book.merchant_aging_from_book(arrears, merchants),
         "contract_card": book.contract_card(plans, merchants, buyers, phones, brands, colors, as_of),
         "contract_ledger": book.ledger(plans, payments),
-        "contract_balance": book.balance(plans, payments, as_of),
-        "top_debtors": book.top_debtors(plans, payments, as_of),
-        "buyer_exposure": book.buyer_exposure(plans, payments, buyers, as_of),
+        "contract_balance": book.balance_from_book(arrears),
+        "top_debtors": book.top_debtors_from_book(arrears),
+        "buyer_exposure": book.buyer_exposure_from_book(arrears, buyers),
         "collection_forecast": book.collection_forecast(plans, as_of),
     }
     with ThreadPoolExecutor(max_workers=parallel_reports) as pool:
@@ -75,5 +75,6 @@ def month_end_run(spark: SparkSession, data_dir: str, as_of: _dt.date = book.DEF
     return spark.createDataFrame(manifest, "report string, rows long, path string, as_of date")
 
 
-def month_end_reporting_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return month_end_run(spark, data_dir)
+def month_end_reporting_run(spark: SparkSession, data_dir: str, as_of: _dt.date = book.DEFAULT_AS_OF) -> DataFrame:
+    """Ingest everything new and write all reports for the report date ``as_of``."""
+    return month_end_run(spark, data_dir, as_of)
