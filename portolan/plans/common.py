@@ -19,3 +19,13 @@ def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal ``df`` by ``keys`` over all of ``spark.sql.shuffle.partitions``.
+
+    Adaptive execution merges the partitions of other exchanges until each holds its advisory size.
+    A task that sorts or groups such a partition several times needs many times that size in memory;
+    dealt out here, rows stay in small partitions, and later steps on the same keys reuse them.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

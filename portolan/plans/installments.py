@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from portolan.functions import as_date_literal, drifted_date, format_day, month_diff, month_start
 from portolan.operators import distinct_plans, unique_payments
-from portolan.plans.common import broadcast_bounded
+from portolan.plans.common import broadcast_bounded, spread
 from portolan.sources import load
 
 KEY = ["merchant_id", "contract_number"]
@@ -539,11 +539,9 @@ def overpayments(plans: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
-def _payments_of_plans(plans: DataFrame, payments: DataFrame, positive_only: bool) -> DataFrame:
-    pays = payments.filter(F.col("payment").isNotNull())
-    if positive_only:
-        pays = pays.filter(F.col("payment") > 0)
-    return pays.join(plans.select(*KEY), KEY, "left_semi")
+def _amounts_by_contract(payments: DataFrame) -> DataFrame:
+    """Payments with an amount, dealt by contract. Those without a plan row leave in the join with the plans' terms."""
+    return spread(payments.filter(F.col("payment").isNotNull()), *KEY)
 
 
 def _running_by_day(daily: DataFrame) -> DataFrame:
@@ -565,7 +563,7 @@ def early_payoff(plans: DataFrame, payments: DataFrame) -> DataFrame:
     Payments are reduced to one row per contract and day (the day's sum and its intraday
     peak, from a window over one contract-day), then a window over days finds the day.
     """
-    pays = _payments_of_plans(plans, payments, positive_only=False)
+    pays = _amounts_by_contract(payments)
     w_day = (
         Window.partitionBy(*KEY, "date_payment")
         .orderBy("payment_id")
@@ -609,7 +607,7 @@ def installment_allocation(plans: DataFrame, payments: DataFrame) -> DataFrame:
     the completions are generated per day and equi-joined to the installments: no range
     join, no per-contract loop.
     """
-    pays = _payments_of_plans(plans, payments, positive_only=True)
+    pays = _amounts_by_contract(payments.filter(F.col("payment") > 0))
     daily = pays.groupBy(*KEY, "date_payment").agg(F.sum(F.col("payment").cast("long")).alias("day_paid"))
     running = _running_by_day(daily)
     terms = plans.select(*KEY, "date_purch", "qu_inst", F.col("inst").cast("long").alias("inst"))
