@@ -635,7 +635,7 @@ def installment_allocation(plans: DataFrame, payments: DataFrame) -> DataFrame:
         F.col("inst"),
     )
     return (
-        inst_rows.join(completes, KEY + ["k"], "left")
+        spread(inst_rows, *KEY, "k").join(completes, KEY + ["k"], "left")
         .select(
             *KEY, F.col("k").cast("int"),
             F.add_months(F.col("date_purch"), F.col("k")).alias("due_date"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from portolan.plans import installments
 from portolan.sources.schemas import INSTALLMENT_PLAN, PAYMENTS
@@ -34,3 +35,10 @@ def test_early_payoff_deals_contracts_over_all_partitions(spark, no_broadcasts):
     found = installments.early_payoff(*book(spark))
     assert found.rdd.getNumPartitions() == PARTITIONS
     assert found.where("months_early = 1").count() == found.count() == 40
+
+
+def test_allocation_deals_installments_over_all_partitions(spark, no_broadcasts):
+    found = installments.installment_allocation(*book(spark))
+    assert found.rdd.getNumPartitions() == PARTITIONS
+    assert found.groupBy("k").agg(F.count("paid_date"), F.max("paid_date")).orderBy("k").collect() == [
+        (0, 40, dt.date(2020, 1, 20)), (1, 40, dt.date(2020, 2, 20)), (2, 40, dt.date(2020, 2, 20))]
