@@ -701,7 +701,7 @@ def month_end_book(plans: DataFrame, payments: DataFrame, first_month_end: _dt.d
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     book = (
-        grid.unionByName(pay)
+        spread(grid.unionByName(pay), *KEY)
         .withColumn("paid_e", F.sum("__amount").over(w))
         .withColumn("paid_months_e", F.sum("__counted").over(w))
         .filter(F.col("__grid") == 1)

@@ -42,3 +42,9 @@ def test_allocation_deals_installments_over_all_partitions(spark, no_broadcasts)
     assert found.rdd.getNumPartitions() == PARTITIONS
     assert found.groupBy("k").agg(F.count("paid_date"), F.max("paid_date")).orderBy("k").collect() == [
         (0, 40, dt.date(2020, 1, 20)), (1, 40, dt.date(2020, 2, 20)), (2, 40, dt.date(2020, 2, 20))]
+
+
+def test_month_end_book_deals_contracts_over_all_partitions(spark, no_broadcasts):
+    found = installments.month_end_book(*book(spark), dt.date(2020, 1, 31), dt.date(2020, 3, 31))
+    assert found.rdd.getNumPartitions() == PARTITIONS
+    assert found.where("debt = 0").count() == found.count() == 120
