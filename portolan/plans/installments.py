@@ -108,8 +108,10 @@ def payment_months(plans: DataFrame, payments: DataFrame) -> DataFrame:
     """Per contract and calendar month with a payment row (orphans dropped): ``payments``
     (rows), ``paid`` (non-NULL sum, NULL if none), ``last_payment`` and ``counted`` (1 when
     the month is not after ``last_due``'s month)."""
+    # Dealt by month as well, a busy contract spreads over its months.
     per_month = (
-        payments.groupBy(*KEY, month_start("date_payment").alias("month"))
+        spread(payments.withColumn("month", month_start("date_payment")), *KEY, "month")
+        .groupBy(*KEY, "month")
         .agg(
             F.count(F.lit(1)).alias("payments"),
             F.sum("payment").alias("paid"),
@@ -118,7 +120,7 @@ def payment_months(plans: DataFrame, payments: DataFrame) -> DataFrame:
     )
     keys = plans.select(*KEY, last_due(F.col("date_purch"), F.col("qu_inst")).alias("__last_due"))
     return (
-        per_month.join(keys, on=KEY, how="inner")
+        spread(per_month, *KEY).join(keys, on=KEY, how="inner")
         .withColumn("counted", (F.col("month") <= month_start("__last_due")).cast("int"))
         .drop("__last_due")
     )

@@ -48,3 +48,9 @@ def test_month_end_book_deals_contracts_over_all_partitions(spark, no_broadcasts
     found = installments.month_end_book(*book(spark), dt.date(2020, 1, 31), dt.date(2020, 3, 31))
     assert found.rdd.getNumPartitions() == PARTITIONS
     assert found.where("debt = 0").count() == found.count() == 120
+
+
+def test_payment_months_deals_contracts_over_all_partitions(spark, no_broadcasts):
+    found = installments.contract_payment_months(*book(spark))
+    assert found.rdd.getNumPartitions() == PARTITIONS
+    assert sorted(r.paid for r in found.collect()) == [100] * 40 + [200] * 40
