@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portolan.plans.common import spread
 from portolan.sources import load
 from portolan.sources.schemas import SCHEMAS
 
@@ -16,12 +17,13 @@ def profile_columns(df: DataFrame, name: str) -> DataFrame:
     """One row per column of ``df``, which holds plain values (no arrays or structs).
 
     Values are turned into text and counted once per column in a single pass; ranges are taken from
-    the different values, read back in the column's own type.
+    the different values, read back in the column's own type. A task keeps the different values of its
+    rows in memory, so the rows are dealt out first: parts of a file can hold many millions.
     """
     kinds = dict(df.dtypes)
     # Adding 0.0 makes a negative zero an ordinary one.
     text = [(F.col(c) + F.lit(0.0).cast(t) if t in ("double", "float") else F.col(c)).cast("string").alias(c) for c, t in kinds.items()]
-    values = df.select(*text).unpivot([], list(kinds), "column_name", "value").groupBy("column_name", "value").agg(
+    values = spread(df.select(*text), *kinds).unpivot([], list(kinds), "column_name", "value").groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("n"))
 
     def of_kind(kind: str):

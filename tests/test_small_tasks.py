@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from portolan.plans import installments
+from portolan.plans import installments, profile
 from portolan.sources.schemas import INSTALLMENT_PLAN, PAYMENTS
 
 PARTITIONS = 8  # spark.sql.shuffle.partitions of the test session
@@ -54,3 +54,10 @@ def test_payment_months_deals_contracts_over_all_partitions(spark, no_broadcasts
     found = installments.contract_payment_months(*book(spark))
     assert found.rdd.getNumPartitions() == PARTITIONS
     assert sorted(r.paid for r in found.collect()) == [100] * 40 + [200] * 40
+
+
+def test_profile_deals_rows_before_values_are_counted(spark, capsys):
+    found = profile.profile_columns(spark.range(1000).select((F.col("id") % 10).alias("n")).coalesce(1), "numbers")
+    found.explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert found.select("rows", "distinct_values", "largest_count").collect() == [(1000, 10, 100)]
