@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from portolan.plans import installments, profile
+from portolan.plans import installments, learned, profile
 from portolan.sources.schemas import INSTALLMENT_PLAN, PAYMENTS
 
 PARTITIONS = 8  # spark.sql.shuffle.partitions of the test session
@@ -61,3 +61,10 @@ def test_profile_deals_rows_before_values_are_counted(spark, capsys):
     found.explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
     assert found.select("rows", "distinct_values", "largest_count").collect() == [(1000, 10, 100)]
+
+
+def test_sales_of_a_fit_are_read_in_small_parts(spark):
+    sales = spark.range(1000).withColumnRenamed("id", "unique_id").coalesce(1)
+    parts = learned.in_small_parts(sales, rows_per_part=50)
+    assert parts.rdd.getNumPartitions() == 20 and parts.distinct().count() == 1000
+    assert learned.in_small_parts(sales, rows_per_part=1000).rdd.getNumPartitions() == 1
