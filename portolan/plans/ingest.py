@@ -17,6 +17,7 @@ quarantine folder with a reason.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +36,7 @@ from portolan.sources.versioned import SEQUENCE, append_changes, commit, compact
 REPORT_KEY = ["location", "date"]
 CONTRACT_KEY = ["merchant_id", "contract_number"]
 DEATH_COUNTS = ["total_deaths", "new_deaths"]
+ROWS_PER_FILE = 250_000
 VACCINATION_COUNTERS = ["people_vaccinated", "people_fully_vaccinated", "total_boosters"]
 
 
@@ -92,6 +94,19 @@ def compact_reports(spark: SparkSession, root: str, schema: T.StructType) -> Dat
     return current_reports(spark, root, schema)
 
 
+def _keep(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``checked`` kept on disk until ``unpersist``, and its rows in parts of about ``ROWS_PER_FILE``. Valid and
+    rejected rows are written apart; without this, each write would check all rows again."""
+    kept = checked.persist(StorageLevel.DISK_ONLY)
+    return kept, kept.coalesce(1 + kept.count() // ROWS_PER_FILE)
+
+
+def _valid_and_rejected(checked: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Rows without a ``reason``, in the columns of ``schema``, and the others."""
+    valid = delete_where(checked, F.col("reason").isNotNull()).select(*schema.fieldNames())
+    return valid, checked.filter(F.col("reason").isNotNull())
+
+
 def _contract_problem(plans: DataFrame) -> Column:
     c = F.col
     return (
@@ -103,17 +118,20 @@ def _contract_problem(plans: DataFrame) -> Column:
     )
 
 
-def validate_contracts(plans: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split distinct plan rows into (valid, quarantined with ``reason``). A key with two
-    different rows is quarantined whole."""
+def check_contracts(plans: DataFrame) -> DataFrame:
+    """Distinct plan rows with the ``reason`` to reject them, NULL for valid ones. A key with two
+    different rows is rejected whole."""
     rows = plans.distinct()
     per_key = rows.groupBy(*CONTRACT_KEY).agg(F.count(F.lit(1)).alias("__rows"))
-    checked = rows.join(per_key, CONTRACT_KEY, "left").withColumn(
+    return rows.join(per_key, CONTRACT_KEY, "left").withColumn(
         "reason",
         F.coalesce(_contract_problem(rows), F.when(F.col("__rows") > 1, F.lit("conflicting rows for contract"))),
     ).drop("__rows")
-    valid = delete_where(checked, F.col("reason").isNotNull()).drop("reason")
-    return valid, checked.filter(F.col("reason").isNotNull())
+
+
+def validate_contracts(plans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split distinct plan rows into (valid, quarantined with ``reason``)."""
+    return _valid_and_rejected(check_contracts(plans), INSTALLMENT_PLAN)
 
 
 def current_contracts(spark: SparkSession, root: str) -> DataFrame | None:
@@ -130,37 +148,43 @@ def ingest_contracts(spark: SparkSession, incoming: DataFrame, root: str) -> Dat
     Upserts are appended as a delta; the table reads the latest delta per key, so a run
     costs its own size plus one scan of the keys already stored (to skip unchanged rows).
     """
-    valid, rejected = validate_contracts(incoming)
-    valid = valid.select(*INSTALLMENT_PLAN.fieldNames())
+    kept, checked = _keep(check_contracts(incoming))
+    valid, rejected = _valid_and_rejected(checked, INSTALLMENT_PLAN)
     stored = current_contracts(spark, root)
     if stored is not None:
         valid = valid.subtract(stored)  # equal rows, with NULLs taken as equal
     append_changes(valid, f"{root}/table")
     commit(rejected, f"{root}/quarantine")
+    kept.unpersist()
     return current_contracts(spark, root)
 
 
-def validate_payments(payments: DataFrame, plans: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split payments (once per ``payment_id``) into (valid, quarantined with ``reason``):
+def check_payments(payments: DataFrame, plans: DataFrame) -> DataFrame:
+    """Payments (once per ``payment_id``) with the ``reason`` to reject them, NULL for valid ones:
     a payment needs a plan row for its contract and an amount."""
     unique = payments.dropDuplicates(["payment_id"])
     keys = plans.select(*CONTRACT_KEY).distinct().withColumn("__known", F.lit(True))
-    checked = unique.join(keys, CONTRACT_KEY, "left").withColumn(
+    return unique.join(keys, CONTRACT_KEY, "left").withColumn(
         "reason",
         F.when(F.col("__known").isNull(), F.lit("no plan for contract"))
         .when(F.col("payment").isNull(), F.lit("missing amount")),
     ).drop("__known")
-    valid = delete_where(checked, F.col("reason").isNotNull()).drop("reason").select(*PAYMENTS.fieldNames())
-    return valid, checked.filter(F.col("reason").isNotNull())
+
+
+def validate_payments(payments: DataFrame, plans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split payments (once per ``payment_id``) into (valid, quarantined with ``reason``)."""
+    return _valid_and_rejected(check_payments(payments, plans), PAYMENTS)
 
 
 def ingest_payments(spark: SparkSession, incoming: DataFrame, plans: DataFrame, root: str) -> DataFrame:
     """Validate payments, quarantine rejects and append unseen ``payment_id`` values."""
-    valid, rejected = validate_payments(incoming, plans)
+    kept, checked = _keep(check_payments(incoming, plans))
+    valid, rejected = _valid_and_rejected(checked, PAYMENTS)
     existing = read_all(spark, f"{root}/table", PAYMENTS)
     fresh = valid if existing is None else valid.join(existing.select("payment_id"), "payment_id", "left_anti")
     commit(fresh.select(*PAYMENTS.fieldNames()), f"{root}/table")
     commit(rejected, f"{root}/quarantine")
+    kept.unpersist()
     return read_all(spark, f"{root}/table", PAYMENTS)
 
 

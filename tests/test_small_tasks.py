@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from portolan.plans import installments, learned, profile
+from portolan.plans import ingest, installments, learned, profile
 from portolan.sources.schemas import INSTALLMENT_PLAN, PAYMENTS
 
 PARTITIONS = 8  # spark.sql.shuffle.partitions of the test session
@@ -68,3 +68,18 @@ def test_sales_of_a_fit_are_read_in_small_parts(spark):
     parts = learned.in_small_parts(sales, rows_per_part=50)
     assert parts.rdd.getNumPartitions() == 20 and parts.distinct().count() == 1000
     assert learned.in_small_parts(sales, rows_per_part=1000).rdd.getNumPartitions() == 1
+
+
+def test_ingest_checks_each_payment_once(spark, tmp_path):
+    plans, payments = book(spark)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def amount(value):
+        read.add(1)
+        return value
+
+    payments = payments.withColumn("payment", amount("payment")).select(*PAYMENTS.fieldNames())
+    stored = ingest.ingest_payments(spark, payments, plans.where("contract_number < 30"), str(tmp_path / "payments"))
+    assert stored.count() == 60 and read.value == 80
+    assert spark.read.parquet(str(tmp_path / "payments/quarantine/*")).count() == 20
