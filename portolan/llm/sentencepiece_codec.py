@@ -24,8 +24,8 @@ from portolan.llm.tables import documents, map_batches, text_groups, tokenizer_f
 _SPACE = "▁"
 _NEVER = np.iinfo(np.int32).max
 _PARTS = re.compile(r" *[^ ]+| +")
-# Parts of texts that a worker remembers before it starts anew.
-_REMEMBERED = 1_000_000
+# Parts of texts that a worker remembers before it starts anew, and those that it merges together.
+_REMEMBERED, _TOGETHER = 200_000, 20_000
 
 
 class PieceCodec:
@@ -136,11 +136,8 @@ class PieceCodec:
             symbols[np.repeat(strange, spelled)] = [self._bytes[b] for c in chars for b in c]
         return symbols.astype(np.int32), np.cumsum(np.bincount(part, minlength=len(parts)))
 
-    def _learn(self, parts: set[str]) -> None:
-        if not parts:
-            return
+    def _learn(self, cut: list[str]) -> None:
         size, piece = self._run
-        cut = list(parts)
         if size and any(p.startswith(" " * 3 * size) for p in cut):
             extra = [max(0, (len(p) - len(p.lstrip(" "))) // size - 2) for p in cut]
         else:
@@ -174,7 +171,9 @@ class PieceCodec:
         if len(self._seen) > _REMEMBERED:
             self._seen.clear()
             self._respelled.clear()
-        self._learn({p for parts in cut for p in parts}.difference(self._seen))
+        new = list({p for parts in cut for p in parts}.difference(self._seen))
+        for start in range(0, len(new), _TOGETHER):
+            self._learn(new[start : start + _TOGETHER])
         for parts in cut:
             ids = np.frombuffer(b"".join([self._seen[p] for p in parts]), np.int32)
             if self._respelled:
@@ -190,7 +189,7 @@ def _encode_batches(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator
     if model not in _codecs:
         _codecs[model] = PieceCodec(model)
     codec = _codecs[model]
-    for batch in text_groups(batches):
+    for batch in text_groups(batches, 1_000_000):
         found = codec.encode([t or "" for t in batch.column("text").to_pylist()])
         offsets = np.cumsum([0, *(len(ids) for ids, _ in found)])
         pieces = pa.ListArray.from_arrays(

@@ -46,6 +46,7 @@ SAMPLE = 10_000
 # Word beginnings of these lengths may be terms too.
 _LENGTHS = (4, 5, 6, 7, 8)
 _BUCKETS = 1 << 20  # hash buckets that samples are drawn by
+_HELD = 100_000  # terms that a task counts before it passes them on
 _MIN_EVIDENCE, _MIN_PRECISION = 16.0, 0.97
 _STARTER_ODDS, _MAX_ODDS, _BIAS = 4.0, 7.0, -2.4
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;\n]")
@@ -169,18 +170,25 @@ def terms_of(text: str) -> set[str]:
 
 
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words and word beginnings with the number of toxic and clean texts they occur in."""
+    """Words and word beginnings with the number of toxic and clean texts they occur in. A term may have
+    several rows, whose counts add up."""
     counts: tuple[Counter, Counter] = Counter(), Counter()
-    for batch in batches:
+
+    def counted() -> pa.RecordBatch:
+        names = list(counts[0].keys() | counts[1].keys())
+        return pa.RecordBatch.from_pydict({
+            "term": pa.array(names, pa.string()), "toxic": pa.array([counts[1][t] for t in names], pa.int64()),
+            "clean": pa.array([counts[0][t] for t in names], pa.int64()),
+        })
+
+    for batch in text_groups(batches, 1_000_000):
         for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
             counts[toxic].update(terms_of(text))
-    names = list(counts[0].keys() | counts[1].keys())
-    for start in range(0, len(names), 50_000):
-        part = names[start : start + 50_000]
-        yield pa.RecordBatch.from_pydict({
-            "term": pa.array(part, pa.string()), "toxic": pa.array([counts[1][t] for t in part], pa.int64()),
-            "clean": pa.array([counts[0][t] for t in part], pa.int64()),
-        })
+            if len(counts[0]) + len(counts[1]) > _HELD:
+                yield counted()
+                counts = Counter(), Counter()
+    if counts[0] or counts[1]:
+        yield counted()
 
 
 def _matches(batches: Iterator[pa.RecordBatch], terms: dict[str, int]) -> Iterator[pa.RecordBatch]:
