@@ -30,7 +30,8 @@ from portolan.sources import load
 
 LONGEST, LEAST, TOP = 4, 30, 2_000
 _BLOCK = 8_000_000  # bytes of text
-_HELD = 2_000_000  # phrases that a task holds before it passes on its filters
+_SLICE = 200_000  # words whose phrases are found at once
+_HELD = 1_000_000  # phrases that a task holds before it passes on its filters
 _MARKS = 26  # bits of a place in the table of frequent phrases
 _ROUND_KEYS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -58,7 +59,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         offsets = np.concatenate(([0], np.cumsum(ends - starts))).astype(np.int32)
         words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[kind == 0])).dictionary_encode()
-        piece = np.cumsum(kind == 2, dtype=np.int32)[starts]
+        piece = np.searchsorted(np.flatnonzero(kind == 2), starts)
         text = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, side="right")
         lang = langs.indices.to_numpy()[text]
         n_langs = len(langs.dictionary)
@@ -194,17 +195,21 @@ def _count(batches: Iterator[pa.RecordBatch], length: int, id_bits: int, shard_b
 
     for batch in batches:
         for ids in batch.column("ids"):
-            ids = np.frombuffer(ids.as_buffer(), np.uint32).astype(np.uint64)
-            left, right, whole = _phrases(ids, length, id_bits)
-            if marks is not None:
-                place = _place(*_phrases(ids, length - 1, id_bits)[:2])
-                known = marks[place >> 6] >> (place & 63).astype(np.uint64) & np.uint64(1) != 0
-                whole &= known[:-1] & known[1:]
-            if whole.any():
-                left, right = left[whole], right[whole]
-                held.append(merge([(left, right, np.ones(len(left), np.int64))]))
-            if sum(len(own[0]) for own in held) > _HELD:
-                yield filters()
+            block = np.frombuffer(ids.as_buffer(), np.uint32)
+            for start in range(0, len(block), _SLICE):
+                ids = block[start : start + _SLICE + length - 1].astype(np.uint64)
+                left, right, whole = _phrases(ids, length, id_bits)
+                if marks is not None:
+                    place = _place(*_phrases(ids, length - 1, id_bits)[:2])
+                    known = marks[place >> 6] >> (place & 63).astype(np.uint64) & np.uint64(1) != 0
+                    whole &= known[:-1] & known[1:]
+                if whole.any():
+                    left, right = left[whole], right[whole]
+                    held.append(merge([(left, right, np.ones(len(left), np.int64))]))
+                if sum(len(own[0]) for own in held) > _HELD:
+                    held[:] = [merge(held)]
+                    if 2 * len(held[0][0]) > _HELD:
+                        yield filters()
     if held:
         yield filters()
 

@@ -36,3 +36,22 @@ def test_terms_are_passed_on_before_they_fill_a_task(monkeypatch):
         sums[row["term"], 1] += row["toxic"]
         sums[row["term"], 0] += row["clean"]
     assert +sums == Counter((term, i % 2) for i, text in enumerate(texts) for term in toxicity.terms_of(text))
+
+
+def test_phrases_are_found_in_slices(monkeypatch):
+    ids, sizes, phrases = np.random.default_rng(3).integers(0, 6, 500).astype(np.uint32), [], phrase_mining._phrases
+    monkeypatch.setattr(phrase_mining, "_SLICE", 7)
+    monkeypatch.setattr(phrase_mining, "_HELD", 20)
+    monkeypatch.setattr(phrase_mining, "_phrases", lambda ids, *rest: sizes.append(len(ids)) or phrases(ids, *rest))
+    batch = pa.RecordBatch.from_pydict({"ids": pa.array([ids.tobytes()], pa.binary())})
+    for length in (2, 3, 4):
+        filters = pa.Table.from_batches(phrase_mining._count(iter([batch]), length, 3, 1, None))
+        counts = Counter()
+        for shard in (0, 1):
+            own = filters.filter(pa.compute.equal(filters["shard"], shard))
+            if len(own):
+                found = phrase_mining._merge_shard(own, length, 3, 1, 1).to_pylist()
+                counts.update({tuple(row["ids"]): row["n"] for row in found})
+        windows = [tuple(ids[i : i + length].tolist()) for i in range(len(ids) - length + 1)]
+        assert counts == Counter(w for w in windows if 0 not in w)
+    assert max(sizes) <= 7 + 3
