@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
 import uuid
 import zlib
@@ -38,7 +39,9 @@ from portolan.sources import run_dir
 
 _LENGTH, _CHECK, _HEAD = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<q?")
 # Words that a worker remembers before it starts anew.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 600_000
+_LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", r"!-/:-@\[-`{-~"
+_PLAIN = re.compile(f"([{_LETTERS}]*)([{_MARKS}]*)")
 _BUFFER = 8 << 20
 
 
@@ -94,15 +97,49 @@ class WordEncoder:
         self.dtype = np.dtype("<u2" if max(self._library.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
         self._end = np.array([end_id], self.dtype).tobytes()
         self._seen: dict[str, bytes] = {"": b""}
+        self._letters = self._plain_letters()
+
+    def _plain_letters(self) -> dict[int, str]:
+        """What the model sees of each common letter, if it takes words letter by letter and marks behind
+        them stand alone. The steps before the model cost more than the model itself."""
+        library = self._library
+        if library.normalizer is None or any(_PLAIN.fullmatch(t.content) for t in library.get_added_tokens_decoder().values()):
+            return {}
+        cut = lambda text: [part for part, _ in library.pre_tokenizer.pre_tokenize_str(library.normalizer.normalize_str(text))]
+        letters, marks = (re.findall(f"[{chars}]", "".join(map(chr, range(256)))) for chars in (_LETTERS, _MARKS))
+        seen = {ord(letter): "".join(cut(letter)) for letter in letters}
+        word = "".join(letters)
+        plain = all(cut(word + mark * n) == [word.translate(seen), mark * n] for mark in marks for n in (1, 2))
+        return seen if plain else {}
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of new words. Plain ones go to the tokenizer's model at once."""
+        plain, others = [], set()
+        for word in words:
+            letters, marks = found.groups() if self._letters and (found := _PLAIN.fullmatch(word)) else ("", "")
+            if letters:
+                plain.append((word, letters, marks))
+                if marks not in self._seen:
+                    others.add(marks)
+            else:
+                others.add(word)
+        others = list(others)
+        for word, found in zip(others, self._library.encode_batch_fast(others, add_special_tokens=False)):
+            self._seen[word] = np.array(found.ids, self.dtype).tobytes()
+        tokenize = self._library.model.tokenize
+        for word, letters, marks in plain:
+            if letters not in self._seen:
+                ids = [token.id for token in tokenize(letters.translate(self._letters))]
+                self._seen[letters] = np.array(ids, self.dtype).tobytes()
+            if marks:
+                self._seen[word] = self._seen[letters] + self._seen[marks]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self._seen) > _REMEMBERED:
             self._seen = {"": b""}
-        new = list({word for words in cut for word in words}.difference(self._seen))
-        for word, found in zip(new, self._library.encode_batch_fast(new, add_special_tokens=False)):
-            self._seen[word] = np.array(found.ids, self.dtype).tobytes()
-        return [b"".join([self._seen[word] for word in words]) + self._end for words in cut]
+        self._learn(set().union(*cut).difference(self._seen))
+        return [b"".join(map(self._seen.__getitem__, words)) + self._end for words in cut]
 
 
 _encoders: dict[tuple[str, int], WordEncoder] = {}
@@ -121,7 +158,7 @@ def _write_part(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int,
     attempt = f"{base}/.{uuid.uuid4().hex}"
     offsets, at, n_ids = [], 0, 0
     with system.open_output_stream(attempt, buffer_size=_BUFFER) as file:
-        for batch in text_groups(batches):
+        for batch in text_groups(batches, 2_000_000):
             encoded = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded):
                 record = frame(_HEAD.pack(doc_id or 0, doc_id is None) + ids)

@@ -55,3 +55,21 @@ def test_phrases_are_found_in_slices(monkeypatch):
         windows = [tuple(ids[i : i + length].tolist()) for i in range(len(ids) - length + 1)]
         assert counts == Counter(w for w in windows if 0 not in w)
     assert max(sizes) <= 7 + 3
+
+
+def test_plain_words_go_to_the_model_at_once():
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = token_records.WordEncoder(file.read(), 1)
+    library, whole = encoder._library, []
+
+    class Watched:
+        model = library.model
+
+        def encode_batch_fast(self, words, **options):
+            whole.extend(words)
+            return library.encode_batch_fast(words, **options)
+
+    encoder._library = Watched()
+    expected = [np.array([*library.encode(text, add_special_tokens=False).ids, 1], encoder.dtype).tobytes() for text in TEXTS]
+    assert encoder.encode(TEXTS) == expected
+    assert not {"Red", "fish", "fish,", "fish;", "\u00c9t\u00e9$$$"} & set(whole)
