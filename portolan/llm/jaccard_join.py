@@ -10,10 +10,11 @@ link is missed and none is guessed:
    similar partner's; most texts have so many of their own that nothing is left to compare.
    Rare shingles of the prefix are indexed singly. For frequent ones the prefix is extended, and
    pairs or threes of them are indexed, within small groups.
-3. Nodes that share an index entry are candidates. First each is compared with a few nodes of the
-   entry only; then, for entries whose nodes are not connected yet, across what is still apart. A
-   large group of near copies therefore needs about one comparison for each member, not for each
-   pair, and the components are the same.
+3. Nodes that share an index entry are candidates. First each is compared with a few *hubs* of the
+   entry only; then, for entries whose nodes are not connected yet, across what is still apart. Hubs
+   are the nodes with the most shingles in common with others: of a group of near copies those that
+   were edited least, which nearly all others are similar to. A large group therefore needs a few
+   comparisons for each member, not for each pair, and the components are the same.
 4. Candidates are verified on their whole sets, unless their sizes or 256-byte parity maps already
    prove that they differ too much: where two maps differ in a bit, the sets differ in a shingle.
 
@@ -300,7 +301,10 @@ def _candidates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     # Dealt by entry once; counting and joining back keep to that.
     entries = common.groupBy("bucket").applyInArrow(lambda t: _index(t), "entry long, node long, most long").repartition("entry")
     # Texts with a passage in common share many entries, mostly with the same nodes; one of these is enough.
-    hubs = F.array(F.min("node"), F.max("node"), *[F.min_by("node", F.xxhash64("node", F.lit(i))) for i in range(_HUBS - 2)])
+    mixed = F.xxhash64("node")
+    rank = F.shiftleft("most", 32) + F.pmod(mixed, F.lit(1 << 32))  # equal ones by hash, so that entries agree
+    hubs = F.array_compact(F.array(*[
+        F.max_by("node", F.when(F.pmod(F.shiftright(mixed, 32), F.lit(_HUBS)) == i, rank)) for i in range(_HUBS)]))
     known = [F.count("*").alias("n"), hubs.alias("hubs"),
              F.bit_xor(F.xxhash64("node", "most")).alias("x"), F.bit_xor(F.xxhash64("node", "most", F.lit("y"))).alias("y")]
     shared = entries.groupBy("entry").agg(*known).where("n > 1").groupBy("n", "hubs", "x", "y").agg(F.min("entry").alias("entry"))

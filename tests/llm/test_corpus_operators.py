@@ -114,6 +114,22 @@ def test_near_duplicates_match_all_pairs(docs, nothing, texts):
     assert sorted(map(tuple, jaccard_join.count_links(docs).collect())) == sorted(links)
 
 
+def test_members_of_a_large_group_are_compared_with_few_others(spark, monkeypatch):
+    """Made-up copies of one text, most with so many edits that they resemble only the better copies."""
+    rng = np.random.default_rng(6)
+    texts = []
+    for i in range(400):
+        words = [f"w{k}" for k in range(300)]
+        for at in rng.choice(60, 1 if i % 20 == 0 else 5, replace=False):
+            words[at * 5 + 2] = f"x{i}y{at}"
+        texts.append((i, " ".join(words)))
+    compared, linked = [], jaccard_join._linked
+    monkeypatch.setattr(jaccard_join, "_linked", lambda pairs, *rest: compared.append(pairs.count()) or linked(pairs, *rest))
+    found = jaccard_join.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r["component_id"] for r in found} == {0}
+    assert sum(compared) < 20 * len(texts)
+
+
 def test_similar_sets_share_an_index_entry():
     """Sets of all sizes with a common order of shingles, in all mixes of rare and frequent ones."""
     rng = np.random.default_rng(4)
