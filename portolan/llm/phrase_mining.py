@@ -2,7 +2,8 @@
 
 1. Texts are read once, in blocks. Each block has its own word numbers; words that are frequent enough
    over all blocks get common ids by a join, and rarer ones, which no frequent phrase holds, only leave
-   a gap. Ids differ between languages, so phrases of different languages never meet.
+   a gap. A block is passed on in parts, so that rows stay small. Ids differ between languages, so
+   phrases of different languages never meet.
 2. Phrases of each length are counted in *counting quotient filters*. The packed ids of a phrase are
    permuted by an invertible function that spreads them evenly; the leading bits choose a shard and a
    slot in it (the quotient, stored in two bits), and the remaining bits are stored in full. Nothing is
@@ -29,7 +30,8 @@ from portolan.llm.tables import map_batches, stored, text_groups
 from portolan.sources import load
 
 LONGEST, LEAST, TOP = 4, 30, 2_000
-_BLOCK = 8_000_000  # bytes of text
+_BLOCK = 8_000_000  # bytes of text with common word numbers
+_PART = 1_000_000  # bytes of text that are cut into words at once
 _SLICE = 200_000  # words whose phrases are found at once
 _HELD = 1_000_000  # phrases that a task holds before it passes on its filters
 _MARKS = 26  # bits of a place in the table of frequent phrases
@@ -45,49 +47,65 @@ Counted = tuple[np.ndarray, np.ndarray, np.ndarray]  # both halves of permuted p
 # Texts to word ids
 
 
+def _numbered(batch: pa.RecordBatch, n_langs: int) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray] | None:
+    """Texts as numbers of their words from 1 with 0 between pieces, and these words, their languages and counts."""
+    texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
+    data = np.frombuffer(b"\n".join([*texts, b""]).translate(_LOWER), np.uint8)
+    kind = _KIND[data]
+    edge = np.diff((kind == 0).view(np.int8), prepend=np.int8(0))
+    starts, ends = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
+    if not len(starts):
+        return None
+    offsets = np.concatenate(([0], np.cumsum(ends - starts))).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[kind == 0])).dictionary_encode()
+    piece = np.searchsorted(np.flatnonzero(kind == 2), starts)
+    text = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, side="right")
+    own, number, counts = np.unique(
+        words.indices.to_numpy().astype(np.int64) * n_langs + batch.column("lang").to_numpy()[text], return_inverse=True, return_counts=True)
+    gap = np.diff(piece, prepend=piece[0]) > 0
+    ids = np.zeros(len(starts) + gap.sum(), np.int32)
+    ids[np.arange(len(starts)) + np.cumsum(gap)] = number + 1
+    return ids, words.dictionary.take(pa.array(own // n_langs)), own % n_langs, counts
+
+
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each block: its texts as word numbers from 1 with 0 between pieces, and its words."""
+    """Rows for the parts of each block: texts as word numbers from 1 with 0 between pieces. The first
+    row of a block also lists the words of all its parts."""
     block = TaskContext.get().partitionId() << 32
     for batch in text_groups(batches, _BLOCK):
-        texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
         langs = batch.column("lang").dictionary_encode()
-        data = np.frombuffer(b"\n".join([*texts, b""]).translate(_LOWER), np.uint8)
-        kind = _KIND[data]
-        edge = np.diff((kind == 0).view(np.int8), prepend=np.int8(0))
-        starts, ends = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
-        if not len(starts):
+        batch = pa.RecordBatch.from_arrays([langs.indices, batch.column("text")], names=["lang", "text"])
+        parts = [part for own in text_groups(iter([batch]), _PART) if (part := _numbered(own, len(langs.dictionary)))]
+        if not parts:
             continue
-        offsets = np.concatenate(([0], np.cumsum(ends - starts))).astype(np.int32)
-        words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[kind == 0])).dictionary_encode()
-        piece = np.searchsorted(np.flatnonzero(kind == 2), starts)
-        text = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, side="right")
-        lang = langs.indices.to_numpy()[text]
-        n_langs = len(langs.dictionary)
-        own, number, counts = np.unique(words.indices.to_numpy().astype(np.int64) * n_langs + lang, return_inverse=True, return_counts=True)
-        gap = np.diff(piece, prepend=piece[0]) > 0
-        ids = np.zeros(len(starts) + gap.sum(), np.int32)
-        ids[np.arange(len(starts)) + np.cumsum(gap)] = number + 1
+        texts, words, lang, counts = zip(*parts)
+        edges = np.cumsum([0, *map(len, words)])
+        words = pa.concat_arrays(words).dictionary_encode()
+        own, number = np.unique(words.indices.to_numpy().astype(np.int64) * len(langs.dictionary) + np.concatenate(lang), return_inverse=True)
+        total = np.zeros(len(own), np.int64)
+        np.add.at(total, number, np.concatenate(counts))
         listed = pa.StructArray.from_arrays(
-            [langs.dictionary.take(pa.array(own % n_langs)), words.dictionary.take(pa.array(own // n_langs)), pa.array(counts, pa.int64())],
+            [langs.dictionary.take(pa.array(own % len(langs.dictionary))), words.dictionary.take(pa.array(own // len(langs.dictionary))), pa.array(total)],
             names=["lang", "word", "n"])
-        yield pa.RecordBatch.from_arrays([
-            pa.array([block], pa.int64()), pa.array([ids.tobytes()]), pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), listed),
-        ], names=["block", "ids", "words"])
+        for i, ids in enumerate(texts):
+            common = np.concatenate(([0], number[edges[i] : edges[i + 1]] + 1)).astype(np.int32)
+            listed = listed[:0] if i else listed
+            yield pa.RecordBatch.from_arrays([
+                pa.array([block], pa.int64()), pa.array([common[ids].tobytes()]),
+                pa.ListArray.from_arrays(pa.array([0, len(listed)], pa.int32()), listed),
+            ], names=["block", "ids", "words"])
         block += 1
 
 
-def _renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _renumber(texts: pa.Table, known: pa.Table) -> pa.Table:
     """Common ids in place of a block's own numbers, without phrases that can't be frequent."""
-    for batch in batches:
-        out = []
-        for ids, known in zip(batch.column("ids"), batch.column("known")):
-            numbers, common = (known.values.field(i).to_numpy() for i in range(2))
-            ids = np.frombuffer(ids.as_buffer(), np.int32)
-            table = np.zeros(ids.max() + 1, np.uint32)
-            table[numbers + 1] = common
-            ids = table[ids]
-            out.append(ids[(ids != 0) | np.append(ids[1:] != 0, False)].tobytes())
-        yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["ids"])
+    numbers, out = known.column("number").to_numpy(), []
+    table = np.zeros(1 + max((np.frombuffer(ids.as_buffer(), np.int32).max() for ids in texts.column("ids")), default=0), np.uint32)
+    table[numbers + 1] = known.column("id").to_numpy()
+    for ids in texts.column("ids"):
+        ids = table[np.frombuffer(ids.as_buffer(), np.int32)]
+        out.append(ids[(ids != 0) | np.append(ids[1:] != 0, False)].tobytes())
+    return pa.table({"ids": pa.array(out, pa.binary())})
 
 
 # Counting quotient filters
@@ -186,7 +204,7 @@ def _count(batches: Iterator[pa.RecordBatch], length: int, id_bits: int, shard_b
     bits, held = _half_bits(length, id_bits), []
 
     def filters() -> pa.RecordBatch:
-        left, right, counts = merge(held)
+        left, right, counts = merge(held) if len(held) > 1 else held[0]
         shard = (left >> np.uint64(bits - shard_bits)).astype(np.int64)
         first = np.flatnonzero(np.diff(shard, prepend=-1))
         packed = [pack((left[a:b], right[a:b], counts[a:b]), bits, shard_bits) for a, b in zip(first, [*first[1:], len(left)])]
@@ -257,9 +275,9 @@ def count_phrases(docs: DataFrame, least: int = LEAST) -> tuple[DataFrame, DataF
         raise ValueError("over four billion frequent words; raise the least count")
     shard_bits = min(id_bits, ((size[1] or 1) >> 20).bit_length() + 2)
 
-    known = listed.join(words.select("lang", "word", "id"), ["lang", "word"]).groupBy("block").agg(
-        F.collect_list(F.struct("number", "id")).alias("known"))
-    texts = stored(map_batches(blocks.select("block", "ids").join(known, "block").select("ids", "known"), lambda b: _renumber(b), "ids binary"), "phrase_texts")
+    known = listed.join(words.select("lang", "word", "id"), ["lang", "word"]).select(F.col("block").alias("within"), "number", "id")
+    texts = blocks.select("block", "ids").groupBy("block").cogroup(known.groupBy("within"))
+    texts = stored(texts.applyInArrow(lambda t, k: _renumber(t, k), "ids binary"), "phrase_texts")
 
     found, marks = [words.select(F.array("id").alias("ids"), "n")], None
     for length in range(2, LONGEST + 1):

@@ -57,6 +57,14 @@ def test_collocations_match_plain_count(spark, monkeypatch, least, top, held):
     assert phrase_mining.collocations(docs.limit(0)).isEmpty()
 
 
+def test_texts_without_frequent_words(spark):
+    rows = [("en", "good morning " * 40), ("en", "each word once"), ("de", "nur seltene wörter"), (None, None)]
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(4, "text")
+    found = {tuple(r) for r in phrase_mining.collocations(docs).collect()}
+    assert found == _expected(rows, 30, 2_000) and found
+    assert phrase_mining.collocations(docs.where("lang = 'de'")).isEmpty()
+
+
 @pytest.mark.parametrize(("bits", "shard_bits"), [(2, 1), (17, 5), (40, 3), (64, 8)])
 def test_filters_are_lossless(bits, shard_bits):
     rng = np.random.default_rng(1)

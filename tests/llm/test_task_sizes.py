@@ -1,6 +1,7 @@
 """Tasks hold little at a time, and their results don't depend on how much."""
 
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,26 @@ def test_terms_are_passed_on_before_they_fill_a_task(monkeypatch):
     assert +sums == Counter((term, i % 2) for i, text in enumerate(texts) for term in toxicity.terms_of(text))
 
 
+def test_blocks_are_passed_on_in_parts(monkeypatch):
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"w{i}" for i in rng.integers(0, 40, 2_000)) + ". end" for _ in range(300)]
+    langs = [("en", "de")[i % 2] for i in range(300)]
+    monkeypatch.setattr(phrase_mining, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 3)))
+    batch = pa.RecordBatch.from_pydict({"lang": langs, "text": texts})
+    rows = pa.Table.from_batches(phrase_mining._read(iter([batch])))
+    assert max(len(ids.as_py()) for ids in rows["ids"]) < 1_600_000 and len(set(rows["block"].to_pylist())) == 1
+    listed = [word for words in rows["words"].to_pylist() for word in words]
+    counts = Counter((lang, word) for lang, text in zip(langs, texts) for word in text.replace(".", "").split())
+    assert len(listed) == len(counts) and {(w["lang"], w["word"]): w["n"] for w in listed} == counts
+
+    # Common ids from 1,000 on; the word "end" is too rare to have one.
+    known = {i: 1_000 + i for i, w in enumerate(listed) if w["word"] != "end"}
+    found = phrase_mining._renumber(rows, pa.table({"number": pa.array(known, pa.int32()), "id": list(known.values())}))
+    ids = np.concatenate([np.frombuffer(ids.as_py(), np.uint32) for ids in found["ids"]])
+    place = {(listed[i]["lang"], listed[i]["word"]): own for i, own in known.items()}
+    assert ids[ids != 0].tolist() == [place[lang, word] for lang, text in zip(langs, texts) for word in text.split(".")[0].split()]
+
+
 def test_phrases_are_found_in_slices(monkeypatch):
     ids, sizes, phrases = np.random.default_rng(3).integers(0, 6, 500).astype(np.uint32), [], phrase_mining._phrases
     monkeypatch.setattr(phrase_mining, "_SLICE", 7)
