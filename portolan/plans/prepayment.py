@@ -81,7 +81,7 @@ def backtest(plans: DataFrame, payments: DataFrame, as_of: _dt.date, months: int
     known = known.withColumn("month", F.add_months(F.trunc("date_purch", "month"), F.col("payoff_age")))
     after = known.where((F.col("month") > as_date_literal(past)) & (F.col("date_purch") <= as_date_literal(past)))
     actual = after.groupBy("merchant_id", "month").agg(F.count("*").alias("actual"))
-    first = plans.groupBy("merchant_id").agg(F.min("date_purch").alias("first"))
+    first = plans.where(F.col("date_purch") <= as_date_literal(past)).groupBy("merchant_id").agg(F.min("date_purch").alias("first"))
     average = first.join(known.where(F.col("month") <= as_date_literal(past)).groupBy("merchant_id").agg(F.count("*").alias("n")), "merchant_id", "left").select(
         "merchant_id", (F.coalesce("n", F.lit(0)) / (month_diff("first", as_date_literal(past)) + 1)).alias("average"))
     forecast = prepayment_forecast(plans, payments, past).where(F.col("month") <= as_date_literal(as_of))
